@@ -623,3 +623,109 @@ def unresolved_graph_items(spark: SparkSession, root: str) -> DataFrame:
     known = selection.known_entities(tables["graph_items"], tables["graph_people"], tables["graph_movies"],
                                      tables["series"], distinct=False)
     return selection.unresolved_items(tables["claim_edges"], known)
+
+
+# ---------------------------------------------------------------- full ingests
+
+def _write_all(out: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {n: sinks.write_and_read(df, n) for n, df in out.items()}
+
+
+def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Apply landed movie documents; returns the written movie table."""
+    cat = _cat(spark, root)
+    out = _write_all(ingest.ingest_titles({"movies": cat.movies}, cat.landing, "movie", _settings(spark)))
+    return out["movies"]
+
+
+def ingest_series(spark: SparkSession, root: str) -> DataFrame:
+    """Apply landed series documents; returns the written series table."""
+    cat = _cat(spark, root)
+    out = _write_all(ingest.ingest_titles({"series": cat.series}, cat.landing, "series", _settings(spark)))
+    return out["series"]
+
+
+def ingest_people(spark: SparkSession, root: str) -> DataFrame:
+    """Apply landed person documents; returns the written person table."""
+    cat = _cat(spark, root)
+    out = _write_all(ingest.ingest_people({"people": cat.people}, cat.landing, _settings(spark)))
+    return out["people"]
+
+
+def ingest_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Apply landed list documents; returns the members written, with the list header name."""
+    out = _write_all(ingest.ingest_lists(_cat(spark, root).landing, _settings(spark)))
+    members = out["movie_lists"].select("id_list", F.lit("movie").alias("media"), F.col("id_movie").alias("id_title"),
+                                        "display_order").unionByName(
+        out["series_lists"].select("id_list", F.lit("series").alias("media"), F.col("id_serie").alias("id_title"),
+                                   "display_order"))
+    return members.join(out["lists"].select("id_list", "name", "tim_credits_completed"), "id_list", "left")
+
+
+def upsert_patches(spark: SparkSession, root: str) -> DataFrame:
+    """Audited upsert of every movie details document, as patches, into the stored movie table.
+
+    Per movie and column the last supplied value (by arrival) wins, even a
+    NULL; columns a document does not supply keep their stored value; new
+    movies get the audit defaults.
+    """
+    cat = _cat(spark, root)
+    movies = cat.movies
+    p = entities.normalize_movies(L.accepted_documents(cat.landing, "movie", "details", dedupe=False))
+    keep = [c for c in p.columns if c in movies.columns or c in (maintenance.SET, maintenance.SEQ)]
+    return sinks.write_and_read(maintenance.upsert(movies, p.select(*keep), ["id_movie"], audit=_settings(spark)), "movies")
+
+
+EXPORTED_TABLES = ("movies", "series", "people", "graph_items", "graph_movies", "graph_people", "claim_edges")
+
+
+def export_catalogue_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalogue tables to fresh locations and count the rows read back."""
+    cat = _cat(spark, root)
+    parts = []
+    for name in EXPORTED_TABLES:
+        back = sinks.write_and_read(cat.table(name), f"export_{name}")
+        parts.append(back.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_folder(spark: SparkSession, job: str) -> str:
+    import uuid
+    return f"{sinks.output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_route_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Route landed deliveries as a stream; copies of a delivery appear once."""
+    from reelgraph.sources.catalog import table_path
+    from reelgraph.streaming.landing import run_routing
+    base = _stream_folder(spark, "stream_route_landing")
+    out = run_routing(spark, table_path(root, "landing"), f"{base}/routes", f"{base}/quarantine", f"{base}/_checkpoint")
+    return out.select("seq", "kind", "resource", "id", "outcome", "status_code")
+
+
+def stream_catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Apply landed details documents to movies, series and people as a stream."""
+    from reelgraph.sources.catalog import table_path
+    from reelgraph.streaming.catalogue import TableVersions, run_catalogue_stream
+    cat = _cat(spark, root)
+    base = _stream_folder(spark, "stream_catalogue_ingest")
+    versions = TableVersions(spark, f"{base}/tables", _tables(cat, "movies", "series", "people"))
+    run_catalogue_stream(spark, table_path(root, "landing"), versions, f"{base}/_checkpoint", _settings(spark))
+    parts = [versions.read(name).select(F.lit(kind).alias("entity"), F.col(key).alias("id"),
+                                        F.col("name" if kind == "person" else "title").alias("title"),
+                                        "tim_updated", "tim_credits_completed", "tim_images_completed")
+             for kind, (name, key) in ingest.ENTITY_TABLES.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def due_movie_claims(spark: SparkSession, root: str) -> DataFrame:
+    """What the graph says about the best-rated movies due a claims refresh (no writes)."""
+    cat = _cat(spark, root)
+    due = selection.movies_due(cat.movies, cat.ratings, _settings(spark).as_of)
+    return graph.extract_claims(due.select("id_wikidata"), cat.triples, seeds_bounded=True)
