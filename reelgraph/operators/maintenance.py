@@ -164,6 +164,39 @@ def drop_obsolete(stored: DataFrame, fresh: DataFrame, scope: DataFrame, parent_
     return stored.join(gone, keys, "left_anti") if keys else stored
 
 
+def replace_children(stored: DataFrame, fresh: DataFrame, scope: DataFrame, parent_keys: Sequence[str]) -> DataFrame:
+    """Children of the parents in ``scope`` become exactly ``fresh``; other parents keep theirs.
+
+    This is the pruning policy: a refreshed parent's stored children missing
+    from the fresh set are dropped (all of them when the fresh set is empty).
+    """
+    parents = scope.select(*parent_keys).distinct()
+    return stored.join(parents, list(parent_keys), "left_anti").unionByName(fresh, allowMissingColumns=True)
+
+
+def accumulate_children(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fresh children are upserted on ``keys`` and nothing is pruned."""
+    return stored.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh, allowMissingColumns=True)
+
+
+def sync_children(stored: DataFrame, fresh: DataFrame, scope: DataFrame, parent_keys: Sequence[str],
+                  child_keys: Sequence[str], policy: str) -> DataFrame:
+    """Reconcile a stored child set with the fresh children of the refreshed parents.
+
+    ``policy`` is ``replace`` (prune against the fresh set, an empty set deletes
+    all), ``replace_nonempty`` (prune only parents whose fresh set has rows; an
+    empty set keeps the stored rows) or ``accumulate`` (upsert, never prune).
+    """
+    keys = list(parent_keys) + list(child_keys)
+    if policy == "accumulate":
+        return accumulate_children(stored, fresh, keys)
+    if policy == "replace_nonempty":
+        scope = scope.join(fresh.select(*parent_keys).distinct(), list(parent_keys), "left_semi")
+    elif policy != "replace":
+        raise ValueError(f"unknown policy {policy!r}")
+    return replace_children(stored, fresh, scope, parent_keys)
+
+
 def cascade_delete(tables: dict[str, DataFrame], dependants: dict[str, str], ids: DataFrame,
                    id_column: str = "id") -> dict[str, DataFrame]:
     """Remove the given ids from each table, matching on that table's owner column."""

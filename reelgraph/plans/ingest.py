@@ -139,12 +139,14 @@ def _latest_by(df: DataFrame, keys: list[str]) -> DataFrame:
     return packed.select(*keys, "_r.*")
 
 
-def sync_title_links(landing: DataFrame) -> dict[str, DataFrame]:
-    """Final links per relation after applying every details document in arrival order.
+def sync_title_links(landing: DataFrame, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Links per relation after applying every details document in arrival order.
 
     A document with entries in an array replaces that title's links of the
-    relation; an absent or empty array leaves them as they are.  So the final
-    links are those of the latest document with a non-empty array.
+    relation; an absent or empty array leaves them as they are.  So a title's
+    links become those of its latest document with a non-empty array, and
+    titles without one keep their ``stored`` links (kind, id_title, child,
+    display_order).
     """
     docs = L.accepted_documents(landing, ["movie", "series"], "details")
     links = children.explode_links(docs)
@@ -155,23 +157,32 @@ def sync_title_links(landing: DataFrame) -> dict[str, DataFrame]:
             has = has & (F.col("kind") == "series")
         sources.append(docs.where(has).select("kind", F.col("id").alias("id_title"), F.lit(rel).alias("relation"), "seq"))
     latest = sources[0]
-    for s in sources[1:]:
-        latest = latest.unionByName(s)
+    for src in sources[1:]:
+        latest = latest.unionByName(src)
     latest = latest.groupBy("kind", "id_title", "relation").agg(F.max("seq").alias("seq"))
     final = links.join(latest, ["kind", "id_title", "relation", "seq"], "left_semi")
-    return {rel: final.where(F.col("relation") == rel).select("kind", "id_title", "child", "display_order")
-            for rel in children.LINK_RELATIONS}
+    out = {}
+    for rel in children.LINK_RELATIONS:
+        fresh = final.where(F.col("relation") == rel).select("kind", "id_title", "child", "display_order")
+        if stored and rel in stored:
+            scope = latest.where(F.col("relation") == rel).select("kind", "id_title")
+            fresh = maintenance.replace_children(stored[rel], fresh, scope, ["kind", "id_title"])
+        out[rel] = fresh
+    return out
 
 
-def sync_title_keywords(landing: DataFrame) -> DataFrame:
+def sync_title_keywords(landing: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Keyword links accumulate; each keeps its order from the latest document containing it."""
     docs = L.accepted_documents(landing, ["movie", "series"], "keywords")
     links = children.explode_keywords(docs)
-    return links.groupBy("kind", "id_title", "id_keyword").agg(
+    fresh = links.groupBy("kind", "id_title", "id_keyword").agg(
         F.max_by("display_order", "seq").alias("display_order"))
+    if stored is None:
+        return fresh
+    return maintenance.accumulate_children(stored, fresh, ["kind", "id_title", "id_keyword"])
 
 
-def sync_media_images(landing: DataFrame) -> DataFrame:
+def sync_media_images(landing: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Stored images after applying every images document in arrival order.
 
     Each document upserts its images on (owner, type, path) and then deletes
@@ -188,6 +199,12 @@ def sync_media_images(landing: DataFrame) -> DataFrame:
         F.max_by(F.struct("display_order", "lang"), F.col("display_order")).alias("_v")).select(
         *owner, "type_image", "image_path", "seq", "_v.display_order", "_v.lang")
     deliveries = docs.select("kind", F.col("id").alias("id_owner"), "seq")
+    if stored is not None:
+        # Stored images act as one document older than every delivery.
+        old = stored.select(*owner, "type_image", "image_path", F.lit(-1).cast("bigint").alias("seq"),
+                            "display_order", "lang")
+        rows = rows.unionByName(old)
+        deliveries = deliveries.unionByName(old.select(*owner, "seq").distinct())
     ranked = position_within(deliveries, owner, [F.col("seq").desc()], "_rank")
     paths = rows.select(*owner, "image_path", "seq").distinct().join(ranked, [*owner, "seq"])
     runs = position_within(paths, [*owner, "image_path"], ["_rank"], "_count")
@@ -206,7 +223,7 @@ def list_members(landing: DataFrame) -> DataFrame:
     return children.number_list_items(latest)
 
 
-def sync_credits(landing: DataFrame) -> DataFrame:
+def sync_credits(landing: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Movie and series credits after title documents, then person documents.
 
     A title's latest details document defines its credits (an empty one
@@ -219,7 +236,12 @@ def sync_credits(landing: DataFrame) -> DataFrame:
     title_rows = children.rank_credits(latest_docs).select(
         F.when(F.col("kind") == "movie", "movie").otherwise("series").alias("media"), "id_title", "seq",
         "credit_type", "id_credit", "id_person", "cast_character", "crew_department", "crew_job", "display_order")
-    title_rows = _latest_by(title_rows, ["media", "id_credit"])
+    title_rows = _latest_by(title_rows, ["media", "id_credit"]).drop("seq")
+    if stored is not None:
+        scope = latest_docs.select(F.when(F.col("kind") == "movie", "movie").otherwise("series").alias("media"),
+                                   F.col("id").alias("id_title"))
+        title_rows = maintenance.replace_children(stored.select(*title_rows.columns), title_rows, scope,
+                                                  ["media", "id_title"])
 
     people = L.accepted_documents(landing, "person", "details")
     latest_people = people.join(_latest_by(people.select("id", "seq"), ["id"]), ["id", "seq"], "left_semi")
@@ -239,7 +261,7 @@ def sync_credits(landing: DataFrame) -> DataFrame:
     return others.unionByName(from_people)
 
 
-def sync_title_videos(landing: DataFrame, zone: str) -> DataFrame:
+def sync_title_videos(landing: DataFrame, zone: str, stored: DataFrame | None = None) -> DataFrame:
     """Videos per title and requested language: each document replaces that language's set."""
     docs = L.accepted_documents(landing, ["movie", "series"], "videos")
     docs = docs.where(F.col("lang").isNotNull())
@@ -248,8 +270,12 @@ def sync_title_videos(landing: DataFrame, zone: str) -> DataFrame:
     rows = children.explode_videos(latest, zone)
     # A video listed twice in one document keeps its last entry.
     keys = ["kind", "id_owner", "requested_lang", "id_credit"]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]),
-                                            F.col("display_order")).alias("_v")).select(*keys, "_v.*")
+    fresh = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]),
+                                             F.col("display_order")).alias("_v")).select(*keys, "_v.*")
+    if stored is None:
+        return fresh
+    scope = latest.select("kind", F.col("id").alias("id_owner"), F.col("lang").alias("requested_lang"))
+    return maintenance.replace_children(stored, fresh, scope, ["kind", "id_owner", "requested_lang"])
 
 
 def stamp_images(table: DataFrame, key: str, landing: DataFrame, kind: str, settings: RunSettings) -> DataFrame:
@@ -257,53 +283,85 @@ def stamp_images(table: DataFrame, key: str, landing: DataFrame, kind: str, sett
     return maintenance.mark_completed(table, ids, key, "images", settings.as_of)
 
 
+# Stored child tables of movies and series, by relation.
+LINK_TABLES = {"genre": "genres", "country": "countries", "spoken_language": "spoken_languages",
+               "company": "companies", "network": "networks"}
+MEDIA = {"movie": "movie", "series": "series"}
+
+
+def _to_internal(df: DataFrame | None, kind: str, key: str, owner: str) -> DataFrame | None:
+    """A stored per-kind child table in the kind-tagged form the sync jobs use."""
+    if df is None:
+        return None
+    return df.withColumnRenamed(key, owner).withColumn("kind", F.lit(kind))
+
+
+def _to_stored(df: DataFrame, key: str, owner: str) -> DataFrame:
+    return df.where(F.col("kind").isNotNull()).drop("kind").withColumnRenamed(owner, key)
+
+
 def ingest_titles(tables: dict[str, DataFrame], landing: DataFrame, kind: str,
                   settings: RunSettings) -> dict[str, DataFrame]:
-    """Details, links, credits, translations, keywords, images, videos and stamps of movies or series."""
+    """Details, links, credits, translations, keywords, images, videos and stamps of movies or series.
+
+    Child tables already stored in ``tables`` (``movie_genres``, ``movie_keywords``,
+    ``movie_images``, ``movie_videos``, ``movie_credits``, ...) are reconciled
+    under their policies; missing ones start empty.
+    """
     name, key = ENTITY_TABLES[kind]
-    docs = L.accepted_documents(landing, kind, "details", dedupe=False)
+    media = MEDIA[kind]
+    mine = landing.where(F.col("kind") == kind)
+    docs = L.accepted_documents(mine, kind, "details", dedupe=False)
     project = entities.normalize_movies if kind == "movie" else entities.normalize_series
     p = project(docs)
     stored = tables[name]
     keep = [c for c in p.columns if c in stored.columns or c in (maintenance.SET, maintenance.SEQ)]
     table = maintenance.upsert(stored, p.select(*keep), [key], audit=settings)
-    table = maintenance.mark_completed(table, docs.select(F.col("id").alias(key)), key, "credits", settings.as_of)
-    kw = L.accepted(landing, kind, "keywords", dedupe=False).select(F.col("id").alias(key))
-    table = maintenance.mark_completed(table, kw, key, "keywords", settings.as_of)
-    table = stamp_images(table, key, landing, kind, settings)
-    vids = L.accepted(landing, kind, "videos", dedupe=False).select(F.col("id").alias(key))
-    table = maintenance.mark_completed(table, vids, key, "videos", settings.as_of)
-    links = sync_title_links(landing.where(F.col("kind") == kind))
-    media = "movie" if kind == "movie" else "series"
+    for resource, stage in (("details", "credits"), ("keywords", "keywords"), ("images", "images"), ("videos", "videos")):
+        ids = L.accepted(mine, kind, resource, dedupe=False).select(F.col("id").alias(key))
+        table = maintenance.mark_completed(table, ids, key, stage, settings.as_of)
     out = {name: table}
-    for rel, df in links.items():
-        if rel == "network" and kind != "series":
-            continue
-        out[f"{media}_{rel}_links"] = df.drop("kind").withColumnRenamed("id_title", key)
-    out[f"{media}_keywords"] = sync_title_keywords(landing.where(F.col("kind") == kind)).drop("kind").withColumnRenamed("id_title", key)
-    out.update(ingest_translations(landing, kind, settings))
-    images = sync_media_images(landing.where(F.col("kind") == kind))
-    out[f"{media}_images"] = images.drop("kind").withColumnRenamed("id_owner", key)
-    out[f"{media}_videos"] = sync_title_videos(landing.where(F.col("kind") == kind), settings.zone).drop("kind").withColumnRenamed("id_owner", key)
-    credits = sync_credits(landing).where(F.col("media") == media).drop("media").withColumnRenamed("id_title", key)
-    out[f"{media}_credits"] = credits
+
+    rels = [r for r in children.LINK_RELATIONS if r != "network" or kind == "series"]
+    stored_links = {r: _to_internal(tables.get(f"{media}_{LINK_TABLES[r]}"), kind, key, "id_title") for r in rels}
+    links = sync_title_links(mine, {r: df for r, df in stored_links.items() if df is not None})
+    for rel in rels:
+        out[f"{media}_{LINK_TABLES[rel]}"] = _to_stored(links[rel], key, "id_title")
+    kw = sync_title_keywords(mine, _to_internal(tables.get(f"{media}_keywords"), kind, key, "id_title"))
+    out[f"{media}_keywords"] = _to_stored(kw, key, "id_title")
+    out.update(ingest_translations(mine, kind, settings, tables.get(f"{media}_translations")))
+    images = sync_media_images(mine, _to_internal(tables.get(f"{media}_images"), kind, key, "id_owner"))
+    out[f"{media}_images"] = _to_stored(images, key, "id_owner")
+    videos = sync_title_videos(mine, settings.zone, _to_internal(tables.get(f"{media}_videos"), kind, key, "id_owner"))
+    out[f"{media}_videos"] = _to_stored(videos, key, "id_owner")
+    credits_stored = tables.get(f"{media}_credits")
+    if credits_stored is not None:
+        credits_stored = credits_stored.withColumnRenamed(key, "id_title").withColumn("media", F.lit(media))
+    credits = sync_credits(landing.where(F.col("kind").isin(kind, "person")), credits_stored)
+    out[f"{media}_credits"] = credits.where(F.col("media") == media).drop("media").withColumnRenamed("id_title", key)
     return out
 
 
 def ingest_people(tables: dict[str, DataFrame], landing: DataFrame, settings: RunSettings) -> dict[str, DataFrame]:
     """Person details, filmography credits, images and stamps."""
-    docs = L.accepted_documents(landing, "person", "details", dedupe=False)
+    mine = landing.where(F.col("kind") == "person")
+    docs = L.accepted_documents(mine, "person", "details", dedupe=False)
     p = entities.normalize_people(docs)
     stored = tables["people"]
     keep = [c for c in p.columns if c in stored.columns or c in (maintenance.SET, maintenance.SEQ)]
     table = maintenance.upsert(stored, p.select(*keep), ["id_person"], audit=settings)
     table = maintenance.mark_completed(table, docs.select(F.col("id").alias("id_person")), "id_person", "credits", settings.as_of)
-    table = stamp_images(table, "id_person", landing, "person", settings)
-    images = sync_media_images(landing.where(F.col("kind") == "person"))
-    credits = sync_credits(landing)
+    table = stamp_images(table, "id_person", mine, "person", settings)
+    images = sync_media_images(mine, _to_internal(tables.get("person_images"), "person", "id_person", "id_owner"))
+    parts = []
+    for media, key in (("movie", "id_movie"), ("series", "id_serie")):
+        if f"{media}_credits" in tables:
+            parts.append(tables[f"{media}_credits"].withColumnRenamed(key, "id_title").withColumn("media", F.lit(media)))
+    stored_credits = parts[0].unionByName(parts[1], allowMissingColumns=True) if len(parts) == 2 else (parts[0] if parts else None)
+    credits = sync_credits(mine, stored_credits)
     return {
         "people": table,
-        "person_images": images.drop("kind").withColumnRenamed("id_owner", "id_person"),
+        "person_images": _to_stored(images, "id_person", "id_owner"),
         "movie_credits": credits.where(F.col("media") == "movie").drop("media").withColumnRenamed("id_title", "id_movie"),
         "series_credits": credits.where(F.col("media") == "series").drop("media").withColumnRenamed("id_title", "id_serie"),
     }

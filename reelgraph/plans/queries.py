@@ -154,26 +154,26 @@ def latest_accepted_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed body typed against its kind and resource schema.
+    """Every landed body typed against its kind and resource schema, in one scan.
 
     One row per delivery with ``present_keys`` (top-level keys, so absent and
     null stay apart), ``corrupt`` (the body is not a whole JSON object) and
-    the typed document as JSON text of the decoded struct.
+    ``document``, the typed struct rendered as JSON (fields outside the schema
+    dropped, values cast to their declared types).
     """
-    landing = L.deliveries(_cat(spark, root).landing)
     from reelgraph.sources import schemas
-    parts = []
-    for (kind, resource) in [(k, "details") for k in schemas.DETAILS_BY_KIND] + [
-            (k, r) for k in ("movie", "series", "person", "collection", "company", "network")
-            for r in schemas.BY_RESOURCE]:
-        sub = landing.where((F.col("kind") == kind) & (F.col("resource") == resource))
-        parts.append(sub.select("seq", "kind", "resource", "id", L.body_keys().alias("present_keys"),
-                                L.body_keys().isNull().alias("corrupt"),
-                                F.to_json(F.from_json("body", schemas.schema_for(kind, resource))).alias("document")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    landing = L.deliveries(_cat(spark, root).landing)
+    pairs = [(k, "details") for k in schemas.DETAILS_BY_KIND] + [(None, r) for r in schemas.BY_RESOURCE]
+    document = None
+    for kind, resource in pairs:
+        hit = F.col("resource") == resource
+        if kind is not None:
+            hit = hit & (F.col("kind") == kind)
+        typed = F.to_json(F.from_json("body", schemas.schema_for(kind or "movie", resource)))
+        document = F.when(hit, typed) if document is None else document.when(hit, typed)
+    keys = L.body_keys()
+    return landing.select("seq", "kind", "resource", "id", keys.alias("present_keys"),
+                          keys.isNull().alias("corrupt"), F.when(keys.isNotNull(), document).alias("document"))
 
 
 def _collapsed(p: DataFrame, keys: list[str]) -> DataFrame:
@@ -631,24 +631,38 @@ def _write_all(out: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {n: sinks.write_and_read(df, n) for n, df in out.items()}
 
 
+def _with_stored_children(cat: Catalogue, root: str, kind: str) -> dict[str, DataFrame]:
+    """The entity table of ``kind`` plus every child table the catalogue already stores."""
+    import os
+    name, _ = ingest.ENTITY_TABLES[kind]
+    tables = {name: cat.table(name)}
+    for dep in ingest.CASCADES[kind]:
+        if os.path.exists(f"{root.rstrip('/')}/{dep}.parquet"):
+            tables[dep] = cat.table(dep)
+    return tables
+
+
 def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed movie documents; returns the written movie table."""
     cat = _cat(spark, root)
-    out = _write_all(ingest.ingest_titles({"movies": cat.movies}, cat.landing, "movie", _settings(spark)))
+    tables = _with_stored_children(cat, root, "movie")
+    out = _write_all(ingest.ingest_titles(tables, cat.landing, "movie", _settings(spark)))
     return out["movies"]
 
 
 def ingest_series(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed series documents; returns the written series table."""
     cat = _cat(spark, root)
-    out = _write_all(ingest.ingest_titles({"series": cat.series}, cat.landing, "series", _settings(spark)))
+    tables = _with_stored_children(cat, root, "series")
+    out = _write_all(ingest.ingest_titles(tables, cat.landing, "series", _settings(spark)))
     return out["series"]
 
 
 def ingest_people(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed person documents; returns the written person table."""
     cat = _cat(spark, root)
-    out = _write_all(ingest.ingest_people({"people": cat.people}, cat.landing, _settings(spark)))
+    tables = _with_stored_children(cat, root, "person")
+    out = _write_all(ingest.ingest_people(tables, cat.landing, _settings(spark)))
     return out["people"]
 
 

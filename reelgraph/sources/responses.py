@@ -23,8 +23,10 @@ def flatten_bindings(responses: DataFrame, variables: dict[str, str] = ITEM_VARI
 
     An empty result, a null body or a body that does not parse gives no row.
     """
+    # Only whole JSON objects are parsed, so a cut-off answer yields nothing, not a prefix.
+    whole = F.json_object_keys("body").isNotNull()
     parsed = responses.select(
-        "id_wikidata", "lang", F.from_json("body", BINDINGS_SCHEMA)["results"]["bindings"].alias("_b")
+        "id_wikidata", "lang", F.when(whole, F.from_json("body", BINDINGS_SCHEMA)["results"]["bindings"]).alias("_b")
     )
     rows = parsed.select("id_wikidata", "lang", F.posexplode("_b").alias("pos", "_sol"))
     return rows.select(

@@ -260,3 +260,20 @@ def test_mark_completed_never_inserts(spark):
     ids = spark.createDataFrame([(1,), (2,)], "id_movie bigint")
     got = rows(maintenance.mark_completed(movies, ids, "id_movie", "images", AS_OF))
     assert got == [(1, AS_OF, None)]
+
+
+def test_child_policies_against_stored_rows(spark):
+    lan = landing(spark, [("movie", "images", 1, {"posters": [{"file_path": "/a"}]}),
+                          ("movie", "details", 1, {"genres": [], "credits": {"cast": [], "crew": []}}),
+                          ("movie", "keywords", 1, {"keywords": [{"id": 8, "name": "k"}]})])
+    stored_images = spark.createDataFrame([("movie", 1, "poster", "/x", 1, None), ("movie", 2, "poster", "/y", 1, None)],
+                                          "kind string, id_owner bigint, type_image string, image_path string, display_order int, lang string")
+    assert rows(ingest.sync_media_images(lan, stored_images), "id_owner", "image_path") == [(1, "/a"), (2, "/y")]
+    stored_genres = spark.createDataFrame([("movie", 1, "7", 1)], "kind string, id_title bigint, child string, display_order int")
+    assert rows(ingest.sync_title_links(lan, {"genre": stored_genres})["genre"], "id_title", "child") == [(1, "7")]
+    stored_kw = spark.createDataFrame([("movie", 1, 5, 1)], "kind string, id_title bigint, id_keyword bigint, display_order int")
+    assert rows(ingest.sync_title_keywords(lan, stored_kw), "id_keyword") == [(5,), (8,)]
+    stored_credits = spark.createDataFrame([("movie", 1, "c1", 3, "cast", "x", "", "", 1), ("movie", 2, "c2", 3, "cast", "y", "", "", 1)],
+                                           "media string, id_title bigint, id_credit string, id_person bigint, credit_type string, "
+                                           "cast_character string, crew_department string, crew_job string, display_order int")
+    assert rows(ingest.sync_credits(lan, stored_credits), "id_credit") == [("c2",)]

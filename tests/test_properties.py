@@ -39,3 +39,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == rows(Q.sync_media_images(spark, root))
+
+
+def test_replaying_an_ingest_changes_nothing(spark, data_dir):
+    import datetime
+    from reelgraph.plans import ingest
+    from reelgraph.settings import RunSettings
+    from reelgraph.sources.catalog import Catalogue
+    cat = Catalogue(spark, str(data_dir / "sf0.001"))
+    settings = RunSettings(as_of=datetime.datetime(2024, 2, 1, 12))
+    first = ingest.ingest_titles({"movies": cat.movies}, cat.landing, "movie", settings)
+    first = {n: spark.createDataFrame(df.collect(), df.schema) for n, df in first.items()}
+    second = ingest.ingest_titles(dict(first), cat.landing, "movie", settings)
+    for name in ("movies", "movie_genres", "movie_keywords", "movie_images", "movie_videos", "movie_credits"):
+        assert rows(second[name]) == rows(first[name]), name
