@@ -160,7 +160,7 @@ def sync_title_links(landing: DataFrame, stored: dict[str, DataFrame] | None = N
     for src in sources[1:]:
         latest = latest.unionByName(src)
     latest = latest.groupBy("kind", "id_title", "relation").agg(F.max("seq").alias("seq"))
-    final = links.join(latest, ["kind", "id_title", "relation", "seq"], "left_semi")
+    final = links.join(latest, ["kind", "id_title", "relation", "seq"], "left_semi").distinct()
     out = {}
     for rel in children.LINK_RELATIONS:
         fresh = final.where(F.col("relation") == rel).select("kind", "id_title", "child", "display_order")
@@ -198,7 +198,7 @@ def sync_media_images(landing: DataFrame, stored: DataFrame | None = None) -> Da
     rows = rows.groupBy(*owner, "type_image", "image_path", "seq").agg(
         F.max_by(F.struct("display_order", "lang"), F.col("display_order")).alias("_v")).select(
         *owner, "type_image", "image_path", "seq", "_v.display_order", "_v.lang")
-    deliveries = docs.select("kind", F.col("id").alias("id_owner"), "seq")
+    deliveries = docs.select("kind", F.col("id").alias("id_owner"), "seq").distinct()
     if stored is not None:
         # Stored images act as one document older than every delivery.
         old = stored.select(*owner, "type_image", "image_path", F.lit(-1).cast("bigint").alias("seq"),

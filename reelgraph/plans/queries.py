@@ -76,13 +76,13 @@ def split_release_dates(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("seq", F.col("id").alias("id_movie"), raw.alias("raw"),
                        day.isNotNull().alias("valid"), day.alias("dat_release"),
                        F.year(day).alias("release_year"), F.month(day).alias("release_month"),
-                       F.dayofmonth(day).alias("release_day"))
+                       F.dayofmonth(day).alias("release_day")).distinct()
 
 
 def localize_video_times(spark: SparkSession, root: str) -> DataFrame:
     """Video publish times of accepted videos documents converted to the catalogue zone."""
     docs = L.accepted_documents(_cat(spark, root).landing, None, "videos")
-    return children.video_times(docs, _settings(spark).zone)
+    return children.video_times(docs, _settings(spark).zone).distinct()
 
 
 def encode_pipe_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +92,7 @@ def encode_pipe_lists(spark: SparkSession, root: str) -> DataFrame:
         "seq", F.col("id").alias("id_movie"),
         pipe_list(F.transform("doc.genres", lambda g: g["name"])).alias("genres"),
         pipe_list(F.transform("doc.production_countries", lambda g: g["iso_3166_1"])).alias("countries"),
-        pipe_list(F.transform("doc.spoken_languages", lambda g: g["iso_639_1"])).alias("spoken_languages"))
+        pipe_list(F.transform("doc.spoken_languages", lambda g: g["iso_639_1"])).alias("spoken_languages")).distinct()
 
 
 def derive_movie_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +101,7 @@ def derive_movie_flags(spark: SparkSession, root: str) -> DataFrame:
     doc_flag = is_documentary("doc.genres")
     return docs.select("seq", F.col("id").alias("id_movie"), is_short_film("doc.runtime").alias("is_short_film"),
                        doc_flag.alias("is_documentary"), (1 - doc_flag).alias("is_movie"),
-                       as_flag("doc.adult").alias("adult"), as_flag("doc.video").alias("video"))
+                       as_flag("doc.adult").alias("adult"), as_flag("doc.video").alias("video")).distinct()
 
 
 def translate_genres(spark: SparkSession, root: str) -> DataFrame:
@@ -137,9 +137,8 @@ def watchlisted_people(spark: SparkSession, root: str) -> DataFrame:
 def route_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery tagged accepted or rejected with a reason; rejected ones are quarantined."""
     landing = _cat(spark, root).landing
-    sinks.write_table(L.deliveries(landing).select("*", L.outcome().alias("outcome"),
-                                                   L.status_code().alias("status_code"))
-                      .where(F.col("outcome") != L.ACCEPTED), "landing_quarantine")
+    tagged = landing.select("*", L.classify().alias("_c")).select("*", "_c.outcome", "_c.status_code").drop("_c")
+    sinks.write_table(L.deliveries(tagged.where(F.col("outcome") != L.ACCEPTED)), "landing_quarantine")
     return L.route_landing(landing)
 
 
@@ -260,13 +259,13 @@ def collection_translations(spark: SparkSession, root: str) -> DataFrame:
 def title_links(spark: SparkSession, root: str) -> DataFrame:
     """Ordered genre, country, language, company and network links of title documents."""
     docs = L.accepted_documents(_cat(spark, root).landing, ["movie", "series"], "details")
-    return children.explode_links(docs)
+    return children.explode_links(docs).distinct()
 
 
 def title_keyword_links(spark: SparkSession, root: str) -> DataFrame:
     """Ordered keyword links of each movie or series keyword document."""
     docs = L.accepted_documents(_cat(spark, root).landing, ["movie", "series"], "keywords")
-    return children.explode_keywords(docs)
+    return children.explode_keywords(docs).distinct()
 
 
 def media_images(spark: SparkSession, root: str) -> DataFrame:
@@ -274,31 +273,31 @@ def media_images(spark: SparkSession, root: str) -> DataFrame:
     docs = L.accepted_documents(_cat(spark, root).landing, None, "images")
     return children.explode_images(docs).select(
         "seq", "kind", "id_owner", "type_image", "display_order", "image_path", "lang", "aspect_ratio",
-        "width", "height", "vote_average", "vote_count")
+        "width", "height", "vote_average", "vote_count").distinct()
 
 
 def title_videos(spark: SparkSession, root: str) -> DataFrame:
     """Videos of movie and series videos documents with local publish time and quality label."""
     docs = L.accepted_documents(_cat(spark, root).landing, ["movie", "series"], "videos")
-    return children.explode_videos(docs, _settings(spark).zone)
+    return children.explode_videos(docs, _settings(spark).zone).distinct()
 
 
 def title_credits(spark: SparkSession, root: str) -> DataFrame:
     """Cast and crew of title documents, ordered by each person's first appearance."""
     docs = L.accepted_documents(_cat(spark, root).landing, ["movie", "series"], "details")
-    return children.rank_credits(docs)
+    return children.rank_credits(docs).distinct()
 
 
 def series_creator_credits(spark: SparkSession, root: str) -> DataFrame:
     """Creator credits of series documents and the shifted orders of the creators' crew rows."""
     docs = L.accepted_documents(_cat(spark, root).landing, "series", "details")
-    return children.add_creator_credits(docs)
+    return children.add_creator_credits(docs).distinct()
 
 
 def person_filmography(spark: SparkSession, root: str) -> DataFrame:
     """Movie and series credits listed in person documents, routed by media type."""
     docs = L.accepted_documents(_cat(spark, root).landing, "person", "details")
-    return children.explode_filmography(docs)
+    return children.explode_filmography(docs).distinct()
 
 
 def list_members(spark: SparkSession, root: str) -> DataFrame:

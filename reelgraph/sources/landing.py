@@ -34,23 +34,51 @@ def body_keys(body: Column | str = "body") -> Column:
     return F.json_object_keys(body)
 
 
+def classify(id_col: Column | str = "id", body: Column | str = "body") -> Column:
+    """``struct(outcome, status_code)`` of a delivery, parsing the body's keys once.
+
+    outcome, first match wins: bad_id, malformed (not a whole JSON object),
+    gone (status 34), error (status above 1), else accepted.  status_code is
+    the integer top-level status, null when absent or unreadable; it is read
+    only for bodies that have the key, which are small error documents.
+    """
+    id_col = F.col(id_col) if isinstance(id_col, str) else id_col
+    raw = F.get_json_object(body, "$.status_code").try_cast("int")
+
+    def decide(keys: Column) -> Column:
+        status = F.when(F.array_contains(keys, "status_code"), raw)
+        result = (F.when(id_col <= 0, F.lit(BAD_ID))
+                  .when(keys.isNull(), F.lit(MALFORMED))
+                  .when(status == GONE_STATUS, F.lit(GONE))
+                  .when(status > MAX_OK_STATUS, F.lit(ERROR))
+                  .otherwise(F.lit(ACCEPTED)))
+        return F.struct(result.alias("outcome"), status.alias("status_code"))
+
+    return F.element_at(F.transform(F.array(body_keys(body)), decide), 1)
+
+
 def status_code(body: Column | str = "body") -> Column:
     """The integer top-level ``status_code``, null when absent or unreadable."""
-    raw = F.get_json_object(body, "$.status_code")
-    return F.when(body_keys(body).isNotNull(), raw.try_cast("int"))
+    return classify(F.lit(1), body)["status_code"]
 
 
 def outcome(id_col: Column | str = "id", body: Column | str = "body") -> Column:
     """First matching reason: bad_id, malformed, gone, error, else accepted."""
+    return classify(id_col, body)["outcome"]
+
+
+def is_accepted(id_col: Column | str = "id", body: Column | str = "body") -> Column:
+    """True for an accepted delivery, reading each body as few times as possible.
+
+    The top-level keys are computed once; the status is only read for the
+    (small) bodies that carry a ``status_code`` key.
+    """
     id_col = F.col(id_col) if isinstance(id_col, str) else id_col
-    status = status_code(body)
-    return (
-        F.when(id_col <= 0, F.lit(BAD_ID))
-        .when(body_keys(body).isNull(), F.lit(MALFORMED))
-        .when(status == GONE_STATUS, F.lit(GONE))
-        .when(status > MAX_OK_STATUS, F.lit(ERROR))
-        .otherwise(F.lit(ACCEPTED))
-    )
+    raw_status = F.get_json_object(body, "$.status_code").try_cast("int")
+    where_status = F.array_position(body_keys(body), "status_code")
+    ok = F.exists(F.array(where_status),
+                  lambda p: F.coalesce((p == 0) | ((p > 0) & (raw_status <= MAX_OK_STATUS)), F.lit(False)))
+    return (id_col > 0) & ok
 
 
 def restrict(landing: DataFrame, kinds: Iterable[str] | str | None = None,
@@ -73,24 +101,28 @@ def deliveries(landing: DataFrame) -> DataFrame:
 
 
 def route_landing(landing: DataFrame) -> DataFrame:
-    """Every delivery, once, tagged with ``outcome`` and ``status_code``."""
-    return deliveries(landing).select(
-        "seq", "kind", "resource", "id", "lang", "page",
-        outcome().alias("outcome"), status_code().alias("status_code"),
-    )
+    """Every delivery, once, tagged with ``outcome`` and ``status_code``.
+
+    Bodies are reduced to their outcome first; copies then fold in a
+    ``distinct`` over small rows.
+    """
+    tagged = landing.select("seq", "kind", "resource", "id", "lang", "page", classify().alias("_c"))
+    return tagged.select("seq", "kind", "resource", "id", "lang", "page", "_c.outcome", "_c.status_code").distinct()
 
 
-def accepted(landing: DataFrame, kinds=None, resources=None, dedupe: bool = True) -> DataFrame:
+def accepted(landing: DataFrame, kinds=None, resources=None, dedupe: bool = False) -> DataFrame:
     """Accepted deliveries of the given kinds and resources.
 
     Adds ``_keys``, the body's top-level keys, so that an absent key can be
-    told apart from an explicit null.  With ``dedupe=False`` copies of one
-    delivery are kept; callers that fold by ``seq`` anyway skip that shuffle.
+    told apart from an explicit null (pruned when unused).  Copies of one
+    delivery are kept unless ``dedupe``: callers fold them after reducing
+    bodies to small rows (a ``distinct`` on per-delivery output, or a fold by
+    key), so the bodies themselves never go through a shuffle.
     """
     df = restrict(landing, kinds, resources)
     if dedupe:
         df = deliveries(df)
-    return df.where(outcome() == ACCEPTED).withColumn("_keys", body_keys())
+    return df.where(is_accepted()).withColumn("_keys", body_keys())
 
 
 def decode(df: DataFrame, schema: str, column: str = "doc") -> DataFrame:
@@ -98,7 +130,7 @@ def decode(df: DataFrame, schema: str, column: str = "doc") -> DataFrame:
     return df.withColumn(column, F.from_json("body", schema))
 
 
-def accepted_documents(landing: DataFrame, kind, resource: str, dedupe: bool = True) -> DataFrame:
+def accepted_documents(landing: DataFrame, kind, resource: str, dedupe: bool = False) -> DataFrame:
     """Accepted deliveries of one kind (or several sharing a schema) and resource, decoded."""
     return decode(accepted(landing, kind, resource, dedupe), schemas.schema_for(kind, resource))
 
@@ -121,7 +153,7 @@ def latest_accepted_documents(landing: DataFrame) -> DataFrame:
     row per map task, not one row per delivery.
     """
     grouped = (
-        landing.where(outcome() == ACCEPTED)
+        landing.where(is_accepted())
         .groupBy("kind", "resource", "id", "lang", "page")
         .agg(F.max_by(F.struct("seq", "fetched_at", "body"), F.col("seq")).alias("_last"))
     )

@@ -34,8 +34,8 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 def routed_stream(stream: DataFrame) -> DataFrame:
     """One routed row per delivery seen so far; copies sharing ``seq`` appear once."""
     deduped = stream.dropDuplicates(["seq"])
-    return deduped.select("seq", "kind", "resource", "id", "lang", "page", "fetched_at", "body",
-                          L.outcome().alias("outcome"), L.status_code().alias("status_code"))
+    tagged = deduped.select("seq", "kind", "resource", "id", "lang", "page", "fetched_at", "body", L.classify().alias("_c"))
+    return tagged.select("seq", "kind", "resource", "id", "lang", "page", "fetched_at", "body", "_c.outcome", "_c.status_code")
 
 
 def start_routing(spark: SparkSession, source: str, output: str, quarantine: str, checkpoint: str,
