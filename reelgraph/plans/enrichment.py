@@ -43,8 +43,9 @@ def refresh_claims(tables: dict[str, DataFrame], kind: str, settings: RunSetting
     added, never pruned or de-duplicated.
     """
     due = due_for_claims(kind, tables, settings)
-    # Work queues are top-k lists (or the watchlist), small enough to broadcast.
-    claims = graph.extract_claims(due.select("id_wikidata"), tables["triples"], seeds_bounded=True)
+    # Top-k work queues have a fixed row bound and are broadcast; the watchlist
+    # has none, so its join is left to the measured sizes of adaptive execution.
+    claims = graph.extract_claims(due.select("id_wikidata"), tables["triples"], seeds_bounded=kind != "watchlist")
     edges = graph.merge_claims(tables["claim_edges"], claims)
     owner_table, key = OWNERS[kind]
     stamped = maintenance.mark_completed(tables[owner_table], due.select(key), key, "wikidata", settings.as_of)

@@ -544,14 +544,9 @@ def mark_images_completed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _purge(spark: SparkSession, root: str, kind: str, columns: list[str]) -> DataFrame:
-    import os
     cat = _cat(spark, root)
-    name, _ = ingest.ENTITY_TABLES[kind]
-    tables = {name: cat.table(name)}
     # Dependants are purged too, wherever the catalogue stores them.
-    for dep in ingest.CASCADES[kind]:
-        if os.path.exists(f"{root.rstrip('/')}/{dep}.parquet"):
-            tables[dep] = cat.table(dep)
+    tables = _with_stored_children(cat, kind)
     out = ingest.purge_gone(tables, cat.landing, kind)
     return _write_select(out, name, columns)
 
@@ -630,13 +625,12 @@ def _write_all(out: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {n: sinks.write_and_read(df, n) for n, df in out.items()}
 
 
-def _with_stored_children(cat: Catalogue, root: str, kind: str) -> dict[str, DataFrame]:
+def _with_stored_children(cat: Catalogue, kind: str) -> dict[str, DataFrame]:
     """The entity table of ``kind`` plus every child table the catalogue already stores."""
-    import os
     name, _ = ingest.ENTITY_TABLES[kind]
     tables = {name: cat.table(name)}
     for dep in ingest.CASCADES[kind]:
-        if os.path.exists(f"{root.rstrip('/')}/{dep}.parquet"):
+        if cat.has(dep):
             tables[dep] = cat.table(dep)
     return tables
 
@@ -644,7 +638,7 @@ def _with_stored_children(cat: Catalogue, root: str, kind: str) -> dict[str, Dat
 def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed movie documents; returns the written movie table."""
     cat = _cat(spark, root)
-    tables = _with_stored_children(cat, root, "movie")
+    tables = _with_stored_children(cat, "movie")
     out = _write_all(ingest.ingest_titles(tables, cat.landing, "movie", _settings(spark)))
     return out["movies"]
 
@@ -652,7 +646,7 @@ def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
 def ingest_series(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed series documents; returns the written series table."""
     cat = _cat(spark, root)
-    tables = _with_stored_children(cat, root, "series")
+    tables = _with_stored_children(cat, "series")
     out = _write_all(ingest.ingest_titles(tables, cat.landing, "series", _settings(spark)))
     return out["series"]
 
@@ -660,7 +654,7 @@ def ingest_series(spark: SparkSession, root: str) -> DataFrame:
 def ingest_people(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed person documents; returns the written person table."""
     cat = _cat(spark, root)
-    tables = _with_stored_children(cat, root, "person")
+    tables = _with_stored_children(cat, "person")
     out = _write_all(ingest.ingest_people(tables, cat.landing, _settings(spark)))
     return out["people"]
 

@@ -44,3 +44,9 @@ class Catalogue:
 
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         return scan_table(self.spark, self.root, name, columns)
+
+    def has(self, name: str) -> bool:
+        """True when the catalogue stores table ``name`` (checked on the cluster's file system)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
