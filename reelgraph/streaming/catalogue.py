@@ -1,27 +1,36 @@
 """Applying newly landed documents to the catalogue as they arrive.
 
-Each micro-batch reads the newest version of the movie, series and person
-tables, applies the batch's details documents in arrival order (partial
-upserts with audit columns, then the completion stamps) and writes new
-versions.  The tables are the only state besides the stream checkpoint:
-a replayed batch re-applies the same documents with the same clock, which
-changes nothing.
+Each micro-batch reads the newest version of every catalogue table it touches
+and applies the batch's accepted documents with the same jobs as the batch
+ingest: movies and series with their links, keywords, translations, images,
+videos and credits; people with their filmography credits and images; and the
+collection, company, network and keyword dimensions.  Stored child sets are
+reconciled under their own policies, so applying deliveries batch by batch
+ends where applying them all at once would; the one exception is credits,
+where person documents prune after the title documents of their own batch.
+
+Batches apply in the order they land, and within a batch ``seq`` decides.  A
+delivery copied into a later file is dropped by the stream's de-duplication
+state on ``seq`` (checkpointed with the stream), so an old copy never rolls a
+table back.  The tables are the only other state: a replayed batch re-applies
+the same documents with the same clock, which changes nothing.
+
+List members need every page of a list, which may land in different batches,
+so lists are left to the batch job :func:`reelgraph.plans.ingest.ingest_lists`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelgraph.operators import entities, maintenance
 from reelgraph.plans import ingest
 from reelgraph.settings import RunSettings
-from reelgraph.sources import landing as L
 from reelgraph.sources import sinks
 from reelgraph.streaming.landing import read_landing_stream
 
-PROJECTIONS = {"movie": entities.normalize_movies, "series": entities.normalize_series,
-               "person": entities.normalize_people}
+# Tables each title ingest reads: the entity table and its child tables.
+TITLE_TABLES = {kind: (ingest.ENTITY_TABLES[kind][0], *ingest.CASCADES[kind]) for kind in ("movie", "series")}
+PERSON_TABLES = ("people", "person_images", "movie_credits", "series_credits")
 
 
 class TableVersions:
@@ -41,32 +50,57 @@ class TableVersions:
         names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v-"))
         return f"{self.root}/{name}/{names[-1]}" if names else None
 
-    def read(self, name: str) -> DataFrame:
+    def get(self, name: str) -> DataFrame | None:
+        """The newest version, else the seed, else None when the table does not exist yet."""
         latest = self._latest(name)
-        return self.spark.read.parquet(latest) if latest else self.seeds[name]
+        return self.spark.read.parquet(latest) if latest else self.seeds.get(name)
+
+    def read(self, name: str) -> DataFrame:
+        df = self.get(name)
+        if df is None:
+            raise KeyError(name)
+        return df
+
+    def current(self, names) -> dict[str, DataFrame]:
+        """The tables among ``names`` that exist, by name."""
+        found = {n: self.get(n) for n in names}
+        return {n: df for n, df in found.items() if df is not None}
 
     def write(self, name: str, df: DataFrame) -> str:
         return sinks.write_table(df, name, self.root)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> None:
+        for name, df in tables.items():
+            self.write(name, df)
+
 
 def apply_batch(batch: DataFrame, versions: TableVersions, settings: RunSettings) -> None:
-    """Upsert the batch's accepted details documents into the entity tables and stamp them."""
-    for kind, (name, key) in ingest.ENTITY_TABLES.items():
-        docs = L.accepted_documents(batch, kind, "details", dedupe=False)
-        stored = versions.read(name)
-        p = PROJECTIONS[kind](docs)
-        keep = [c for c in p.columns if c in stored.columns or c in (maintenance.SET, maintenance.SEQ)]
-        table = maintenance.upsert(stored, p.select(*keep), [key], audit=settings)
-        table = maintenance.mark_completed(table, docs.select(F.col("id").alias(key)), key, "credits", settings.as_of)
-        images = L.accepted(batch, kind, "images", dedupe=False).select(F.col("id").alias(key))
-        table = maintenance.mark_completed(table, images, key, "images", settings.as_of)
-        versions.write(name, table)
+    """Apply one batch of deliveries to every catalogue table and write the new versions.
+
+    Titles go first, then people (whose filmography upserts and prunes the
+    credits the titles wrote), then the dimensions.
+    """
+    for kind, names in TITLE_TABLES.items():
+        versions.write_all(ingest.ingest_titles(versions.current(names), batch, kind, settings))
+    versions.write_all(ingest.ingest_people(versions.current(PERSON_TABLES), batch, settings))
+    for kind, (name, _, _) in ingest.DIMENSIONS.items():
+        versions.write_all(ingest.ingest_dimension(batch, kind, settings, versions.get(name)))
+    versions.write_all(ingest.ingest_translations(batch, "collection", settings,
+                                                  versions.get(ingest.TRANSLATION_TABLES["collection"])))
+    versions.write_all(ingest.ingest_keywords(batch, settings, versions.get("keywords")))
+
+
+def _apply_landed(batch: DataFrame, versions: TableVersions, settings: RunSettings) -> None:
+    # The batch is written once and read back: the table jobs then scan Parquet
+    # with pushed-down kind and resource filters instead of re-running the
+    # stream's stateful plan once per table, and a lost executor re-reads files.
+    apply_batch(sinks.write_and_read(batch, "landed_batches", versions.root), versions, settings)
 
 
 def run_catalogue_stream(spark: SparkSession, source: str, versions: TableVersions, checkpoint: str,
                          settings: RunSettings, max_files_per_trigger: int | None = None) -> None:
     """Apply everything landed so far, batch by batch, and stop."""
-    stream = read_landing_stream(spark, source, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(lambda df, _id: apply_batch(df, versions, settings))
+    stream = read_landing_stream(spark, source, max_files_per_trigger).dropDuplicates(["seq"])
+    query = (stream.writeStream.foreachBatch(lambda df, _id: _apply_landed(df, versions, settings))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
