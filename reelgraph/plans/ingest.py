@@ -188,8 +188,10 @@ def sync_media_images(landing: DataFrame, stored: DataFrame | None = None) -> Da
     Each document upserts its images on (owner, type, path) and then deletes
     the owner's stored images whose path it lacks.  So an image keyed K, last
     written by document j, survives iff every later document of the owner
-    lists its path.  Positions of documents per owner, and of path runs, are
-    computed with range-partitioned ordinals so a hot owner is split.
+    lists its path.  Documents are ranked per owner, newest first, with
+    range-partitioned ordinals so a hot owner is split; the run of newest
+    documents listing a path ends at its first listed rank whose successor
+    does not list it, found with an equi-join on (owner, path, rank).
     """
     docs = L.accepted_documents(landing, None, "images")
     owner = ["kind", "id_owner"]
@@ -206,10 +208,14 @@ def sync_media_images(landing: DataFrame, stored: DataFrame | None = None) -> Da
         rows = rows.unionByName(old)
         deliveries = deliveries.unionByName(old.select(*owner, "seq").distinct())
     ranked = position_within(deliveries, owner, [F.col("seq").desc()], "_rank")
-    paths = rows.select(*owner, "image_path", "seq").distinct().join(ranked, [*owner, "seq"])
-    runs = position_within(paths, [*owner, "image_path"], ["_rank"], "_count")
-    covered = runs.groupBy(*owner, "image_path").agg(
-        F.max(F.when(F.col("_count") == F.col("_rank"), F.col("_rank"))).alias("_covered"))
+    listed = rows.select(*owner, "image_path", "seq").distinct().join(ranked, [*owner, "seq"]).select(
+        *owner, "image_path", "_rank")
+    successors = listed.select(*owner, "image_path", (F.col("_rank") - 1).alias("_rank"), F.lit(True).alias("_next"))
+    runs = listed.join(successors, [*owner, "image_path", "_rank"], "left").groupBy(*owner, "image_path").agg(
+        F.min("_rank").alias("_first"), F.min(F.when(F.col("_next").isNull(), F.col("_rank"))).alias("_end"))
+    # Newest documents 1.._covered all list the path (0 when the newest does not).
+    covered = runs.select(*owner, "image_path",
+                          F.when(F.col("_first") == 1, F.col("_end")).otherwise(F.lit(0)).alias("_covered"))
     last = _latest_by(rows, [*owner, "type_image", "image_path"]).join(ranked, [*owner, "seq"])
     kept = last.join(covered, [*owner, "image_path"], "left").where(
         F.col("_rank") - 1 <= F.coalesce(F.col("_covered"), F.lit(0)))

@@ -195,8 +195,7 @@ def normalize_people(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_select(tables: dict[str, DataFrame], name: str, columns: list[str]) -> DataFrame:
-    written = {n: sinks.write_and_read(df, n) for n, df in tables.items()}
-    return written[name].select(*columns)
+    return sinks.write_and_read_all(tables)[name].select(*columns)
 
 
 def ingest_collections(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +308,8 @@ def list_members(spark: SparkSession, root: str) -> DataFrame:
 def sync_title_genres(spark: SparkSession, root: str) -> DataFrame:
     """Stored genre links after applying every details document in arrival order."""
     links = ingest.sync_title_links(_cat(spark, root).landing)
-    written = {rel: sinks.write_and_read(df, f"title_{rel}_links") for rel, df in links.items()}
+    written = sinks.write_and_read_all({f"title_{rel}_links": df for rel, df in links.items()})
+    written = {rel: written[f"title_{rel}_links"] for rel in links}
     return written["genre"].select("kind", "id_title", F.col("child").cast("bigint").alias("id_genre"), "display_order")
 
 
@@ -508,11 +508,11 @@ def graph_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     ]
     reports = []
     for i, (step, job) in enumerate(steps, start=1):
-        changed = job(tables)
-        for name, df in changed.items():
-            # Writing between steps cuts the lineage of the chained plans.
-            tables[name] = sinks.write_and_read(df, name)
-            reports.append((i, step, name, sinks.write_table(tables[name].groupBy().count(), f"{name}_count_{i}")))
+        # Writing between steps cuts the lineage of the chained plans.
+        written = sinks.write_and_read_all(job(tables))
+        tables.update(written)
+        counts = sinks.write_tables({f"{name}_count_{i}": df.groupBy().count() for name, df in written.items()})
+        reports.extend((i, step, name, counts[f"{name}_count_{i}"]) for name in written)
     rows = [spark.read.parquet(path).select(F.lit(i).alias("step"), F.lit(step).alias("step_name"),
                                             F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
             for i, step, name, path in reports]
@@ -536,7 +536,7 @@ def mark_images_completed(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     out = ingest.mark_stage(_tables(cat, "movies", "series", "people"), cat.landing,
                             ["movie", "series", "person"], "images", "images", _settings(spark))
-    written = {n: sinks.write_and_read(df, n) for n, df in out.items()}
+    written = sinks.write_and_read_all(out)
     parts = [written[n].select(F.lit(entity).alias("entity"), F.col(key).alias("id"), "tim_images_completed", "tim_updated")
              for entity, (n, key) in (("movie", ("movies", "id_movie")), ("series", ("series", "id_serie")),
                                       ("person", ("people", "id_person")))]
@@ -622,7 +622,7 @@ def unresolved_graph_items(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- full ingests
 
 def _write_all(out: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {n: sinks.write_and_read(df, n) for n, df in out.items()}
+    return sinks.write_and_read_all(out)
 
 
 def _with_stored_children(cat: Catalogue, kind: str) -> dict[str, DataFrame]:
@@ -689,11 +689,9 @@ EXPORTED_TABLES = ("movies", "series", "people", "graph_items", "graph_movies",
 def export_catalogue_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the catalogue tables to fresh locations and count the rows read back."""
     cat = _cat(spark, root)
-    parts = []
-    for name in EXPORTED_TABLES:
-        back = sinks.write_and_read(cat.table(name), f"export_{name}")
-        parts.append(back.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"))
+    written = sinks.write_and_read_all({f"export_{name}": cat.table(name) for name in EXPORTED_TABLES})
+    parts = [written[f"export_{name}"].groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count") for name in EXPORTED_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

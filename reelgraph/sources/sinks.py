@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,23 @@ def write_and_read(df: DataFrame, name: str, root: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(write_table(df, name, root))
 
 
+# Independent tables of one job are written by concurrent Spark jobs, so the
+# cluster's task slots stay busy while one table's last stage runs few tasks.
+MAX_CONCURRENT_WRITES = 8
+
+
 def write_tables(tables: dict[str, DataFrame], root: str | None = None) -> dict[str, str]:
-    """Write several tables; returns their version paths by name."""
-    return {name: write_table(df, name, root) for name, df in tables.items()}
+    """Write several independent tables as concurrent jobs; returns their version paths by name."""
+    if len(tables) <= 1:
+        return {name: write_table(df, name, root) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=min(len(tables), MAX_CONCURRENT_WRITES)) as pool:
+        futures = {name: pool.submit(write_table, df, name, root) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def write_and_read_all(tables: dict[str, DataFrame], root: str | None = None) -> dict[str, DataFrame]:
+    """Write several independent tables concurrently and return DataFrames reading them back."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    return {name: spark.read.parquet(path) for name, path in write_tables(tables, root).items()}

@@ -70,24 +70,26 @@ class TableVersions:
         return sinks.write_table(df, name, self.root)
 
     def write_all(self, tables: dict[str, DataFrame]) -> None:
-        for name, df in tables.items():
-            self.write(name, df)
+        sinks.write_tables(tables, self.root)
 
 
 def apply_batch(batch: DataFrame, versions: TableVersions, settings: RunSettings) -> None:
     """Apply one batch of deliveries to every catalogue table and write the new versions.
 
-    Titles go first, then people (whose filmography upserts and prunes the
-    credits the titles wrote), then the dimensions.
+    Titles and dimensions touch disjoint tables and are written together;
+    people go last, since their filmography upserts and prunes the credits
+    the titles wrote.
     """
+    first: dict[str, DataFrame] = {}
     for kind, names in TITLE_TABLES.items():
-        versions.write_all(ingest.ingest_titles(versions.current(names), batch, kind, settings))
-    versions.write_all(ingest.ingest_people(versions.current(PERSON_TABLES), batch, settings))
+        first.update(ingest.ingest_titles(versions.current(names), batch, kind, settings))
     for kind, (name, _, _) in ingest.DIMENSIONS.items():
-        versions.write_all(ingest.ingest_dimension(batch, kind, settings, versions.get(name)))
-    versions.write_all(ingest.ingest_translations(batch, "collection", settings,
-                                                  versions.get(ingest.TRANSLATION_TABLES["collection"])))
-    versions.write_all(ingest.ingest_keywords(batch, settings, versions.get("keywords")))
+        first.update(ingest.ingest_dimension(batch, kind, settings, versions.get(name)))
+    first.update(ingest.ingest_translations(batch, "collection", settings,
+                                            versions.get(ingest.TRANSLATION_TABLES["collection"])))
+    first.update(ingest.ingest_keywords(batch, settings, versions.get("keywords")))
+    versions.write_all(first)
+    versions.write_all(ingest.ingest_people(versions.current(PERSON_TABLES), batch, settings))
 
 
 def _apply_landed(batch: DataFrame, versions: TableVersions, settings: RunSettings) -> None:
