@@ -639,7 +639,8 @@ def ingest_movies(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed movie documents; returns the written movie table."""
     cat = _cat(spark, root)
     tables = _with_stored_children(cat, "movie")
-    out = _write_all(ingest.ingest_titles(tables, cat.landing, "movie", _settings(spark)))
+    with L.decoded_once(spark):
+        out = _write_all(ingest.ingest_titles(tables, cat.landing, "movie", _settings(spark)))
     return out["movies"]
 
 
@@ -647,7 +648,8 @@ def ingest_series(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed series documents; returns the written series table."""
     cat = _cat(spark, root)
     tables = _with_stored_children(cat, "series")
-    out = _write_all(ingest.ingest_titles(tables, cat.landing, "series", _settings(spark)))
+    with L.decoded_once(spark):
+        out = _write_all(ingest.ingest_titles(tables, cat.landing, "series", _settings(spark)))
     return out["series"]
 
 
@@ -655,13 +657,15 @@ def ingest_people(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed person documents; returns the written person table."""
     cat = _cat(spark, root)
     tables = _with_stored_children(cat, "person")
-    out = _write_all(ingest.ingest_people(tables, cat.landing, _settings(spark)))
+    with L.decoded_once(spark):
+        out = _write_all(ingest.ingest_people(tables, cat.landing, _settings(spark)))
     return out["people"]
 
 
 def ingest_lists(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed list documents; returns the members written, with the list header name."""
-    out = _write_all(ingest.ingest_lists(_cat(spark, root).landing, _settings(spark)))
+    with L.decoded_once(spark):
+        out = _write_all(ingest.ingest_lists(_cat(spark, root).landing, _settings(spark)))
     members = out["movie_lists"].select("id_list", F.lit("movie").alias("media"), F.col("id_movie").alias("id_title"),
                                         "display_order").unionByName(
         out["series_lists"].select("id_list", F.lit("series").alias("media"), F.col("id_serie").alias("id_title"),

@@ -9,9 +9,11 @@ reason instead of being applied.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.sources import schemas
@@ -110,6 +112,13 @@ def route_landing(landing: DataFrame) -> DataFrame:
     return tagged.select("seq", "kind", "resource", "id", "lang", "page", "_c.outcome", "_c.status_code").distinct()
 
 
+def _accepted(landing: DataFrame, kinds=None, resources=None, dedupe: bool = False) -> DataFrame:
+    df = restrict(landing, kinds, resources)
+    if dedupe:
+        df = deliveries(df)
+    return df.where(is_accepted()).withColumn("_keys", body_keys())
+
+
 def accepted(landing: DataFrame, kinds=None, resources=None, dedupe: bool = False) -> DataFrame:
     """Accepted deliveries of the given kinds and resources.
 
@@ -117,12 +126,15 @@ def accepted(landing: DataFrame, kinds=None, resources=None, dedupe: bool = Fals
     told apart from an explicit null (pruned when unused).  Copies of one
     delivery are kept unless ``dedupe``: callers fold them after reducing
     bodies to small rows (a ``distinct`` on per-delivery output, or a fold by
-    key), so the bodies themselves never go through a shuffle.
+    key), so the bodies themselves never go through a shuffle.  Inside
+    :func:`decoded_once`, deliveries already decoded for the same kinds and
+    resource are read back instead of being parsed again (without ``body``).
     """
-    df = restrict(landing, kinds, resources)
-    if dedupe:
-        df = deliveries(df)
-    return df.where(is_accepted()).withColumn("_keys", body_keys())
+    if isinstance(resources, str):
+        staged = _staged(landing, kinds, resources, dedupe)
+        if staged is not None:
+            return staged.drop("doc")
+    return _accepted(landing, kinds, resources, dedupe)
 
 
 def decode(df: DataFrame, schema: str, column: str = "doc") -> DataFrame:
@@ -131,8 +143,96 @@ def decode(df: DataFrame, schema: str, column: str = "doc") -> DataFrame:
 
 
 def accepted_documents(landing: DataFrame, kind, resource: str, dedupe: bool = False) -> DataFrame:
-    """Accepted deliveries of one kind (or several sharing a schema) and resource, decoded."""
-    return decode(accepted(landing, kind, resource, dedupe), schemas.schema_for(kind, resource))
+    """Accepted deliveries of one kind (or several sharing a schema) and resource, decoded.
+
+    Inside :func:`decoded_once` the documents are staged once per distinct
+    deliveries, resource and family of kinds sharing a schema, and every
+    later call reads the staged table filtered to its kinds.
+    """
+    staged = _staged(landing, kind, resource, dedupe)
+    if staged is not None:
+        return staged
+    return decode(_accepted(landing, kind, resource, dedupe), schemas.schema_for(kind, resource))
+
+
+# Open decode scopes, innermost last: each holds its staging folder and the
+# staged decodings as (landing, DataFrame reading the staged table).
+_SCOPES: list[dict] = []
+
+TITLE_KINDS = ("movie", "series")
+
+
+def _family_column(kinds, resource: str) -> str:
+    """Staged column holding the documents of ``kinds`` and ``resource``.
+
+    Resources other than details share one schema across kinds; movie and
+    series details share the title schema; other details have their own.
+    """
+    if resource != "details":
+        return f"_doc_{resource}"
+    wanted = {kinds} if isinstance(kinds, str) else set(kinds)
+    if wanted <= set(TITLE_KINDS):
+        return "_doc_details_title"
+    if len(wanted) != 1:
+        raise ValueError(f"no shared details schema for {sorted(wanted)}")
+    return f"_doc_details_{wanted.pop()}"
+
+
+def _families() -> list[tuple[str, Column, str]]:
+    details = F.col("resource") == "details"
+    out = [("_doc_details_title", details & F.col("kind").isin(list(TITLE_KINDS)), schemas.TITLE_DETAILS)]
+    out += [(f"_doc_details_{k}", details & (F.col("kind") == k), ddl)
+            for k, ddl in schemas.DETAILS_BY_KIND.items() if k not in TITLE_KINDS]
+    out += [(f"_doc_{r}", F.col("resource") == r, ddl) for r, ddl in schemas.BY_RESOURCE.items()]
+    return out
+
+
+def _staged(landing: DataFrame, kinds, resource: str, dedupe: bool) -> DataFrame | None:
+    """Accepted documents of ``kinds`` and ``resource`` read from the scope's staged decoding.
+
+    The first request for some deliveries decodes all of them in one scan:
+    each accepted delivery's body is parsed once, against its family's schema,
+    into that family's column.  Copies of a delivery are folded afterwards on
+    the small typed rows when ``dedupe`` asks for it.
+    """
+    if not _SCOPES or landing.isStreaming:
+        return None
+    scope = _SCOPES[-1]
+    staged = next((df for seen, df in scope["staged"] if landing.sameSemantics(seen)), None)
+    if staged is None:
+        from reelgraph.sources import sinks
+        base = [c for c in landing.columns if c != "body"]
+        docs = _accepted(landing).select(
+            *base, "_keys", *[F.when(hit, F.from_json("body", ddl)).alias(name) for name, hit, ddl in _families()])
+        staged = sinks.write_and_read(docs, "decoded_landing", scope["root"])
+        scope["staged"].append((landing, staged))
+    out = restrict(staged, kinds, resource)
+    if dedupe:
+        out = deliveries(out)
+    base = [c for c in landing.columns if c != "body"]
+    return out.select(*base, "_keys", F.col(_family_column(kinds, resource)).alias("doc"))
+
+
+@contextmanager
+def decoded_once(spark: SparkSession):
+    """Decode each landed document set at most once within the block.
+
+    JSON parsing is the main cost of the landing jobs, and one ingest derives
+    many tables from the same documents (entity rows, stamps, links, credits).
+    Inside the block, the first request for the accepted documents of some
+    deliveries, kinds and resource is decoded and written once (typed fields
+    only, no bodies) to a staging folder under the output root; later requests
+    read that table.  Tables derived from the staged documents must be written
+    before the block ends: the staging folder is removed on exit.
+    """
+    from reelgraph.sources import sinks
+    root = f"{sinks.output_root(spark)}/_decoded-{uuid.uuid4().hex[:12]}"
+    _SCOPES.append({"root": root, "staged": []})
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        sinks.remove_folder(spark, root)
 
 
 def present(key: str, keys: Column | str = "_keys") -> Column:

@@ -83,3 +83,10 @@ def write_and_read_all(tables: dict[str, DataFrame], root: str | None = None) ->
         return {}
     spark = next(iter(tables.values())).sparkSession
     return {name: spark.read.parquet(path) for name, path in write_tables(tables, root).items()}
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created in the same run (never a path from the data or settings)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgraph.plans import ingest
 from reelgraph.settings import RunSettings
+from reelgraph.sources import landing as L
 from reelgraph.sources import sinks
 from reelgraph.streaming.landing import read_landing_stream
 
@@ -96,7 +97,8 @@ def _apply_landed(batch: DataFrame, versions: TableVersions, settings: RunSettin
     # The batch is written once and read back: the table jobs then scan Parquet
     # with pushed-down kind and resource filters instead of re-running the
     # stream's stateful plan once per table, and a lost executor re-reads files.
-    apply_batch(sinks.write_and_read(batch, "landed_batches", versions.root), versions, settings)
+    with L.decoded_once(batch.sparkSession):
+        apply_batch(sinks.write_and_read(batch, "landed_batches", versions.root), versions, settings)
 
 
 def run_catalogue_stream(spark: SparkSession, source: str, versions: TableVersions, checkpoint: str,

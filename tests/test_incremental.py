@@ -61,3 +61,32 @@ def test_credits_of_titles_from_stored_equal_credits_at_once(spark, halves):
     titles = F.col("kind").isin("movie", "series")
     stored = _frozen(spark, ingest.sync_credits(older.where(titles)))
     assert rows(ingest.sync_credits(newer.where(titles), stored)) == rows(ingest.sync_credits(everything.where(titles)))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_decoding_once_changes_no_table(spark, data_dir, folder):
+    import datetime
+
+    from reelgraph.settings import RunSettings
+    from reelgraph.sources import landing as L
+    from reelgraph.sources.catalog import Catalogue
+
+    cat = Catalogue(spark, str(data_dir / folder))
+    settings = RunSettings(as_of=datetime.datetime(2024, 2, 1, 12))
+
+    def run():
+        out = {}
+        for kind in ("movie", "series"):
+            out.update(ingest.ingest_titles({ingest.ENTITY_TABLES[kind][0]: cat.table(ingest.ENTITY_TABLES[kind][0])},
+                                            cat.landing, kind, settings))
+        out.update({f"person_{n}": df for n, df in ingest.ingest_people({"people": cat.people}, cat.landing, settings).items()})
+        out.update(ingest.ingest_lists(cat.landing, settings))
+        out.update(ingest.ingest_dimension(cat.landing, "company", settings))
+        return {n: rows(df) for n, df in out.items()}
+
+    direct = run()
+    with L.decoded_once(spark):
+        staged = run()
+    assert staged.keys() == direct.keys()
+    for name in direct:
+        assert staged[name] == direct[name], name
