@@ -126,14 +126,34 @@ def mark_completed(entities: DataFrame, ids: DataFrame, key: str, stage: str, as
 
     Only the credits stage also sets ``tim_updated``.
     """
-    if stage not in STAGES:
-        raise ValueError(f"unknown stage {stage!r}")
-    hits = ids.select(F.col(id_column or key).alias(key)).distinct().withColumn("_hit", F.lit(True))
+    return mark_stages(entities, {stage: ids.select(F.col(id_column or key).alias(key))}, key, as_of)
+
+
+def mark_stages(entities: DataFrame, ids_by_stage: dict[str, DataFrame], key: str,
+                as_of: _dt.datetime) -> DataFrame:
+    """Stamp several stages in one join: each stage's listed entities get ``tim_<stage>_completed``.
+
+    The id lists are unioned and reduced to one row per id with a flag per
+    stage (a partial aggregation, so an id listed millions of times costs one
+    row per map task), then joined to the entity table once.  Never inserts;
+    the credits stage also sets ``tim_updated``.
+    """
+    for stage in ids_by_stage:
+        if stage not in STAGES:
+            raise ValueError(f"unknown stage {stage!r}")
+    parts = [ids.select(F.col(key), F.lit(stage).alias("_stage")) for stage, ids in ids_by_stage.items()]
+    listed = parts[0]
+    for part in parts[1:]:
+        listed = listed.unionByName(part)
+    hits = listed.groupBy(key).agg(*[F.max(F.when(F.col("_stage") == stage, F.lit(True))).alias(f"_hit_{stage}")
+                                    for stage in ids_by_stage])
     joined = entities.join(hits, key, "left")
     stamp = ts_literal(as_of)
-    changed = {f"tim_{stage}_completed"} | ({"tim_updated"} if stage == "credits" else set())
+    hit_of = {f"tim_{stage}_completed": F.col(f"_hit_{stage}") for stage in ids_by_stage}
+    if "credits" in ids_by_stage:
+        hit_of["tim_updated"] = F.col("_hit_credits")
     return joined.select(*[
-        F.when(F.col("_hit"), stamp).otherwise(F.col(c)).alias(c) if c in changed else F.col(c)
+        F.when(hit_of[c], stamp).otherwise(F.col(c)).alias(c) if c in hit_of else F.col(c)
         for c in entities.columns
     ])
 

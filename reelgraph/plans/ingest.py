@@ -62,9 +62,9 @@ def ingest_dimension(landing: DataFrame, kind: str, settings: RunSettings,
     spark = landing.sparkSession
     docs = L.accepted_documents(landing, kind, "details", dedupe=False)
     table = maintenance.upsert(_stored(spark, name, stored), project(docs), [key], audit=settings)
-    table = maintenance.mark_completed(table, docs.select(F.col("id").alias(key)), key, "credits", settings.as_of)
     images = L.accepted(landing, kind, "images", dedupe=False).select(F.col("id").alias(key))
-    table = maintenance.mark_completed(table, images, key, "images", settings.as_of)
+    table = maintenance.mark_stages(table, {"credits": docs.select(F.col("id").alias(key)), "images": images},
+                                    key, settings.as_of)
     return {name: table}
 
 
@@ -284,11 +284,6 @@ def sync_title_videos(landing: DataFrame, zone: str, stored: DataFrame | None =
     return maintenance.replace_children(stored, fresh, scope, ["kind", "id_owner", "requested_lang"])
 
 
-def stamp_images(table: DataFrame, key: str, landing: DataFrame, kind: str, settings: RunSettings) -> DataFrame:
-    ids = L.accepted(landing, kind, "images", dedupe=False).select(F.col("id").alias(key))
-    return maintenance.mark_completed(table, ids, key, "images", settings.as_of)
-
-
 # Stored child tables of movies and series, by relation.
 LINK_TABLES = {"genre": "genres", "country": "countries", "spoken_language": "spoken_languages",
                "company": "companies", "network": "networks"}
@@ -323,10 +318,10 @@ def ingest_titles(tables: dict[str, DataFrame], landing: DataFrame, kind: str,
     stored = tables[name]
     keep = [c for c in p.columns if c in stored.columns or c in (maintenance.SET, maintenance.SEQ)]
     table = maintenance.upsert(stored, p.select(*keep), [key], audit=settings)
-    for resource, stage in (("details", "credits"), ("keywords", "keywords"), ("images", "images"), ("videos", "videos")):
-        ids = L.accepted(mine, kind, resource, dedupe=False).select(F.col("id").alias(key))
-        table = maintenance.mark_completed(table, ids, key, stage, settings.as_of)
-    out = {name: table}
+    stamps = {stage: L.accepted(mine, kind, resource, dedupe=False).select(F.col("id").alias(key))
+              for resource, stage in (("details", "credits"), ("keywords", "keywords"), ("images", "images"),
+                                      ("videos", "videos"))}
+    out = {name: maintenance.mark_stages(table, stamps, key, settings.as_of)}
 
     rels = [r for r in children.LINK_RELATIONS if r != "network" or kind == "series"]
     stored_links = {r: _to_internal(tables.get(f"{media}_{LINK_TABLES[r]}"), kind, key, "id_title") for r in rels}
@@ -356,8 +351,9 @@ def ingest_people(tables: dict[str, DataFrame], landing: DataFrame, settings: Ru
     stored = tables["people"]
     keep = [c for c in p.columns if c in stored.columns or c in (maintenance.SET, maintenance.SEQ)]
     table = maintenance.upsert(stored, p.select(*keep), ["id_person"], audit=settings)
-    table = maintenance.mark_completed(table, docs.select(F.col("id").alias("id_person")), "id_person", "credits", settings.as_of)
-    table = stamp_images(table, "id_person", mine, "person", settings)
+    images = L.accepted(mine, "person", "images", dedupe=False).select(F.col("id").alias("id_person"))
+    table = maintenance.mark_stages(table, {"credits": docs.select(F.col("id").alias("id_person")), "images": images},
+                                    "id_person", settings.as_of)
     images = sync_media_images(mine, _to_internal(tables.get("person_images"), "person", "id_person", "id_owner"))
     parts = []
     for media, key in (("movie", "id_movie"), ("series", "id_serie")):
