@@ -222,11 +222,30 @@ def sync_media_images(landing: DataFrame, stored: DataFrame | None = None) -> Da
     return kept.select("kind", "id_owner", "type_image", "image_path", "display_order", "lang")
 
 
-def list_members(landing: DataFrame) -> DataFrame:
-    """Members of lists whose pages are all available (latest accepted delivery per page)."""
+def list_members(landing: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Members of lists whose pages are all available (latest accepted delivery per page).
+
+    With ``stored`` members (id_list, media, id_title, display_order), each
+    list and media type that has fresh members is replaced by them; other
+    lists, and a media type a list no longer lists, keep their stored members.
+    """
     pages = L.accepted_documents(landing, "list", "details", dedupe=False)
     latest = _latest_by(pages.select("id", "page", "seq", "doc"), ["id", "page"])
-    return children.number_list_items(latest)
+    fresh = children.number_list_items(latest)
+    if stored is None:
+        return fresh
+    return maintenance.replace_children(stored.select(*fresh.columns), fresh, fresh.select("id_list", "media"),
+                                        ["id_list", "media"])
+
+
+def stored_list_members(tables: dict[str, DataFrame]) -> DataFrame | None:
+    """The stored movie and series list member tables in the media-tagged form, if any is stored."""
+    parts = [tables[name].select("id_list", F.lit(media).alias("media"), F.col(key).alias("id_title"), "display_order")
+             for name, media, key in (("movie_lists", "movie", "id_movie"), ("series_lists", "series", "id_serie"))
+             if name in tables]
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def sync_credits(landing: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -369,12 +388,18 @@ def ingest_people(tables: dict[str, DataFrame], landing: DataFrame, settings: Ru
     }
 
 
-def ingest_lists(landing: DataFrame, settings: RunSettings) -> dict[str, DataFrame]:
-    """List headers, ordered members of complete lists, and the stamp."""
-    headers = ingest_list_headers(landing, settings)["lists"]
+def ingest_lists(landing: DataFrame, settings: RunSettings,
+                 tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """List headers, ordered members of complete lists, and the stamp.
+
+    ``tables`` may hold the stored ``lists``, ``movie_lists`` and
+    ``series_lists``; missing ones start empty.
+    """
+    tables = tables or {}
+    headers = ingest_list_headers(landing, settings, tables.get("lists"))["lists"]
     docs = L.accepted(landing, "list", "details", dedupe=False).select(F.col("id").alias("id_list"))
     headers = maintenance.mark_completed(headers, docs, "id_list", "credits", settings.as_of)
-    members = list_members(landing)
+    members = list_members(landing, stored_list_members(tables))
     return {
         "lists": headers,
         "movie_lists": members.where(F.col("media") == "movie").select("id_list", F.col("id_title").alias("id_movie"), "display_order"),

@@ -301,7 +301,9 @@ def person_filmography(spark: SparkSession, root: str) -> DataFrame:
 
 def list_members(spark: SparkSession, root: str) -> DataFrame:
     """Ordered members of each complete list; written as the list member tables."""
-    members = ingest.list_members(_cat(spark, root).landing)
+    cat = _cat(spark, root)
+    stored = ingest.stored_list_members({n: cat.table(n) for n in ("movie_lists", "series_lists") if cat.has(n)})
+    members = ingest.list_members(cat.landing, stored)
     return sinks.write_and_read(members, "list_members").select("id_list", "media", "id_title", "display_order")
 
 
@@ -665,8 +667,10 @@ def ingest_people(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_lists(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed list documents; returns the members written, with the list header name."""
+    cat = _cat(spark, root)
+    stored = {n: cat.table(n) for n in ("lists", "movie_lists", "series_lists") if cat.has(n)}
     with L.decoded_once(spark):
-        out = _write_all(ingest.ingest_lists(_cat(spark, root).landing, _settings(spark)))
+        out = _write_all(ingest.ingest_lists(cat.landing, _settings(spark), stored))
     members = out["movie_lists"].select("id_list", F.lit("movie").alias("media"), F.col("id_movie").alias("id_title"),
                                         "display_order").unionByName(
         out["series_lists"].select("id_list", F.lit("series").alias("media"), F.col("id_serie").alias("id_title"),

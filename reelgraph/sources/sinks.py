@@ -21,7 +21,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir (or reelgraph.output.dir) to a shared folder")
+        # A local session without one gets a fresh folder; a cluster must name it.
+        from reelgraph.operators.ordering import ensure_checkpoint_dir
+        path = ensure_checkpoint_dir(spark)
     return path.rstrip("/")
 
 
