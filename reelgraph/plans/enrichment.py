@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelgraph.functions.dates import ts_literal
 from reelgraph.functions.ids import clean_label
 from reelgraph.operators import graph, maintenance, selection
+from reelgraph.operators.ordering import ensure_checkpoint_dir
 from reelgraph.settings import RunSettings
 
 # Owner table, key and work queue of each kind of claim refresh.
@@ -69,11 +70,18 @@ def refresh_aliases(tables: dict[str, DataFrame], kind: str, settings: RunSettin
 
 
 def resolve_frontier(tables: dict[str, DataFrame], limit: int | None = selection.FRONTIER_BATCH) -> DataFrame:
-    """The unresolved claim targets, as ``id_wikidata``."""
+    """The unresolved claim targets, as ``id_wikidata``.
+
+    The ids feed several branches (label, description, alias and class
+    lookups), so they are pinned with a reliable checkpoint: the anti join of
+    every claim edge against four name tables runs once, not once per branch.
+    """
     known = selection.known_entities(tables["graph_items"], tables["graph_people"], tables["graph_movies"],
                                      tables["series"], distinct=False)
-    return selection.unresolved_items(tables["claim_edges"], known, limit).select(
+    ids = selection.unresolved_items(tables["claim_edges"], known, limit).select(
         F.col("id_item").alias("id_wikidata"))
+    ensure_checkpoint_dir(ids.sparkSession)
+    return ids.checkpoint(eager=True)
 
 
 def item_rows(ids: DataFrame, triples: DataFrame) -> DataFrame:

@@ -261,7 +261,14 @@ def latest_accepted_documents(landing: DataFrame) -> DataFrame:
 
 
 def find_gone(landing: DataFrame, kinds=None) -> DataFrame:
-    """Ids whose latest details delivery (by ``seq``) says the resource is gone."""
+    """Ids whose latest details delivery (by ``seq``) says the resource is gone.
+
+    Each delivery is reduced to a small flag before the shuffle, so no body
+    moves.  Only bodies containing the text ``"status_code"`` can carry the
+    key, so only those are parsed; ordinary documents are byte-scanned.
+    """
     df = restrict(landing, kinds, "details").where(F.col("id") > 0)
-    last = df.groupBy("kind", "id").agg(F.max_by(F.col("body"), F.col("seq")).alias("body"))
-    return last.where(outcome(F.col("id"), F.col("body")) == GONE).select("kind", "id")
+    gone = F.when(F.instr(F.col("body"), '"status_code"') > 0, outcome(F.col("id"), F.col("body")) == GONE)
+    flags = df.select("kind", "id", "seq", F.coalesce(gone, F.lit(False)).alias("_gone"))
+    last = flags.groupBy("kind", "id").agg(F.max_by(F.col("_gone"), F.col("seq")).alias("_gone"))
+    return last.where(F.col("_gone")).select("kind", "id")
