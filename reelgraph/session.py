@@ -33,6 +33,10 @@ def recommended_conf(total_cores: int, shuffle_bytes: int | None = None) -> dict
         "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.json.enablePartialResults": "true",
+        # The streams' de-duplication state keeps every delivery number seen;
+        # RocksDB holds it on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
