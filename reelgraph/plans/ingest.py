@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.functions.dates import ts_literal
 from reelgraph.operators import children, entities, maintenance
 from reelgraph.operators.ordering import position_within
 from reelgraph.settings import RunSettings
