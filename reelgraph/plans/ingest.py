@@ -329,7 +329,7 @@ def ingest_titles(tables: dict[str, DataFrame], landing: DataFrame, kind: str,
     """
     name, key = ENTITY_TABLES[kind]
     media = MEDIA[kind]
-    mine = landing.where(F.col("kind") == kind)
+    mine = L.of_kinds(landing, kind)
     docs = L.accepted_documents(mine, kind, "details", dedupe=False)
     project = entities.normalize_movies if kind == "movie" else entities.normalize_series
     p = project(docs)
@@ -356,14 +356,14 @@ def ingest_titles(tables: dict[str, DataFrame], landing: DataFrame, kind: str,
     credits_stored = tables.get(f"{media}_credits")
     if credits_stored is not None:
         credits_stored = credits_stored.withColumnRenamed(key, "id_title").withColumn("media", F.lit(media))
-    credits = sync_credits(landing.where(F.col("kind").isin(kind, "person")), credits_stored)
+    credits = sync_credits(L.of_kinds(landing, [kind, "person"]), credits_stored)
     out[f"{media}_credits"] = credits.where(F.col("media") == media).drop("media").withColumnRenamed("id_title", key)
     return out
 
 
 def ingest_people(tables: dict[str, DataFrame], landing: DataFrame, settings: RunSettings) -> dict[str, DataFrame]:
     """Person details, filmography credits, images and stamps."""
-    mine = landing.where(F.col("kind") == "person")
+    mine = L.of_kinds(landing, "person")
     docs = L.accepted_documents(mine, "person", "details", dedupe=False)
     p = entities.normalize_people(docs)
     stored = tables["people"]

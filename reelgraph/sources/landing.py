@@ -187,25 +187,55 @@ def _families() -> list[tuple[str, Column, str]]:
     return out
 
 
+def of_kinds(landing: DataFrame, kinds: Iterable[str] | str) -> DataFrame:
+    """Deliveries of some kinds.
+
+    Inside a decode scope whose deliveries are already staged, documents of
+    this view are read from that staging, so filtering by kind never causes a
+    second scan of the bodies.
+    """
+    view = restrict(landing, kinds)
+    if _SCOPES:
+        _SCOPES[-1]["views"].append((view, landing, kinds))
+    return view
+
+
+def _stage(scope: dict, landing: DataFrame) -> DataFrame:
+    """Decode all accepted deliveries of ``landing`` in one scan and write them to the scope's folder."""
+    from reelgraph.sources import sinks
+    base = [c for c in landing.columns if c != "body"]
+    docs = _accepted(landing).select(
+        *base, "_keys", *[F.when(hit, F.from_json("body", ddl)).alias(name) for name, hit, ddl in _families()])
+    staged = sinks.write_and_read(docs, "decoded_landing", scope["root"])
+    scope["staged"].append((landing, staged))
+    return staged
+
+
+def _lookup(scope: dict, landing: DataFrame) -> DataFrame | None:
+    return next((df for seen, df in scope["staged"] if landing.sameSemantics(seen)), None)
+
+
 def _staged(landing: DataFrame, kinds, resource: str, dedupe: bool) -> DataFrame | None:
     """Accepted documents of ``kinds`` and ``resource`` read from the scope's staged decoding.
 
     The first request for some deliveries decodes all of them in one scan:
     each accepted delivery's body is parsed once, against its family's schema,
-    into that family's column.  Copies of a delivery are folded afterwards on
-    the small typed rows when ``dedupe`` asks for it.
+    into that family's column.  A kind view (:func:`of_kinds`) of deliveries
+    already staged reads their staging.  Copies of a delivery are folded
+    afterwards on the small typed rows when ``dedupe`` asks for it.
     """
     if not _SCOPES or landing.isStreaming:
         return None
     scope = _SCOPES[-1]
-    staged = next((df for seen, df in scope["staged"] if landing.sameSemantics(seen)), None)
+    staged = _lookup(scope, landing)
+    if staged is None:
+        for view, source, view_kinds in scope["views"]:
+            parent = _lookup(scope, source) if landing.sameSemantics(view) else None
+            if parent is not None:
+                staged = restrict(parent, view_kinds)
+                break
     if staged is None:
-        from reelgraph.sources import sinks
-        base = [c for c in landing.columns if c != "body"]
-        docs = _accepted(landing).select(
-            *base, "_keys", *[F.when(hit, F.from_json("body", ddl)).alias(name) for name, hit, ddl in _families()])
-        staged = sinks.write_and_read(docs, "decoded_landing", scope["root"])
-        scope["staged"].append((landing, staged))
+        staged = _stage(scope, landing)
     out = restrict(staged, kinds, resource)
     if dedupe:
         out = deliveries(out)
@@ -214,7 +244,7 @@ def _staged(landing: DataFrame, kinds, resource: str, dedupe: bool) -> DataFrame
 
 
 @contextmanager
-def decoded_once(spark: SparkSession):
+def decoded_once(spark: SparkSession, landing: DataFrame | None = None):
     """Decode each landed document set at most once within the block.
 
     JSON parsing is the main cost of the landing jobs, and one ingest derives
@@ -222,13 +252,18 @@ def decoded_once(spark: SparkSession):
     Inside the block, the first request for the accepted documents of some
     deliveries, kinds and resource is decoded and written once (typed fields
     only, no bodies) to a staging folder under the output root; later requests
-    read that table.  Tables derived from the staged documents must be written
-    before the block ends: the staging folder is removed on exit.
+    read that table.  Given ``landing``, its deliveries are staged on entry,
+    and every kind view of them (:func:`of_kinds`) reads that one staging.
+    Tables derived from the staged documents must be written before the block
+    ends: the staging folder is removed on exit.
     """
     from reelgraph.sources import sinks
     root = f"{sinks.output_root(spark)}/_decoded-{uuid.uuid4().hex[:12]}"
-    _SCOPES.append({"root": root, "staged": []})
+    scope = {"root": root, "staged": [], "views": []}
+    _SCOPES.append(scope)
     try:
+        if landing is not None:
+            _stage(scope, landing)
         yield
     finally:
         _SCOPES.pop()

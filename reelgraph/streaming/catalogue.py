@@ -97,8 +97,10 @@ def _apply_landed(batch: DataFrame, versions: TableVersions, settings: RunSettin
     # The batch is written once and read back: the table jobs then scan Parquet
     # with pushed-down kind and resource filters instead of re-running the
     # stream's stateful plan once per table, and a lost executor re-reads files.
-    with L.decoded_once(batch.sparkSession):
-        apply_batch(sinks.write_and_read(batch, "landed_batches", versions.root), versions, settings)
+    landed = sinks.write_and_read(batch, "landed_batches", versions.root)
+    # Every body of the batch is parsed once; each ingest's kind view reads that staging.
+    with L.decoded_once(batch.sparkSession, landed):
+        apply_batch(landed, versions, settings)
 
 
 def run_catalogue_stream(spark: SparkSession, source: str, versions: TableVersions, checkpoint: str,
