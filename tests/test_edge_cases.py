@@ -277,3 +277,24 @@ def test_child_policies_against_stored_rows(spark):
                                            "media string, id_title bigint, id_credit string, id_person bigint, credit_type string, "
                                            "cast_character string, crew_department string, crew_job string, display_order int")
     assert rows(ingest.sync_credits(lan, stored_credits), "id_credit") == [("c2",)]
+
+
+def test_gone_only_when_the_latest_details_delivery_says_so(spark):
+    lan = landing(spark, [
+        # Movie 7: a document whose text mentions the key, then gone, then back.
+        ("movie", "details", 7, {"title": "A", "overview": 'mentions "status_code": 34 in text'}),
+        ("movie", "details", 7, {"status_code": 34, "status_message": "gone", "success": False}),
+        ("movie", "details", 7, {"title": "A again"}),
+        # Movie 8: back, then gone last.
+        ("movie", "details", 8, {"title": "B"}),
+        ("movie", "details", 8, {"success": False, "status_code": 34}),
+        # Movie 9: only a text mention and other errors, never gone.
+        ("movie", "details", 9, {"overview": '"status_code": 34'}),
+        ("movie", "details", 9, {"status_code": 7}),
+        # Gone for images does not count; a cut-off body is not gone.
+        ("movie", "images", 10, {"status_code": 34}),
+        ("person", "details", 11, '{"status_code": 34, "status_mess'),
+        ("person", "details", 12, {"status_code": 34}),
+    ])
+    assert rows(L.find_gone(lan)) == [("movie", 8), ("person", 12)]
+    assert rows(L.find_gone(lan, "person")) == [("person", 12)]
