@@ -38,7 +38,7 @@ def common_prefix_breaks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     padded = np.concatenate((text.astype(np.int64), np.zeros(7, np.int64)))
     key, known = sum(padded[i:i + n] << (9 * (6 - i)) for i in range(7)), 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1])))
@@ -52,17 +52,22 @@ def common_prefix_breaks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     first = text[order]
     next_ = place[(order + 1) % n]
     broken = np.concatenate(([True], first[1:] != first[:-1], [True]))
-    new, open_ = broken[:n].copy(), np.flatnonzero(~broken[:n])
-    low, high = next_[open_ - 1], next_[open_]
+    before = place[order - 1]
+    new, apart = np.flatnonzero(broken[:n]), next_ - np.roll(next_, 1)
+    # Mostly the two suffixes behind a pair are neighbours too, and the one break between them leads to it.
+    # Only pairs with others in between have to be searched.  Those in reverse agree beyond ``length``.
+    close, wide = apart == 1, np.flatnonzero(~broken[:n] & (apart > 1))
+    low, high = next_[wide - 1], next_[wide]
     for _ in range(1, length):
-        if not len(open_) or not new.any():
+        if not len(new):
             break
-        passed = np.cumsum(new, dtype=np.int32)
-        hit = passed[high] > passed[low]
-        new[:] = False
-        new[open_[hit]] = True
-        broken[open_[hit]] = True
-        open_, low, high = open_[~hit], low[~hit], high[~hit]
+        passed = np.searchsorted(new, high, side="right") > np.searchsorted(new, low, side="right")
+        behind = before[new]
+        reached = np.concatenate((behind[close[behind]], wide[passed]))
+        new = np.unique(reached[~broken[reached]])
+        broken[new] = True
+        left = ~broken[wide]
+        wide, low, high = wide[left], low[left], high[left]
     return order, broken
 
 
