@@ -125,40 +125,32 @@ def _person_key(x: Column) -> Column:
     return F.coalesce(x["id"].cast("string"), F.lit(""))
 
 
-def first_appearance(arr: Column) -> Column:
-    """Per entry of a credits array: 1 + position of that person's first entry."""
-    keys = F.transform(arr, _person_key)
-    return F.transform(arr, lambda x: F.array_position(keys, _person_key(x)).cast("int"))
-
-
 def union_credits(docs: DataFrame, path: str = "doc.credits", with_media: bool = False) -> DataFrame:
-    """Cast and crew as one relation with 0-based positions and first-appearance orders.
+    """Cast and crew as one relation with 0-based positions.
 
     Cast rows get '' department and job; crew rows get '' character.
     """
     def side(credit_type: str) -> Column:
-        arr = F.col(f"{path}.{credit_type}")
-        orders = first_appearance(arr)
         is_cast = credit_type == "cast"
         media = (lambda x: x["media_type"]) if with_media else (lambda x: F.lit(None).cast("string"))
-        entries = F.transform(arr, lambda x, i: F.struct(
+        entries = F.transform(F.col(f"{path}.{credit_type}"), lambda x, i: F.struct(
             F.lit(credit_type).alias("credit_type"), i.cast("int").alias("pos"),
             x["credit_id"].alias("id_credit"), x["id"].alias("id_person"),
             (x["character"] if is_cast else F.lit("")).alias("cast_character"),
             (F.lit("") if is_cast else x["department"]).alias("crew_department"),
             (F.lit("") if is_cast else x["job"]).alias("crew_job"),
-            F.element_at(orders, i + 1).alias("display_order"),
             media(x).alias("media_type")))
         return F.coalesce(entries, F.array().cast(
             "array<struct<credit_type:string,pos:int,id_credit:string,id_person:bigint,cast_character:string,"
-            "crew_department:string,crew_job:string,display_order:int,media_type:string>>"))
+            "crew_department:string,crew_job:string,media_type:string>>"))
 
     return docs.select("seq", "kind", F.col("id").alias("id_owner"), F.inline(F.concat(side("cast"), side("crew"))))
 
 
 def rank_credits(docs: DataFrame) -> DataFrame:
     """Title credits ordered by each person's first appearance in the same array."""
-    rows = union_credits(docs)
+    person = Window.partitionBy("seq", "kind", "id_owner", "credit_type", "id_person")
+    rows = union_credits(docs).withColumn("display_order", (F.min("pos").over(person) + 1).cast("int"))
     return rows.select("seq", "kind", F.col("id_owner").alias("id_title"), "credit_type", "pos", "id_credit",
                        "id_person", "cast_character", "crew_department", "crew_job", "display_order")
 
@@ -224,24 +216,34 @@ def add_creator_credits(series_docs: DataFrame) -> DataFrame:
         "seq", "id_serie", "id_person", "id_credit", "crew_job", "display_order")
 
 
+def _available_pages(pages: DataFrame) -> DataFrame:
+    """``id_list``, ``page`` and number of items of lists whose pages 1..total_pages are all present."""
+    sized = pages.select(F.col("id").alias("id_list"), "page", F.col("doc.total_pages").alias("total_pages"),
+                         F.coalesce(F.size("doc.items"), F.lit(0)).alias("_n"))
+    heads = sized.where(F.col("page") == 1).select("id_list", F.coalesce("total_pages", F.lit(1)).alias("_total"))
+    ranged = sized.drop("total_pages").join(heads, "id_list").where(F.col("page").between(1, F.col("_total")))
+    complete = ranged.groupBy("id_list", "_total").agg(F.countDistinct("page").alias("_have")).where(
+        F.col("_have") == F.col("_total")).select("id_list")
+    return ranged.join(complete, "id_list", "left_semi").select("id_list", "page", "_n")
+
+
+def complete_lists(pages: DataFrame) -> DataFrame:
+    """Ids of lists whose pages are all present."""
+    return _available_pages(pages).select("id_list").distinct()
+
+
 def number_list_items(pages: DataFrame) -> DataFrame:
-    """Members of lists whose pages 1..total_pages are all present, in one running order.
+    """Members of lists whose pages are all present, in one running order.
 
     ``pages`` holds one accepted document per (list, page).  ``movie`` members
     go to movies and anything else to series; a repeated title keeps its last
     position.
     """
-    sized = pages.select(F.col("id").alias("id_list"), "page", F.col("doc.total_pages").alias("total_pages"),
-                         F.coalesce(F.size("doc.items"), F.lit(0)).alias("_n"), F.col("doc.items").alias("_items"))
-    heads = sized.where(F.col("page") == 1).select("id_list", F.coalesce("total_pages", F.lit(1)).alias("_total"))
-    ranged = sized.drop("total_pages").join(heads, "id_list").where(F.col("page").between(1, F.col("_total")))
-    complete = ranged.groupBy("id_list", "_total").agg(F.countDistinct("page").alias("_have")).where(
-        F.col("_have") == F.col("_total")).select("id_list")
-    # One row per page of a complete list: the running offset is a window over pages, not items.
+    # The running offset is a window over page numbers; the items join it afterwards, page by page.
     before = Window.partitionBy("id_list").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranged.join(complete, "id_list", "left_semi").withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    items = offsets.select("id_list", "_offset", F.posexplode("_items").alias("pos", "item"))
+    offsets = _available_pages(pages).withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    items = pages.select(F.col("id").alias("id_list"), "page", F.posexplode("doc.items").alias("pos", "item")).join(
+        offsets, ["id_list", "page"])
     members = items.where(F.col("item.id").isNotNull()).select(
         "id_list", F.when(F.col("item.media_type") == "movie", "movie").otherwise("series").alias("media"),
         F.col("item.id").alias("id_title"), (F.col("_offset") + F.col("pos") + 1).cast("int").alias("display_order"))

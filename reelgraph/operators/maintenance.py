@@ -88,8 +88,6 @@ def upsert(target: DataFrame, patch_rows: DataFrame, keys: Sequence[str], insert
             value = old
         if audit is not None and c == "tim_updated":
             value = F.when(F.col("_hit") & ~_supplied(c), ts_literal(audit.as_of)).otherwise(value)
-        if audit is not None and c == "id_user_updated":
-            value = F.when(F.col("_hit") & ~_supplied(c), F.lit(audit.user)).otherwise(value)
         return value.cast(types[c]).alias(c) if c in types else value.alias(c)
 
     result = joined.select(*[updated(c) for c in out_columns])

@@ -24,6 +24,11 @@ WATCHLIST_MAX_AGE = 100
 HUMAN_CLASS = "Q5"
 
 
+def best(rows: DataFrame, order: list, k: int | None) -> DataFrame:
+    """The first ``k`` rows with their rank, or all of them if ``k`` is None."""
+    return rank_all(rows, order) if k is None else top_k(rows, order, k)
+
+
 def filter_valid_qid(df: DataFrame, column: str = "id_wikidata") -> DataFrame:
     return df.where(is_valid_qid(column))
 
@@ -57,33 +62,33 @@ def _by_rating(id_column: str):
     return [F.col("averagerating").desc_nulls_last(), F.col(id_column).asc(), F.col("averagerating").desc_nulls_last()]
 
 
-def movies_due(movies: DataFrame, ratings: DataFrame, as_of: _dt.datetime, k: int = MOVIES_BATCH,
+def movies_due(movies: DataFrame, ratings: DataFrame, as_of: _dt.datetime, k: int | None = MOVIES_BATCH,
                days: int = CLAIMS_MAX_AGE) -> DataFrame:
     """Best-rated movies with a valid graph id whose claims are stale."""
     due = filter_stale(filter_valid_qid(movies.select("id_movie", "id_imdb", "id_wikidata", "tim_wikidata_completed")),
                        "tim_wikidata_completed", as_of, days)
     rows = attach_ratings(due, ratings).select("id_movie", "id_wikidata", "averagerating").distinct()
-    return top_k(rows, _by_rating("id_movie"), k).select("rank", "id_movie", "id_wikidata", "averagerating")
+    return best(rows, _by_rating("id_movie"), k).select("rank", "id_movie", "id_wikidata", "averagerating")
 
 
-def series_due(series: DataFrame, ratings: DataFrame, as_of: _dt.datetime, k: int = SERIES_BATCH,
+def series_due(series: DataFrame, ratings: DataFrame, as_of: _dt.datetime, k: int | None = SERIES_BATCH,
                days: int = CLAIMS_MAX_AGE) -> DataFrame:
     """Best-rated series with a valid graph id whose claims are stale, with air years."""
     cols = ["id_serie", "id_imdb", "id_wikidata", "first_air_year", "last_air_year", "tim_wikidata_completed"]
     due = filter_stale(filter_valid_qid(series.select(*cols)), "tim_wikidata_completed", as_of, days)
     rows = attach_ratings(due, ratings).select(
         "id_serie", "id_wikidata", "first_air_year", "last_air_year", "averagerating").distinct()
-    return top_k(rows, _by_rating("id_serie"), k).select(
+    return best(rows, _by_rating("id_serie"), k).select(
         "rank", "id_serie", "id_wikidata", "first_air_year", "last_air_year", "averagerating")
 
 
-def people_due(people: DataFrame, as_of: _dt.datetime, k: int = PEOPLE_BATCH, days: int = CLAIMS_MAX_AGE) -> DataFrame:
+def people_due(people: DataFrame, as_of: _dt.datetime, k: int | None = PEOPLE_BATCH, days: int = CLAIMS_MAX_AGE) -> DataFrame:
     """Most popular people with a valid graph id whose claims are stale."""
     due = filter_stale(filter_valid_qid(people.select("id_person", "id_wikidata", "popularity", "tim_wikidata_completed")),
                        "tim_wikidata_completed", as_of, days)
     rows = due.select("id_person", "id_wikidata", "popularity").distinct()
     order = [F.col("popularity").desc_nulls_last(), F.col("id_person").asc()]
-    return top_k(rows, order, k).select("rank", "id_person", "id_wikidata", "popularity")
+    return best(rows, order, k).select("rank", "id_person", "id_wikidata", "popularity")
 
 
 def watchlist_due(people: DataFrame, watchlist: DataFrame, as_of: _dt.datetime,
@@ -96,22 +101,22 @@ def watchlist_due(people: DataFrame, watchlist: DataFrame, as_of: _dt.datetime,
 
 
 def movie_aliases_due(movies: DataFrame, graph_movies: DataFrame, ratings: DataFrame,
-                      k: int = MOVIE_ALIASES_BATCH) -> DataFrame:
+                      k: int | None = MOVIE_ALIASES_BATCH) -> DataFrame:
     """Best-rated movies linked to a graph movie whose aliases were never fetched."""
     missing = filter_missing(graph_movies.select("id_wikidata", "aliases"), "aliases").select("id_wikidata")
     linked = filter_valid_qid(movies.select("id_movie", "id_imdb", "id_wikidata")).join(missing, "id_wikidata", "left_semi")
     rows = attach_ratings(linked, ratings).select("id_movie", "id_wikidata", "averagerating").distinct()
     order = [F.col("averagerating").desc_nulls_last(), F.col("id_movie").asc()]
-    return top_k(rows, order, k).select("rank", "id_movie", "id_wikidata", "averagerating")
+    return best(rows, order, k).select("rank", "id_movie", "id_wikidata", "averagerating")
 
 
-def person_aliases_due(people: DataFrame, graph_people: DataFrame, k: int = PERSON_ALIASES_BATCH) -> DataFrame:
+def person_aliases_due(people: DataFrame, graph_people: DataFrame, k: int | None = PERSON_ALIASES_BATCH) -> DataFrame:
     """Most popular people linked to a graph person whose aliases were never fetched."""
     missing = filter_missing(graph_people.select("id_wikidata", "aliases"), "aliases").select("id_wikidata")
     linked = filter_valid_qid(people.select("id_person", "id_wikidata", "popularity")).join(missing, "id_wikidata", "left_semi")
     rows = linked.select("id_person", "id_wikidata", "popularity").distinct()
     order = [F.col("popularity").desc_nulls_last(), F.col("id_person").asc()]
-    return top_k(rows, order, k).select("rank", "id_person", "id_wikidata", "popularity")
+    return best(rows, order, k).select("rank", "id_person", "id_wikidata", "popularity")
 
 
 def classes_due(items: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def promotions_due(items: DataFrame, graph_people: DataFrame, k: int | None = No
     humans = humans.dropDuplicates(["id_wikidata"])
     rows = humans.join(graph_people.select("id_wikidata"), "id_wikidata", "left_anti")
     order = [F.col("tim_updated").asc(), F.col("id_wikidata").asc()]
-    ranked = rank_all(rows, order) if k is None else top_k(rows, order, k)
+    ranked = best(rows, order, k)
     return ranked
 
 
@@ -151,7 +156,7 @@ def unresolved_items(edges: DataFrame, known: DataFrame, limit: int | None = FRO
     # An anti join needs no distinct on the known side; null ids never match.
     frontier = targets.join(known.withColumnRenamed("id_wikidata", "id_item"), "id_item", "left_anti")
     order = [F.col("id_item").asc()]
-    ranked = rank_all(frontier, order) if limit is None else top_k(frontier, order, limit)
+    ranked = best(frontier, order, limit)
     return ranked.select("rank", "id_item")
 
 

@@ -20,14 +20,15 @@ from reelgraph.settings import RunSettings
 CLAIM_TARGETS = ("movie", "series", "person", "watchlist")
 
 
-def due_for_claims(kind: str, tables: dict[str, DataFrame], settings: RunSettings) -> DataFrame:
-    """The work queue of one claim refresh, with ``id_wikidata`` and the owner key."""
+def due_for_claims(kind: str, tables: dict[str, DataFrame], settings: RunSettings, everything: bool = False) -> DataFrame:
+    """The work queue of one claim refresh, with ``id_wikidata`` and the owner key: one batch, or all that is due."""
+    unlimited = {"k": None} if everything else {}
     if kind == "movie":
-        return selection.movies_due(tables["movies"], tables["ratings"], settings.as_of)
+        return selection.movies_due(tables["movies"], tables["ratings"], settings.as_of, **unlimited)
     if kind == "series":
-        return selection.series_due(tables["series"], tables["ratings"], settings.as_of)
+        return selection.series_due(tables["series"], tables["ratings"], settings.as_of, **unlimited)
     if kind == "person":
-        return selection.people_due(tables["people"], settings.as_of)
+        return selection.people_due(tables["people"], settings.as_of, **unlimited)
     if kind == "watchlist":
         return selection.watchlist_due(tables["people"], tables["watchlist"], settings.as_of)
     raise ValueError(kind)
@@ -37,29 +38,31 @@ OWNERS = {"movie": ("movies", "id_movie"), "series": ("series", "id_serie"),
           "person": ("people", "id_person"), "watchlist": ("people", "id_person")}
 
 
-def refresh_claims(tables: dict[str, DataFrame], kind: str, settings: RunSettings) -> dict[str, DataFrame]:
+def refresh_claims(tables: dict[str, DataFrame], kind: str, settings: RunSettings, everything: bool = False) -> dict[str, DataFrame]:
     """Merge the claims of the due entities into the edge table and stamp them.
 
     Every selected entity is stamped, with claims or not.  Edges are only
     added, never pruned or de-duplicated.
     """
-    due = due_for_claims(kind, tables, settings)
+    due = due_for_claims(kind, tables, settings, everything)
     # Top-k work queues have a fixed row bound and are broadcast; the watchlist
     # has none, so its join is left to the measured sizes of adaptive execution.
-    claims = graph.extract_claims(due.select("id_wikidata"), tables["triples"], seeds_bounded=kind != "watchlist")
+    claims = graph.extract_claims(due.select("id_wikidata"), tables["triples"], seeds_bounded=kind != "watchlist" and not everything)
     edges = graph.merge_claims(tables["claim_edges"], claims)
     owner_table, key = OWNERS[kind]
     stamped = maintenance.mark_completed(tables[owner_table], due.select(key), key, "wikidata", settings.as_of)
     return {"claim_edges": edges, owner_table: stamped}
 
 
-def refresh_aliases(tables: dict[str, DataFrame], kind: str, settings: RunSettings) -> dict[str, DataFrame]:
-    """Fill missing alias lists of the best linked graph movies or people."""
+def refresh_aliases(tables: dict[str, DataFrame], kind: str, settings: RunSettings,
+                    everything: bool = False) -> dict[str, DataFrame]:
+    """Fill missing alias lists of the best linked graph movies or people, or of all of them."""
+    unlimited = {"k": None} if everything else {}
     if kind == "movie":
-        due = selection.movie_aliases_due(tables["movies"], tables["graph_movies"], tables["ratings"])
+        due = selection.movie_aliases_due(tables["movies"], tables["graph_movies"], tables["ratings"], **unlimited)
         name = "graph_movies"
     elif kind == "person":
-        due = selection.person_aliases_due(tables["people"], tables["graph_people"])
+        due = selection.person_aliases_due(tables["people"], tables["graph_people"], **unlimited)
         name = "graph_people"
     else:
         raise ValueError(kind)

@@ -54,9 +54,9 @@ def _stored(spark: SparkSession, name: str, stored: DataFrame | None) -> DataFra
     return stored if stored is not None else empty_table(spark, name)
 
 
-def ingest_dimension(landing: DataFrame, kind: str, settings: RunSettings,
-                     stored: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Collections, companies or networks from details documents, stamped for credits and images."""
+def ingest_dimension(landing: DataFrame, kind: str, settings: RunSettings, stored: DataFrame | None = None,
+                     stored_images: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Collections, companies or networks from details documents, their images, and the stamps of both."""
     name, key, project = DIMENSIONS[kind]
     spark = landing.sparkSession
     docs = L.accepted_documents(landing, kind, "details", dedupe=False)
@@ -64,7 +64,8 @@ def ingest_dimension(landing: DataFrame, kind: str, settings: RunSettings,
     images = L.accepted(landing, kind, "images", dedupe=False).select(F.col("id").alias(key))
     table = maintenance.mark_stages(table, {"credits": docs.select(F.col("id").alias(key)), "images": images},
                                     key, settings.as_of)
-    return {name: table}
+    pictures = sync_media_images(L.of_kinds(landing, kind), _to_internal(stored_images, kind, key, "id_owner"))
+    return {name: table, f"{kind}_images": _to_stored(pictures, key, "id_owner")}
 
 
 def ingest_keywords(landing: DataFrame, settings: RunSettings, stored: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -73,7 +74,7 @@ def ingest_keywords(landing: DataFrame, settings: RunSettings, stored: DataFrame
     docs = L.accepted_documents(landing, ["movie", "series"], "keywords", dedupe=False)
     p = entities.normalize_keywords(entities.keyword_entries(docs))
     table = maintenance.upsert(_stored(spark, "keywords", stored), p, ["id_keyword"], audit=settings)
-    return {"keywords": table}
+    return {"keywords": maintenance.mark_completed(table, p.select("id_keyword"), "id_keyword", "credits", settings.as_of)}
 
 
 def ingest_list_headers(landing: DataFrame, settings: RunSettings, stored: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -224,17 +225,15 @@ def sync_media_images(landing: DataFrame, stored: DataFrame | None = None) -> Da
 def list_members(landing: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Members of lists whose pages are all available (latest accepted delivery per page).
 
-    With ``stored`` members (id_list, media, id_title, display_order), each
-    list and media type that has fresh members is replaced by them; other
-    lists, and a media type a list no longer lists, keep their stored members.
+    With ``stored`` members (id_list, media, id_title, display_order), all
+    members of such a list are replaced, even by none; other lists keep theirs.
     """
     pages = L.accepted_documents(landing, "list", "details", dedupe=False)
     latest = _latest_by(pages.select("id", "page", "seq", "doc"), ["id", "page"])
     fresh = children.number_list_items(latest)
     if stored is None:
         return fresh
-    return maintenance.replace_children(stored.select(*fresh.columns), fresh, fresh.select("id_list", "media"),
-                                        ["id_list", "media"])
+    return maintenance.replace_children(stored.select(*fresh.columns), fresh, children.complete_lists(latest), ["id_list"])
 
 
 def stored_list_members(tables: dict[str, DataFrame]) -> DataFrame | None:
@@ -247,6 +246,20 @@ def stored_list_members(tables: dict[str, DataFrame]) -> DataFrame | None:
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def with_creators(title_rows: DataFrame, series_docs: DataFrame) -> DataFrame:
+    """Title credits plus the Creator rows of series, with the orders that those shift."""
+    found = children.add_creator_credits(series_docs).distinct()
+    created = found.where(F.col("crew_job") == children.CREATOR_JOB).select(
+        F.lit("series").alias("media"), F.col("id_serie").alias("id_title"), "seq", F.lit("crew").alias("credit_type"),
+        "id_credit", "id_person", F.lit("").alias("cast_character"), F.lit(children.CREATOR_JOB).alias("crew_department"),
+        "crew_job", "display_order")
+    shifted = found.where(~F.col("crew_job").eqNullSafe(children.CREATOR_JOB)).groupBy("seq", "id_credit").agg(
+        F.max("display_order").alias("_order")).withColumn("credit_type", F.lit("crew"))
+    moved = title_rows.join(shifted, ["seq", "id_credit", "credit_type"], "left").withColumn(
+        "display_order", F.coalesce("_order", "display_order"))
+    return moved.select(*title_rows.columns).unionByName(created)
+
+
 def sync_credits(landing: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Movie and series credits after title documents, then person documents.
 
@@ -260,6 +273,7 @@ def sync_credits(landing: DataFrame, stored: DataFrame | None = None) -> DataFra
     title_rows = children.rank_credits(latest_docs).select(
         F.when(F.col("kind") == "movie", "movie").otherwise("series").alias("media"), "id_title", "seq",
         "credit_type", "id_credit", "id_person", "cast_character", "crew_department", "crew_job", "display_order")
+    title_rows = with_creators(title_rows, latest_docs.where(F.col("kind") == "series"))
     title_rows = _latest_by(title_rows, ["media", "id_credit"]).drop("seq")
     if stored is not None:
         scope = latest_docs.select(F.when(F.col("kind") == "movie", "movie").otherwise("series").alias("media"),
@@ -334,8 +348,7 @@ def ingest_titles(tables: dict[str, DataFrame], landing: DataFrame, kind: str,
     project = entities.normalize_movies if kind == "movie" else entities.normalize_series
     p = project(docs)
     stored = tables[name]
-    keep = [c for c in p.columns if c in stored.columns or c in (maintenance.SET, maintenance.SEQ)]
-    table = maintenance.upsert(stored, p.select(*keep), [key], audit=settings)
+    table = maintenance.upsert(stored, p, [key], audit=settings)
     stamps = {stage: L.accepted(mine, kind, resource, dedupe=False).select(F.col("id").alias(key))
               for resource, stage in (("details", "credits"), ("keywords", "keywords"), ("images", "images"),
                                       ("videos", "videos"))}
@@ -356,7 +369,7 @@ def ingest_titles(tables: dict[str, DataFrame], landing: DataFrame, kind: str,
     credits_stored = tables.get(f"{media}_credits")
     if credits_stored is not None:
         credits_stored = credits_stored.withColumnRenamed(key, "id_title").withColumn("media", F.lit(media))
-    credits = sync_credits(L.of_kinds(landing, [kind, "person"]), credits_stored)
+    credits = sync_credits(mine, credits_stored)
     out[f"{media}_credits"] = credits.where(F.col("media") == media).drop("media").withColumnRenamed("id_title", key)
     return out
 
@@ -367,8 +380,7 @@ def ingest_people(tables: dict[str, DataFrame], landing: DataFrame, settings: Ru
     docs = L.accepted_documents(mine, "person", "details", dedupe=False)
     p = entities.normalize_people(docs)
     stored = tables["people"]
-    keep = [c for c in p.columns if c in stored.columns or c in (maintenance.SET, maintenance.SEQ)]
-    table = maintenance.upsert(stored, p.select(*keep), ["id_person"], audit=settings)
+    table = maintenance.upsert(stored, p, ["id_person"], audit=settings)
     images = L.accepted(mine, "person", "images", dedupe=False).select(F.col("id").alias("id_person"))
     table = maintenance.mark_stages(table, {"credits": docs.select(F.col("id").alias("id_person")), "images": images},
                                     "id_person", settings.as_of)

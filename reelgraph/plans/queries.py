@@ -497,13 +497,13 @@ def graph_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
              "graph_items", "graph_movies", "graph_people")
     tables = _tables(_cat(spark, root), *names)
     steps = [
-        ("items", lambda t: enrichment.refresh_items(t, settings)),
-        ("watchlist_claims", lambda t: enrichment.refresh_claims(t, "watchlist", settings)),
-        ("people_claims", lambda t: enrichment.refresh_claims(t, "person", settings)),
-        ("movie_claims", lambda t: enrichment.refresh_claims(t, "movie", settings)),
-        ("series_claims", lambda t: enrichment.refresh_claims(t, "series", settings)),
-        ("movie_aliases", lambda t: enrichment.refresh_aliases(t, "movie", settings)),
-        ("person_aliases", lambda t: enrichment.refresh_aliases(t, "person", settings)),
+        ("items", lambda t: enrichment.refresh_items(t, settings, limit=None)),
+        ("watchlist_claims", lambda t: enrichment.refresh_claims(t, "watchlist", settings, everything=True)),
+        ("people_claims", lambda t: enrichment.refresh_claims(t, "person", settings, everything=True)),
+        ("movie_claims", lambda t: enrichment.refresh_claims(t, "movie", settings, everything=True)),
+        ("series_claims", lambda t: enrichment.refresh_claims(t, "series", settings, everything=True)),
+        ("movie_aliases", lambda t: enrichment.refresh_aliases(t, "movie", settings, everything=True)),
+        ("person_aliases", lambda t: enrichment.refresh_aliases(t, "person", settings, everything=True)),
         ("classes", lambda t: enrichment.backfill_classes(t, settings)),
         ("promotion", lambda t: enrichment.promote_people(t, settings)),
         ("dedup", lambda t: enrichment.dedup_claim_edges(t)),
@@ -688,8 +688,7 @@ def upsert_patches(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     movies = cat.movies
     p = entities.normalize_movies(L.accepted_documents(cat.landing, "movie", "details", dedupe=False))
-    keep = [c for c in p.columns if c in movies.columns or c in (maintenance.SET, maintenance.SEQ)]
-    return sinks.write_and_read(maintenance.upsert(movies, p.select(*keep), ["id_movie"], audit=_settings(spark)), "movies")
+    return sinks.write_and_read(maintenance.upsert(movies, p, ["id_movie"], audit=_settings(spark)), "movies")
 
 
 EXPORTED_TABLES = ("movies", "series", "people", "graph_items", "graph_movies", "graph_people", "claim_edges")
@@ -741,5 +740,5 @@ def stream_catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
 def due_movie_claims(spark: SparkSession, root: str) -> DataFrame:
     """What the graph says about the best-rated movies due a claims refresh (no writes)."""
     cat = _cat(spark, root)
-    due = selection.movies_due(cat.movies, cat.ratings, _settings(spark).as_of)
-    return graph.extract_claims(due.select("id_wikidata"), cat.triples, seeds_bounded=True)
+    due = selection.movies_due(cat.movies, cat.ratings, _settings(spark).as_of, k=None)
+    return graph.extract_claims(due.select("id_wikidata"), cat.triples)

@@ -33,7 +33,8 @@ LANDING_KEYS = ["kind", "resource", "id", "lang", "page", "seq"]
 
 def body_keys(body: Column | str = "body") -> Column:
     """Top-level keys of a JSON object body; null when the body is not a whole object."""
-    return F.json_object_keys(body)
+    ended = F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
+    return F.when(ended, F.json_object_keys(body))
 
 
 def classify(id_col: Column | str = "id", body: Column | str = "body") -> Column:
@@ -70,17 +71,8 @@ def outcome(id_col: Column | str = "id", body: Column | str = "body") -> Column:
 
 
 def is_accepted(id_col: Column | str = "id", body: Column | str = "body") -> Column:
-    """True for an accepted delivery, reading each body as few times as possible.
-
-    The top-level keys are computed once; the status is only read for the
-    (small) bodies that carry a ``status_code`` key.
-    """
-    id_col = F.col(id_col) if isinstance(id_col, str) else id_col
-    raw_status = F.get_json_object(body, "$.status_code").try_cast("int")
-    where_status = F.array_position(body_keys(body), "status_code")
-    ok = F.exists(F.array(where_status),
-                  lambda p: F.coalesce((p == 0) | ((p > 0) & (raw_status <= MAX_OK_STATUS)), F.lit(False)))
-    return (id_col > 0) & ok
+    """True for an accepted delivery, by the same rule that routes it."""
+    return outcome(id_col, body) == ACCEPTED
 
 
 def restrict(landing: DataFrame, kinds: Iterable[str] | str | None = None,

@@ -85,7 +85,7 @@ def apply_batch(batch: DataFrame, versions: TableVersions, settings: RunSettings
     for kind, names in TITLE_TABLES.items():
         first.update(ingest.ingest_titles(versions.current(names), batch, kind, settings))
     for kind, (name, _, _) in ingest.DIMENSIONS.items():
-        first.update(ingest.ingest_dimension(batch, kind, settings, versions.get(name)))
+        first.update(ingest.ingest_dimension(batch, kind, settings, versions.get(name), versions.get(f"{kind}_images")))
     first.update(ingest.ingest_translations(batch, "collection", settings,
                                             versions.get(ingest.TRANSLATION_TABLES["collection"])))
     first.update(ingest.ingest_keywords(batch, settings, versions.get("keywords")))

@@ -26,9 +26,3 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.conf.set("reelgraph.output.dir", str(tmp_path_factory.mktemp("tables")))
     yield session
-
-
-def rows(df, *cols):
-    """Rows of a DataFrame as sorted tuples (nulls first)."""
-    cols = cols or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=lambda t: tuple((x is not None, x) for x in t))

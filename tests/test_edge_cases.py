@@ -7,8 +7,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from helpers import E, landing, triples
-from conftest import rows
+from helpers import E, landing, rows, triples
 from reelgraph.functions.dates import checked_date, is_stale, local_wall_time
 from reelgraph.functions.flags import is_short_film
 from reelgraph.functions.ids import clean_label, is_valid_qid, trailing_id
@@ -298,3 +297,46 @@ def test_gone_only_when_the_latest_details_delivery_says_so(spark):
     ])
     assert rows(L.find_gone(lan)) == [("movie", 8), ("person", 12)]
     assert rows(L.find_gone(lan, "person")) == [("person", 12)]
+
+
+def test_ingests_keep_every_column_and_creators(spark, data_dir):
+    from reelgraph.plans import ingest
+    from reelgraph.settings import RunSettings
+    from reelgraph.sources.catalog import Catalogue
+
+    cat, now = Catalogue(spark, f"{data_dir}/sf0.001"), RunSettings()
+    crew = [{"id": 1, "credit_id": "w", "department": "Writing", "job": "Writer"}]
+    lan = landing(spark, [
+        ("movie", "details", 900001, {"id": 900001, "title": "T", "budget": 12}),
+        ("person", "details", 900002, {"id": 900002, "name": "N", "biography": "B"}),
+        ("series", "details", 900003, {"id": 900003, "name": "S", "genres": [{"id": 1, "name": "Drama"}],
+                                       "created_by": [{"id": 1, "credit_id": "c"}], "credits": {"cast": [], "crew": crew}}),
+    ])
+    movies = ingest.ingest_titles({"movies": cat.movies}, lan, "movie", now)["movies"]
+    assert movies.where("id_movie = 900001").first().budget == 12
+    assert ingest.ingest_people({"people": cat.people}, lan, now)["people"].where("id_person = 900002").first().biography == "B"
+    series = ingest.ingest_titles({"series": cat.series}, lan, "series", now)
+    assert "Drama" in series["series"].where("id_serie = 900003").first().genres
+    assert rows(series["series_credits"], "id_credit", "crew_job", "display_order") == [("c", "Creator", 1), ("w", "Writer", 2)]
+
+
+def test_many_credits_are_ordered_in_one_pass(spark):
+    cast = [{"id": i % 4000, "credit_id": str(i), "character": "c"} for i in range(5000)]
+    docs = L.accepted_documents(landing(spark, [("movie", "details", 1, {"id": 1, "credits": {"cast": cast, "crew": []}})]), "movie", "details")
+    assert all(r.display_order == r.id_person + 1 for r in children.rank_credits(docs).collect())
+
+
+def test_a_complete_list_without_movies_loses_its_stored_ones(spark):
+    from reelgraph.plans import ingest
+
+    lan = landing(spark, [("list", "details", 5, {"id": 5, "total_pages": 1, "items": [{"id": 8, "media_type": "tv"}]}, None, 1),
+                          ("list", "details", 6, {"id": 6, "total_pages": 2, "items": []}, None, 1)])
+    stored = spark.createDataFrame([(5, "movie", 1, 1), (6, "movie", 2, 1)], "id_list long, media string, id_title long, display_order int")
+    assert rows(ingest.list_members(lan, stored), "id_list", "media", "id_title") == [(5, "series", 8), (6, "movie", 2)]
+
+
+def test_one_rule_decides_what_is_accepted(spark):
+    bodies = ['{"a": 1}', '{"status_code": null}', '{"status_code": "x"}', '{"status_code": 7}', '{"a": 1} rest', '{"a": ', None, "[]"]
+    tagged = landing(spark, [("movie", "details", 1, b) for b in bodies]).select(L.outcome().alias("o"), L.is_accepted().alias("a"))
+    got = tagged.collect()
+    assert [r.a for r in got] == [r.o == "accepted" for r in got] == [True, True, True, False, False, False, False, False]

@@ -10,7 +10,7 @@ rows rather than from an empty start.
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from reelgraph.plans import ingest
 
 

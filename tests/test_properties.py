@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import rows
+from helpers import rows
 from reelgraph.operators import maintenance
 
 COLS = ["a", "b", "c"]

@@ -4,7 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from helpers import rows
 from reelgraph.sources import landing as L
 from reelgraph.streaming.landing import run_routing
 
