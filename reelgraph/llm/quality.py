@@ -93,17 +93,15 @@ def telling_features(grade: np.ndarray, row: np.ndarray, slot: np.ndarray, value
     return telling
 
 
-def fit(rows: list[tuple[int, list[int], list[float]]], turns: int = 500, rate: float = 0.05, penalty: float = 1e-4,
+def fit(grade: np.ndarray, row: np.ndarray, slot: np.ndarray, value: np.ndarray, turns: int = 500, rate: float = 0.05, penalty: float = 1e-4,
         least_errors: float = 4.0) -> GradeModel:
-    """Fit grade, slots and values of the rated documents by gradient steps on the likelihood.
+    """Fit the grades of the rated documents by gradient steps on the likelihood.
+
+    Their features come as flat arrays: the ``row`` of the document in ``grade``, ``slot`` and ``value``.
 
     Only features with a clear tie to the grades get a weight: the many rare
     words would fit the sample's chance, not the grades.
     """
-    grade = np.array([r[0] for r in rows])
-    row = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
-    slot = np.fromiter((s for r in rows for s in r[1]), np.int64, len(row))
-    value = np.fromiter((v for r in rows for v in r[2]), float, len(row))
     telling = telling_features(grade, row, slot, value, least_errors)[slot]
     row, value, slot = row[telling], value[telling], slot[telling]
     used, slot = np.unique(slot, return_inverse=True)
@@ -116,12 +114,12 @@ def fit(rows: list[tuple[int, list[int], list[float]]], turns: int = 500, rate:
     for turn in range(1, turns + 1):
         weights, gaps = at[:len(used)], np.exp(at[len(used) + 1:])
         thresholds = np.concatenate(([-np.inf], at[len(used)] + np.concatenate(([0], np.cumsum(gaps))), [np.inf]))
-        score = np.bincount(row, weights[slot] * value, len(rows))
+        score = np.bincount(row, weights[slot] * value, len(grade))
         upper, lower = _logistic(thresholds[grade + 1] - score), _logistic(thresholds[grade] - score)
         likely = np.maximum(upper - lower, 1e-9)
         by_threshold = np.bincount(grade + 1, -upper * (1 - upper) / likely, top + 2) + np.bincount(grade, lower * (1 - lower) / likely, top + 2)
         tail = np.cumsum(by_threshold[1:-1][::-1])[::-1]
-        slope = np.concatenate((np.bincount(slot, (1 - upper - lower)[row] * value, len(used)), tail[:1], tail[1:] * gaps)) / len(rows)
+        slope = np.concatenate((np.bincount(slot, (1 - upper - lower)[row] * value, len(used)), tail[:1], tail[1:] * gaps)) / len(grade)
         slope[:len(used)] += penalty * weights
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         at = at - rate * (first / (1 - 0.9**turn)) / (np.sqrt(second / (1 - 0.99**turn)) + 1e-8)
@@ -150,10 +148,13 @@ def train(documents: DataFrame, ratings: DataFrame, sample: int = 12_000) -> Gra
         chosen.select("doc_id", F.col("grade").cast("int").alias("grade")), "doc_id")
     table = rated.select(F.col("doc_id").cast("long").alias("doc_id"), "grade", "text").mapInArrow(
         extract, "doc_id long, grade int, slots array<int>, weights array<float>").toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    grades = table.column("grade").to_pylist()
-    if len(set(grades)) < 2:
+    grades = table.column("grade").to_numpy()
+    if len(np.unique(grades)) < 2:
         return None
-    return fit(list(zip(grades, table.column("slots").to_pylist(), table.column("weights").to_pylist())))
+    # Flat arrays of four bytes an entry: as Python lists the features would take many times the memory.
+    slots, weights = (table.column(c).combine_chunks() for c in ("slots", "weights"))
+    row = np.repeat(np.arange(len(grades), dtype=np.int32), slots.value_lengths().to_numpy())
+    return fit(grades, row, slots.flatten().to_numpy(), weights.flatten().to_numpy())
 
 
 def grade(documents: DataFrame, model: GradeModel | None, least: int, chance: float = 0.5) -> DataFrame:
