@@ -97,6 +97,6 @@ def test_list_members_from_stored_replace_only_listed_lists(spark, halves):
     stored = _frozen(spark, ingest.list_members(older))
     fresh = ingest.list_members(newer)
     merged = ingest.list_members(newer, stored)
-    replaced = {(r.id_list, r.media) for r in fresh.select("id_list", "media").distinct().collect()}
-    kept = [t for t in rows(stored) if (t[0], t[1]) not in replaced]
+    replaced = {r.id_list for r in fresh.select("id_list").distinct().collect()}
+    kept = [t for t in rows(stored) if t[0] not in replaced]
     assert rows(merged) == sorted(kept + rows(fresh), key=lambda t: tuple((x is not None, x) for x in t))
