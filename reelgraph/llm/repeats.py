@@ -5,9 +5,10 @@ of its seed, the gram in it whose hash is smallest, so equal passages meet.
 Neighbouring passages mostly share a seed and travel as one stretch of text, of
 which first only digests move.  A stretch whose seed occurs once holds nothing
 repeated, and one that has an equal elsewhere is repeated throughout.  Only
-different stretches with a common seed need their texts compared: a
-Burrows-Wheeler transform of these gives the common prefixes of neighbouring
-suffixes by increasing value, up to the length that counts.
+different stretches with a common seed, and enough in common around it, need
+their texts compared: a Burrows-Wheeler transform of these gives the common
+prefixes of neighbouring suffixes by increasing value, up to the length that
+counts.
 """
 
 from __future__ import annotations
@@ -82,11 +83,11 @@ def repeated_starts(stretches: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(repeated[e - len(p) - 1:max(e - length, e - len(p) - 1)]) for e, p in zip(ends.tolist(), parts)]
 
 
-def stretches_of(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of passages and seed of each stretch of joined texts, which end at ``ends``."""
+def stretches_of(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of passages, seed and its offset for each stretch of joined texts, which end at ``ends``."""
     none = np.zeros(0, np.int64)
     if len(text) < length:
-        return none, none, none
+        return none, none, none, none
     words = np.ndarray(len(text) - 7, "<u8", text.tobytes(), strides=(1,))
     seed = words[:len(text) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) ^ words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
     seed ^= seed >> np.uint64(29)
@@ -105,24 +106,24 @@ def stretches_of(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     inside = np.arange(len(place)) + length <= ends[text_of]
     starts = np.flatnonzero(inside & np.concatenate(([True], (place[1:] != place[:-1]) | ~inside[:-1])))
     stops = np.flatnonzero(inside & np.concatenate(((place[1:] != place[:-1]) | ~inside[1:], [True])))
-    return starts, stops - starts + 1, seed[place[starts]].view(np.int64)
+    return starts, stops - starts + 1, seed[place[starts]].view(np.int64), place[starts] - starts
 
 
 def find_stretches(documents: DataFrame, length: int) -> DataFrame:
-    """All stretches: ``doc_id``, ``start``, ``passages``, ``seed`` and ``digest``."""
+    """All stretches: ``doc_id``, ``start``, ``passages``, ``seed``, ``seed_at`` and ``digest``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
             joined = b"".join(h[2] for h in held)
             ends = np.cumsum([len(h[2]) for h in held])
-            starts, passages, seeds = stretches_of(np.frombuffer(joined, np.uint8), ends, length)
+            starts, passages, seeds, seed_at = stretches_of(np.frombuffer(joined, np.uint8), ends, length)
             owner = np.searchsorted(ends, starts, side="right")
             ids, shift = np.array([h[0] for h in held], np.int64), np.array([h[1] for h in held]) - np.concatenate(([0], ends[:-1]))
             stops = starts + passages + length - 1
             digests = np.array([xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(starts.tolist(), stops.tolist())], np.uint64).view(np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ids[owner], (starts + shift[owner]).astype(np.int64), passages.astype(np.int32), seeds, digests)],
-                ["doc_id", "start", "passages", "seed", "digest"])
+                [pa.array(x) for x in (ids[owner], (starts + shift[owner]).astype(np.int64), passages.astype(np.int32), seeds, seed_at.astype(np.int32), digests)],
+                ["doc_id", "start", "passages", "seed", "seed_at", "digest"])
 
         held, size = [], 0
         for batch in batches:
@@ -139,7 +140,23 @@ def find_stretches(documents: DataFrame, length: int) -> DataFrame:
             yield flush(held)
 
     return documents.select(F.col("doc_id").alias("row"), "text").mapInArrow(
-        cut, "doc_id long, start long, passages int, seed long, digest long")
+        cut, "doc_id long, start long, passages int, seed long, seed_at int, digest long")
+
+
+def with_common_parts(texts: DataFrame, length: int, bands: int = 4) -> DataFrame:
+    """The stretches that may have a passage in common with another one.
+
+    The seed lies between 0 and ``length - GRAM`` bytes into a passage.  All passages with a seed in one
+    band of these offsets share the bytes from its lower edge before the seed to what its upper edge leaves
+    behind it, so stretches that agree in no such part have no common passage.
+    """
+    edges = [(length - GRAM) * i // bands for i in range(bands + 1)]
+    parts = [F.when((F.col("seed_at") >= a) & (F.col("seed_at") + length - b <= F.octet_length("data")),
+                    F.xxhash64(F.lit(a), F.substring("data", F.col("seed_at") + 1 - a, F.lit(length - b + a))))
+             for a, b in zip(edges, edges[1:])]
+    found = texts.select("doc_id", "start", F.explode(F.array_compact(F.array(*parts))).alias("part"))
+    common = found.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    return texts.join(found.join(common, "part").select("doc_id", "start").distinct(), ["doc_id", "start"], "left_semi")
 
 
 def compare_stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -194,16 +211,17 @@ def repeated_spans(documents: DataFrame, length: int, crowd: int = 4000) -> Data
     stop = F.col("start") + F.col("passages") + length - 1
     alike = shared.where("not differ").select("doc_id", "start", stop.alias("stop"))
     kinds = staged(shared.where("differ").groupBy("seed", "digest").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "passages")).alias("one")), "stretch-kinds")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "passages", "seed_at")).alias("one")), "stretch-kinds")
     copied = shared.where("differ").join(kinds.where("n > 1").select("seed", "digest"), ["seed", "digest"]).select("doc_id", "start", stop.alias("stop"))
     crowded = kinds.groupBy("seed").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
     # One text for each kind of stretch, cut from a document that has it.
     wanted = kinds.join(crowded, "seed").groupBy(F.col("one.doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("seed", "crowded", "one.start", "one.passages")).alias("wanted"))
+        F.collect_list(F.struct("seed", "crowded", "one.start", "one.passages", "one.seed_at")).alias("wanted"))
     texts = staged(documents.join(wanted, F.col("doc_id") == F.col("_id")).select(
         "doc_id", F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w")).select(
-        "doc_id", "w.seed", "w.crowded", "w.start",
+        "doc_id", "w.seed", "w.crowded", "w.start", "w.seed_at",
         F.substring("text", F.col("w.start").cast("int") + 1, F.col("w.passages") + length - 1).alias("data")), "stretch-texts")
+    texts = staged(with_common_parts(texts, length), "compared-texts")
     return alike.union(copied).union(compare_stretches(texts.where("not crowded"), length)).union(
         compare_passages(texts.where("crowded"), length))
 

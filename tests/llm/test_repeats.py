@@ -55,3 +55,18 @@ def test_a_long_text_is_cut_into_parts_without_loss(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+
+
+def test_only_stretches_with_enough_in_common_are_compared(spark):
+    """One common passage whose seed lies anywhere in it keeps both stretches; a shorter one keeps neither."""
+    rng, seed = random.Random(3), "0123456789abcdef"
+    filler = ["".join(rng.choices("ghijklmnop", k=400)) for _ in range(3)]
+    for before in (0, 1, 45, 46, 91, 92, 150, 183, 184):
+        shared = filler[0][:before] + seed + filler[0][before:184]
+        for text, expected in ((shared, 2), (shared[before:before + 16], 0)):
+            rows = []
+            for i in (1, 2):
+                data = filler[i][:50] + text + filler[i][50:250]
+                rows.append((i, 0, data.index(seed), bytearray(data.encode())))
+            texts = spark.createDataFrame(rows, "doc_id long, start long, seed_at int, data binary")
+            assert repeats.with_common_parts(texts, 200).count() == expected
