@@ -206,7 +206,9 @@ def repeated_spans(documents: DataFrame, length: int, crowd: int = 4000) -> Data
     Seeds with over ``crowd`` different stretches are compared passage by passage.
     """
     stretches = staged(find_stretches(documents, length), "stretches")
-    seeds = stretches.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), (F.min("digest") != F.max("digest")).alias("differ")).where("n > 1")
+    # Written out, as Spark splits a very common seed only in a join that reads both sides straight from a shuffle.
+    seeds = staged(stretches.groupBy("seed").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("digest") != F.max("digest")).alias("differ")).where("n > 1"), "shared-seeds")
     shared = staged(stretches.join(seeds.select("seed", "differ"), "seed"), "shared-stretches")
     stop = F.col("start") + F.col("passages") + length - 1
     alike = shared.where("not differ").select("doc_id", "start", stop.alias("stop"))
