@@ -114,6 +114,19 @@ def lookup_aliases(ids: DataFrame, triples: DataFrame, langs=CATALOGUE_LANGS) ->
     return facts.select(F.col("_sid").alias("id_wikidata"), "lang", F.col("o").alias("alias")).distinct()
 
 
+def item_bindings(ids: DataFrame, triples: DataFrame, langs=CATALOGUE_LANGS) -> DataFrame:
+    """Every combination of an id's classes and aliases per language, texts as stored.
+
+    An id without a class, or without an alias in a language, has a null there.
+    """
+    every = ids.select("id_wikidata").distinct().withColumn("lang", F.explode(F.array(*[F.lit(x) for x in langs])))
+    classes = _entity_facts(triples.where(F.col("p") == INSTANCE_OF), ids).select(
+        F.col("_sid").alias("id_wikidata"), F.col("o").alias("instance_of")).distinct()
+    aliases = lookup_aliases(ids, triples, langs).withColumnRenamed("alias", "item_alias")
+    return every.join(classes, "id_wikidata", "left").join(aliases, ["id_wikidata", "lang"], "left").select(
+        "id_wikidata", "lang", "instance_of", "item_alias")
+
+
 def collect_aliases(ids: DataFrame, aliases: DataFrame) -> DataFrame:
     """One pipe list per id; a lone pipe when it has none.
 

@@ -150,13 +150,17 @@ def known_entities(items: DataFrame, people: DataFrame, movies: DataFrame, serie
     return ids.distinct() if distinct else ids
 
 
-def unresolved_items(edges: DataFrame, known: DataFrame, limit: int | None = FRONTIER_BATCH) -> DataFrame:
-    """The frontier: distinct claim targets starting with 'Q' that have no known name."""
+def frontier(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """Distinct claim targets starting with 'Q' that have no known name."""
     targets = edges.where(F.col("id_item").startswith("Q")).select("id_item").distinct()
     # An anti join needs no distinct on the known side; null ids never match.
-    frontier = targets.join(known.withColumnRenamed("id_wikidata", "id_item"), "id_item", "left_anti")
+    return targets.join(known.withColumnRenamed("id_wikidata", "id_item"), "id_item", "left_anti")
+
+
+def unresolved_items(edges: DataFrame, known: DataFrame, limit: int | None = FRONTIER_BATCH) -> DataFrame:
+    """The first ``limit`` items of the frontier by id, ranked."""
     order = [F.col("id_item").asc()]
-    ranked = best(frontier, order, limit)
+    ranked = best(frontier(edges, known), order, limit)
     return ranked.select("rank", "id_item")
 
 

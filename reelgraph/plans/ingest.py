@@ -9,7 +9,9 @@ some accumulate, some are pruned against each document in turn.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import children, entities, maintenance
@@ -133,6 +135,72 @@ def purge_gone(tables: dict[str, DataFrame], landing: DataFrame, kind: str) -> d
     return maintenance.cascade_delete(tables, {name: key, **CASCADES[kind]}, gone)
 
 
+# Stored child tables, and the columns that name an owner of their rows as (kind, id).
+# A kind in quotes is the same for every row.
+CHILD_OWNERS = {
+    "stored_genres": [("kind", "id_title")],
+    "stored_credits": [("kind", "id_title"), ("'person'", "id_person")],
+    "stored_media": [("kind", "id_owner")],
+    "stored_list_members": [("media", "id_title")],
+}
+
+
+def purge_gone_children(tables: dict[str, DataFrame], landing: DataFrame) -> dict[str, DataFrame]:
+    """Stored children less those of movies, series and people gone upstream; an id counts only with its kind."""
+    gone = L.find_gone(landing, list(ENTITY_TABLES)).select(F.col("kind").alias("_kind"), F.col("id").alias("_id"))
+    out = {}
+    for name, owners in CHILD_OWNERS.items():
+        left = tables[name]
+        for kind, key in owners:
+            left = left.join(gone, (F.expr(kind) == F.col("_kind")) & (F.col(key) == F.col("_id")), "left_anti")
+        out[name] = left
+    return out
+
+
+def mentioned_entities(landing: DataFrame) -> DataFrame:
+    """Which entities (``kind``, ``id``) the accepted details documents mention, and who does (``by_kind``, ``by_id``)."""
+    def of_kind(items: str, kind: str) -> Column:
+        return F.transform(items, lambda x: F.struct(F.lit(kind).alias("kind"), x["id"].alias("id")))
+
+    def titles(items: str) -> Column:
+        return F.transform(items, lambda x: F.struct(
+            F.when(x["media_type"] == "movie", "movie").when(x["media_type"] == "tv", "series").alias("kind"), x["id"].alias("id")))
+
+    def one(item: str, kind: str) -> Column:
+        return F.array(F.struct(F.lit(kind).alias("kind"), F.col(f"{item}.id").alias("id")))
+
+    sources = [
+        (["movie", "series"], [
+            of_kind("doc.credits.cast", "person"), of_kind("doc.credits.crew", "person"), of_kind("doc.created_by", "person"),
+            of_kind("doc.production_companies", "company"), of_kind("doc.networks", "network"),
+            one("doc.belongs_to_collection", "collection")]),
+        ("company", [one("doc.parent_company", "company")]),
+        ("person", [titles("doc.combined_credits.cast"), titles("doc.combined_credits.crew")]),
+        ("list", [titles("doc.items")]),
+    ]
+    parts = []
+    for kinds, found in sources:
+        docs = L.accepted_documents(landing, kinds, "details")
+        parts.append(docs.select(F.col("kind").alias("by_kind"), F.col("id").alias("by_id"), F.explode(
+            F.flatten(F.array_compact(F.array(*found)))).alias("m")).select("m.kind", "m.id", "by_kind", "by_id"))
+    return reduce(DataFrame.unionByName, parts).where("kind is not null and id > 0").distinct()
+
+
+def ids_to_fetch(landing: DataFrame) -> DataFrame:
+    """Mentioned entities whose details were never requested, with the number of entities that mention them."""
+    counted = mentioned_entities(landing).groupBy("kind", "id").agg(F.count(F.lit(1)).alias("mentions"))
+    requested = L.restrict(landing, resources="details").select("kind", "id")
+    return counted.join(requested, ["kind", "id"], "left_anti")
+
+
+def ingest_dimensions(landing: DataFrame, settings: RunSettings) -> dict[str, DataFrame]:
+    """Collections with their translations, companies, networks and keywords, with images and stamps."""
+    out = ingest_keywords(landing, settings) | ingest_translations(landing, "collection", settings)
+    for kind in DIMENSIONS:
+        out |= ingest_dimension(landing, kind, settings)
+    return out
+
+
 def _latest_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row with the largest seq per key (partial aggregation, skew-safe)."""
     packed = df.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in df.columns if c not in keys]), F.col("seq")).alias("_r"))

@@ -8,6 +8,8 @@ DataFrame.  Jobs that change tables write new table versions under
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -569,6 +571,22 @@ def purge_gone_people(spark: SparkSession, root: str) -> DataFrame:
     return _purge(spark, root, "person", ["id_person", "name", "tim_updated"])
 
 
+def purge_gone_dependants(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the stored children of everything deleted upstream; returns the rows kept and deleted per table and kind."""
+    cat = _cat(spark, root)
+    stored = _tables(cat, *ingest.CHILD_OWNERS)
+    written = sinks.write_and_read_all(ingest.purge_gone_children(stored, cat.landing))
+    parts = []
+    for name, owners in ingest.CHILD_OWNERS.items():
+        kind = F.col(owners[0][0]).alias("kind")
+        before = stored[name].groupBy(kind).agg(F.count(F.lit(1)).alias("stored"))
+        after = written[name].groupBy(kind).agg(F.count(F.lit(1)).alias("kept"))
+        kept = F.coalesce("kept", F.lit(0))
+        parts.append(before.join(after, "kind", "left").select(
+            F.lit(name).alias("table_name"), "kind", kept.alias("kept"), (F.col("stored") - kept).alias("deleted")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- work queues
 
 def movies_due_for_claims(spark: SparkSession, root: str) -> DataFrame:
@@ -622,6 +640,21 @@ def unresolved_graph_items(spark: SparkSession, root: str) -> DataFrame:
     return selection.unresolved_items(tables["claim_edges"], known)
 
 
+def item_bindings(spark: SparkSession, root: str) -> DataFrame:
+    """Classes times aliases of every claim target without a name, per language."""
+    tables = _frontier_tables(_cat(spark, root))
+    known = selection.known_entities(tables["graph_items"], tables["graph_people"], tables["graph_movies"],
+                                     tables["series"], distinct=False)
+    ids = selection.frontier(tables["claim_edges"], known).select(F.col("id_item").alias("id_wikidata"))
+    # Written out, as the ids feed three branches.
+    return graph.item_bindings(sinks.write_and_read(ids, "frontier"), tables["triples"])
+
+
+def ids_to_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Entities that landed documents mention but whose details were never requested."""
+    return ingest.ids_to_fetch(_cat(spark, root).landing)
+
+
 # ---------------------------------------------------------------- full ingests
 
 def _write_all(out: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -678,6 +711,24 @@ def ingest_lists(spark: SparkSession, root: str) -> DataFrame:
     return members.join(out["lists"].select("id_list", "name", "tim_credits_completed"), "id_list", "left")
 
 
+def ingest_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Apply landed collection, company, network and keyword documents; returns every entity with its stamps and images."""
+    landing = _cat(spark, root).landing
+    mine = landing.where(F.col("kind").isin(list(ingest.DIMENSIONS)) | (F.col("resource") == "keywords"))
+    with L.decoded_once(spark):
+        out = _write_all(ingest.ingest_dimensions(mine, _settings(spark)))
+    parts = []
+    for kind, (name, key, _) in ingest.DIMENSIONS.items():
+        images = out[f"{kind}_images"].groupBy(key).agg(F.count(F.lit(1)).alias("images"))
+        parts.append(out[name].join(images, key, "left").select(
+            F.lit(kind).alias("entity"), F.col(key).alias("id"), "name", "tim_credits_completed", "tim_images_completed",
+            F.coalesce("images", F.lit(0)).alias("images")))
+    parts.append(out["keywords"].select(
+        F.lit("keyword").alias("entity"), F.col("id_keyword").alias("id"), "name", "tim_credits_completed",
+        F.lit(None).cast("timestamp_ntz").alias("tim_images_completed"), F.lit(0).cast("long").alias("images")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def upsert_patches(spark: SparkSession, root: str) -> DataFrame:
     """Audited upsert of every movie details document, as patches, into the stored movie table.
 

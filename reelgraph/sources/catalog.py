@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 CATALOGUE_TABLES = (
     "landing", "triples", "responses", "movies", "series", "people", "ratings",
     "graph_items", "claim_edges", "graph_movies", "graph_people", "watchlist",
+    "stored_genres", "stored_credits", "stored_media", "stored_list_members",
 )
 
 

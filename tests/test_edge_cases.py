@@ -15,6 +15,7 @@ from reelgraph.functions.lists import pipe_list, translate_genres_fr
 from reelgraph.functions.text import strip_spaces
 from reelgraph.operators import children, entities, graph, maintenance, selection
 from reelgraph.plans import enrichment, ingest
+from reelgraph.plans import queries as Q
 from reelgraph.settings import RunSettings
 from reelgraph.sources import landing as L
 
@@ -340,3 +341,23 @@ def test_one_rule_decides_what_is_accepted(spark):
     tagged = landing(spark, [("movie", "details", 1, b) for b in bodies]).select(L.outcome().alias("o"), L.is_accepted().alias("a"))
     got = tagged.collect()
     assert [r.a for r in got] == [r.o == "accepted" for r in got] == [True, True, True, False, False, False, False, False]
+
+
+def test_dimension_ingest_stamps_and_counts_images(spark, tmp_path):
+    picture = {"file_path": "/a.png", "aspect_ratio": 1.0, "width": 5, "height": 5, "vote_average": 0.0, "vote_count": 0}
+    landing(spark, [
+        ("company", "details", 1, {"name": "Old"}),
+        ("company", "details", 1, {"name": "New"}),
+        ("company", "images", 1, {"logos": [picture, {**picture, "file_path": "/b.png"}]}),
+        ("company", "images", 9, {"logos": [picture]}),
+        ("collection", "details", 1, {"name": "Set"}),
+        ("network", "details", 2, {"name": "Net"}),
+        ("network", "images", 2, {"logos": []}),
+        ("movie", "keywords", 5, {"keywords": [{"id": 1, "name": "space"}]}),
+        ("movie", "details", 5, {"title": "Not a dimension"}),
+    ]).write.parquet(str(tmp_path / "landing.parquet"))
+    found = Q.ingest_dimensions(spark, str(tmp_path)).withColumns({
+        "credits": F.col("tim_credits_completed").isNotNull(), "pictured": F.col("tim_images_completed").isNotNull()})
+    assert rows(found, "entity", "id", "name", "credits", "pictured", "images") == [
+        ("collection", 1, "Set", True, False, 0), ("company", 1, "New", True, True, 2),
+        ("keyword", 1, "space", True, False, 0), ("network", 2, "Net", True, True, 0)]

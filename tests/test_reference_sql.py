@@ -13,7 +13,8 @@ from reelgraph.plans import queries as Q
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "reelgraph" / "plans" / "sql"
 TABLES = ["landing", "triples", "responses", "movies", "series", "people", "ratings", "graph_items",
-          "claim_edges", "graph_movies", "graph_people", "watchlist"]
+          "claim_edges", "graph_movies", "graph_people", "watchlist", "stored_genres", "stored_credits",
+          "stored_media", "stored_list_members"]
 SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
 
 
