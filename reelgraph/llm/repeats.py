@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from reelgraph.llm.common import staged, whole_groups
 
 GRAM = 16
-AT_ONCE = 1 << 20
+# Bytes handled together: small enough for the arrays over them to stay in a processor's cache.
+AT_ONCE = 1 << 18
 
 
 def common_prefix_breaks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,16 +39,21 @@ def common_prefix_breaks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     n = len(text)
     padded = np.concatenate((text.astype(np.int64), np.zeros(7, np.int64)))
     key, known = sum(padded[i:i + n] << (9 * (6 - i)) for i in range(7)), 7
-    while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1])))
-        if known >= length or rank[order[-1]] == n - 1:
-            break
-        after = np.zeros(n, np.int64)
-        after[:max(n - known, 0)] = rank[known:] + 1
-        key, known = rank * (n + 1) + after, 2 * known
+    order = np.argsort(key)
+    ranked = key[order]
+    new_group = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+    while known < length and not new_group.all():
+        group = np.cumsum(new_group)
+        rank = np.zeros(n + known, np.int64)
+        rank[order] = group
+        # Only suffixes that still tie with a neighbour need sorting, each within its group.
+        tied = np.flatnonzero(~new_group | ~np.append(new_group[1:], True))
+        among = order[tied]
+        key = group[tied] * (n + 1) + rank[among + known]
+        sorted_ = np.argsort(key, kind="stable")
+        order[tied], key = among[sorted_], key[sorted_]
+        new_group[tied[1:]] |= key[1:] != key[:-1]
+        known *= 2
     place = np.empty(n, np.int64)
     place[order] = np.arange(n)
     first = text[order]
@@ -65,7 +71,7 @@ def common_prefix_breaks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
         passed = np.searchsorted(new, high, side="right") > np.searchsorted(new, low, side="right")
         behind = before[new]
         reached = np.concatenate((behind[close[behind]], wide[passed]))
-        new = np.unique(reached[~broken[reached]])
+        new = np.sort(reached[~broken[reached]])
         broken[new] = True
         left = ~broken[wide]
         wide, low, high = wide[left], low[left], high[left]
@@ -102,8 +108,8 @@ def stretches_of(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     if grams > width:
         low = np.minimum(low[:width - grams], low[grams - width:])
     place = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text_of = np.searchsorted(ends, np.arange(len(place)), side="right")
-    inside = np.arange(len(place)) + length <= ends[text_of]
+    end = np.repeat(ends, np.diff(ends, prepend=0))[:len(place)]
+    inside = np.arange(len(place)) + length <= end
     starts = np.flatnonzero(inside & np.concatenate(([True], (place[1:] != place[:-1]) | ~inside[:-1])))
     stops = np.flatnonzero(inside & np.concatenate(((place[1:] != place[:-1]) | ~inside[1:], [True])))
     return starts, stops - starts + 1, seed[place[starts]].view(np.int64), place[starts] - starts
@@ -170,7 +176,7 @@ def compare_stretches(texts: DataFrame, length: int) -> DataFrame:
             begin, size = 0, 0
             for a, b in zip(groups, groups[1:]):
                 size += sum(map(len, data[a:b]))
-                if size >= AT_ONCE // 2 or b == len(seeds):
+                if size >= AT_ONCE or b == len(seeds):
                     out = []
                     for i, found in enumerate(repeated_starts(data[begin:b], length), begin):
                         if len(found):
