@@ -161,7 +161,8 @@ def with_common_parts(texts: DataFrame, length: int, bands: int = 4) -> DataFram
                     F.xxhash64(F.lit(a), F.substring("data", F.col("seed_at") + 1 - a, F.lit(length - b + a))))
              for a, b in zip(edges, edges[1:])]
     found = texts.select("doc_id", "start", F.explode(F.array_compact(F.array(*parts))).alias("part"))
-    common = found.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    # Written out, so that the join can split a very common part.
+    common = staged(found.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part"), "common-parts")
     return texts.join(found.join(common, "part").select("doc_id", "start").distinct(), ["doc_id", "start"], "left_semi")
 
 
@@ -202,7 +203,7 @@ def compare_passages(texts: DataFrame, length: int) -> DataFrame:
                      pa.array([xxhash.xxh3_128_digest(data[i:i + length]) for i in range(n)], pa.binary())], ["doc_id", "start", "passage"])
 
     single = staged(texts.select("doc_id", "start", "data").mapInArrow(passages, "doc_id long, start long, passage binary"), "passages")
-    repeated = single.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
+    repeated = staged(single.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage"), "repeated-passages")
     return single.join(repeated, "passage").select("doc_id", "start", (F.col("start") + length).alias("stop"))
 
 
