@@ -9,6 +9,7 @@ some accumulate, some are pruned against each document in turn.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,11 +146,13 @@ CHILD_OWNERS = {
 }
 
 
-def purge_gone_children(tables: dict[str, DataFrame], landing: DataFrame) -> dict[str, DataFrame]:
-    """Stored children less those of movies, series and people gone upstream; an id counts only with its kind."""
-    gone = L.find_gone(landing, list(ENTITY_TABLES)).select(F.col("kind").alias("_kind"), F.col("id").alias("_id"))
+def purge_gone_children(tables: dict[str, DataFrame], landing: DataFrame, kinds: Iterable[str] = tuple(ENTITY_TABLES)) -> dict[str, DataFrame]:
+    """Stored children present in ``tables`` less those of entities of ``kinds`` gone upstream; an id counts only with its kind."""
+    gone = L.find_gone(landing, list(kinds)).select(F.col("kind").alias("_kind"), F.col("id").alias("_id"))
     out = {}
     for name, owners in CHILD_OWNERS.items():
+        if name not in tables:
+            continue
         left = tables[name]
         for kind, key in owners:
             left = left.join(gone, (F.expr(kind) == F.col("_kind")) & (F.col(key) == F.col("_id")), "left_anti")

@@ -553,6 +553,8 @@ def _purge(spark: SparkSession, root: str, kind: str, columns: list[str]) -> Dat
     # Dependants are purged too, wherever the catalogue stores them.
     tables = _with_stored_children(cat, kind)
     out = ingest.purge_gone(tables, cat.landing, kind)
+    stored = _tables(cat, *filter(cat.has, ingest.CHILD_OWNERS))
+    out |= ingest.purge_gone_children(stored, cat.landing, [kind])
     return _write_select(out, name, columns)
 
 

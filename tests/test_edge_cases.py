@@ -5,6 +5,7 @@ All documents, names and ids below are made up for the tests.
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import E, landing, rows, triples
@@ -361,3 +362,31 @@ def test_dimension_ingest_stamps_and_counts_images(spark, tmp_path):
     assert rows(found, "entity", "id", "name", "credits", "pictured", "images") == [
         ("collection", 1, "Set", True, False, 0), ("company", 1, "New", True, True, 2),
         ("keyword", 1, "space", True, False, 0), ("network", 2, "Net", True, True, 0)]
+
+
+@pytest.mark.parametrize("kind, purge, table, key", [
+    ("movie", Q.purge_gone_movies, "movies", "id_movie"), ("series", Q.purge_gone_series, "series", "id_serie"),
+    ("person", Q.purge_gone_people, "people", "id_person")])
+def test_purges_delete_the_stored_children_of_their_kind(spark, tmp_path, kind, purge, table, key):
+    gone = {"status_code": 34, "success": False}
+    tables = {
+        "landing": landing(spark, [(k, "details", 1, gone) for k in ("movie", "series", "person")]),
+        table: spark.createDataFrame([(1, "a", "a", None), (2, "b", "b", None)], f"{key} long, title string, name string, tim_updated timestamp_ntz"),
+        "stored_genres": spark.createDataFrame([(k, i) for k in ("movie", "series") for i in (1, 2)], "kind string, id_title long"),
+        "stored_credits": spark.createDataFrame(
+            [(k, i, p) for k in ("movie", "series") for i, p in ((1, 2), (2, 1), (2, 2), (2, None))], "kind string, id_title long, id_person long"),
+        "stored_media": spark.createDataFrame([(k, i) for k in ("movie", "series", "person") for i in (1, 2)], "kind string, id_owner long"),
+        "stored_list_members": spark.createDataFrame([(k, i) for k in ("movie", "series") for i in (1, 2)], "media string, id_title long"),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    before = spark.conf.get("reelgraph.output.dir")
+    spark.conf.set("reelgraph.output.dir", f"{tmp_path}/out")
+    try:
+        assert rows(purge(spark, f"{tmp_path}/in"), key) == [(2,)]
+    finally:
+        spark.conf.set("reelgraph.output.dir", before)
+    left = {n: rows(spark.read.parquet(f"{tmp_path}/out/{n}/v-*")) for n in tables if n.startswith("stored_")}
+    for name in ("stored_genres", "stored_media", "stored_list_members"):
+        assert left[name] == [r for r in rows(tables[name]) if r != (kind, 1)]
+    assert left["stored_credits"] == [r for r in rows(tables["stored_credits"]) if r[:2] != (kind, 1) and (kind != "person" or r[2] != 1)]
