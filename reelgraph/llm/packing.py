@@ -58,25 +58,27 @@ def byte_letters() -> dict[str, int]:
 
 
 def tokenised(documents: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
-    """Pieces of at most ``window`` ids; ``near`` sorts those with much vocabulary in common together."""
+    """Pieces of at most ``window`` ids; ``near`` and ``far`` each sort those with much vocabulary in common together, by different parts of it."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_encoder(tokenizer)
-        odd = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
+        odd = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x165667B1, 0xB5297A4D], np.uint32)
         for batch in batches:
             out = []
             for id_, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = np.append(encoder(text or ""), np.array([end_id], IDS))
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
-                    low = [int((piece * o ^ piece * o >> np.uint32(15)).min()) >> 12 for o in odd]
-                    out.append((id_, start, piece.tobytes(), len(ids), low[0] << 40 | low[1] << 20 | low[2]))
-            columns = list(zip(*out)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
-                                             ["doc_id", "start", "ids", "doc_tokens", "near"])
+                    # Every last piece has the end id, so it says nothing about vocabulary.
+                    words = piece[piece != end_id]
+                    low = [int((words * o ^ words * o >> np.uint32(15)).min(initial=0xFFFFFFFF)) >> 12 for o in odd]
+                    out.append((id_, start, piece.tobytes(), len(ids), *(a << 40 | b << 20 | c for a, b, c in (low[:3], low[3:]))))
+            columns = list(zip(*out)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == 2 else pa.int64()) for k, c in enumerate(columns)],
+                                             ["doc_id", "start", "ids", "doc_tokens", "near", "far"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        encode, PIECE + ", near long")
+        encode, PIECE + ", near long, far long")
 
 
 def document_frequencies(pieces: DataFrame, vocabulary: int = 1 << 17) -> tuple[np.ndarray, int, float]:
@@ -113,16 +115,17 @@ class Bm25Shard:
         self.known, self.first = np.unique(term[order], return_index=True)
         self.last = np.append(self.first[1:], len(order))
 
-    def neighbours(self, piece: int) -> np.ndarray:
-        """The unused pieces, the most related first."""
+    def neighbours(self, piece: int, least: float = 0) -> np.ndarray:
+        """The unused pieces that score at least ``least`` times what ``piece`` itself does, the most related first."""
         at = np.searchsorted(self.known, self.terms[piece])
         spans = [slice(a, b) for a, b in zip(self.first[at].tolist(), self.last[at].tolist())]
         score = np.bincount(np.concatenate([self.piece[s] for s in spans]), np.concatenate([self.score[s] for s in spans]), len(self.unused))
-        left = np.flatnonzero(self.unused)
+        left = np.flatnonzero(self.unused & (score >= least * score[piece]))
         return left[np.argsort(-score[left], kind="stable")]
 
 
-def pack(documents: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, shard: int = 1024) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, shard: int = 1024,
+         related: float = 0.25) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``window`` ids.
 
     Returns one row per piece: ``doc_id``, ``start`` (ids of its document before
@@ -131,9 +134,12 @@ def pack(documents: DataFrame, tokenizer: str, window: int = 1024, end_id: int =
 
     Documents of a window or more fill sequences of their own; what is left of
     them, and the shorter ones, are dealt into shards of related texts.  There a
-    seed opens a sequence, and its unused neighbours by BM25 fill it, the last
-    one cut to fit; its rest opens the next.  Only the last sequence of a task
-    can stay short.
+    seed opens a sequence if neighbours with at least ``related`` of its own BM25
+    score can fill it, the last one cut to fit.  Seeds with too few of them are
+    dealt anew, by another part of their vocabulary, and search among the unused
+    pieces from all other shards.  There the best neighbours fill the sequence,
+    however little they have in common, and the rest of the last one opens the
+    next.  Only the last sequence of a task can stay short.
 
     Null texts are empty documents of one id.  Repeated rows are packed as often
     as they occur.
@@ -143,6 +149,46 @@ def pack(documents: DataFrame, tokenizer: str, window: int = 1024, end_id: int =
     seen, rows, mean_length = document_frequencies(short)
     weight = np.log1p((rows - seen + 0.5) / (seen + 0.5)).astype(np.float32)
 
+    def fill_related(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 1 << 56 | TaskContext.get().partitionId() << 32
+        waiting: list[tuple] = []
+
+        def packed() -> pa.RecordBatch:
+            nonlocal number
+            index, out = Bm25Shard([p[2] for p in waiting], weight, mean_length), []
+            for seed in range(len(waiting)):
+                if not index.unused[seed]:
+                    continue
+                index.unused[seed] = False
+                queue = [seed, *index.neighbours(seed, related).tolist()]
+                ends = np.cumsum([len(waiting[i][2]) for i in queue])
+                last = int(np.searchsorted(ends, window))
+                if last == len(queue):
+                    out.append((*waiting[seed], None, None))
+                    continue
+                for i, end in zip(queue[:last + 1], ends.tolist()):
+                    id_, start, ids, total, far = waiting[i]
+                    index.unused[i] = False
+                    fits = len(ids) - max(0, end - window)
+                    out.append((id_, start, ids[:fits], total, far, number, end - len(ids)))
+                    if fits < len(ids):
+                        waiting[i] = (id_, start + fits, ids[fits:], total, far)
+                        index.unused[i] = True
+                number += 1
+            waiting.clear()
+            columns = list(zip(*out))
+            columns[2] = [ids.tobytes() for ids in columns[2]]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == 2 else pa.int64()) for k, c in enumerate(columns)],
+                                              ["doc_id", "start", "ids", "doc_tokens", "far", "sequence_id", "offset"])
+
+        for batch in batches:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "ids", "doc_tokens", "far"))):
+                waiting.append((row[0], row[1], np.frombuffer(row[2], IDS), *row[3:]))
+                if len(waiting) >= shard:
+                    yield packed()
+        if waiting:
+            yield packed()
+
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         waiting: list[tuple] = []
@@ -192,10 +238,14 @@ def pack(documents: DataFrame, tokenizer: str, window: int = 1024, end_id: int =
             yield packed(last=True)
 
     out = PIECE + ", sequence_id long, offset long"
-    related = short.repartitionByRange("near", "doc_id", "start").sortWithinPartitions("near", "doc_id", "start")
+    near = short.repartitionByRange("near", "doc_id", "start").sortWithinPartitions("near", "doc_id", "start")
+    searched = staged(near.select("doc_id", "start", "ids", "doc_tokens", "far").mapInArrow(
+        fill_related, PIECE + ", far long, sequence_id long, offset long"), "related-pieces")
+    far = searched.where("sequence_id is null").repartitionByRange("far", "doc_id", "start").sortWithinPartitions("far", "doc_id", "start")
     full = pieces.where(F.octet_length("ids") == 4 * window).select(
         "doc_id", "start", "ids", "doc_tokens", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return full.union(related.select("doc_id", "start", "ids", "doc_tokens").mapInArrow(fill, out))
+    return full.union(searched.where("sequence_id is not null").drop("far")).union(
+        far.select("doc_id", "start", "ids", "doc_tokens").mapInArrow(fill, out))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

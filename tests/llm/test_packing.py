@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 from corpus import ODD, documents, prose
@@ -51,6 +52,16 @@ def test_related_texts_share_sequences(spark):
     assert np.mean([max(map(x.count, range(4))) / len(x) for x in together.values()]) > 0.8
 
 
+def test_related_texts_of_distant_shards_share_sequences(spark):
+    rng = random.Random(3)
+    topics = [["".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(3)) for _ in range(60)] for _ in range(24)]
+    texts = [" ".join(rng.sample(topics[i % 24], 40)) for i in range(1200)]
+    together = {}
+    for p in pack(documents(spark, texts).coalesce(1), PATH, shard=64).collect():
+        together.setdefault(p.sequence_id, []).append(p.doc_id % 24)
+    assert np.mean([max(map(x.count, range(24))) / len(x) for x in together.values()]) > 0.7
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert pack(documents(spark, []), PATH).count() == 0
     assert pack(documents(spark, ["a b"]).union(documents(spark, ["a b"])), PATH).count() == 2
