@@ -5,24 +5,28 @@ from __future__ import annotations
 import base64
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm.common import staged
 from reelgraph.llm.packing import IDS, SPLIT
+from reelgraph.sources.sinks import output_root
 
 # The characters that \s stands for in SPLIT.
 BLANK = "".join(map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
-BLOCK_BYTES = 8 << 20
-BLOCK = "block long, doc_id long, places binary, number long, word binary"
+# Bytes of text whose words share one list, and words of such lists that one task encodes at a time.
+BLOCK_BYTES = 32 << 20
+SHARE_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,47 +47,109 @@ def token_bytes(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, most of them small, compressed byte by byte."""
+    return zstandard.compress(numbers.astype(IDS).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.tobytes(), IDS)
+
+
+def joined(parts: list[bytes]) -> tuple[bytes, bytes]:
+    return packed(np.fromiter(map(len, parts), IDS, len(parts))), zstandard.compress(b"".join(parts))
+
+
+def parted(lengths: bytes, data: bytes) -> list[bytes]:
+    ends = np.cumsum(unpacked(lengths), dtype=np.int64).tolist()
+    whole = zstandard.decompress(data)
+    return [whole[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def batch_of(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+    fields = [field.split(" ") for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(column, types[kind]) for column, (_, kind) in zip(zip(*rows), fields)], [name for name, _ in fields])
+
+
+BLOCK = "block long, doc_ids array<long>, sizes binary, places binary, word_sizes binary, words binary"
+SHARE = "block long, share long, numbers binary, sizes binary, data binary"
+
+
 def blocks(documents: DataFrame) -> DataFrame:
-    """Documents as the places of words in the word list of their block, and those word lists.
+    """Documents in blocks of about ``BLOCK_BYTES`` of text, or one longer text.
 
-    A block holds texts of about ``BLOCK_BYTES``, or one longer text, so both
-    are bounded whatever the corpus.  A row with a ``word`` is an entry of a
-    list; any other is a document.
+    A block has the list of its distinct words, and for each document the
+    places in that list of its words, one after another.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = count(TaskContext.get().partitionId() << 32)
         ids, places, numbers, held = [], [], {}, 0
 
-        def finished() -> Iterator[pa.RecordBatch]:
-            block = next(names)
-            n, m = len(ids), len(numbers)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * n, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.binary()), pa.nulls(n, pa.int64()),
-                 pa.nulls(n, pa.binary())], ["block", "doc_id", "places", "number", "word"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * m, pa.int64()), pa.nulls(m, pa.int64()), pa.nulls(m, pa.binary()), pa.array(range(m), pa.int64()),
-                 pa.array([w.encode() for w in numbers], pa.binary())], ["block", "doc_id", "places", "number", "word"])
+        def finished() -> pa.RecordBatch:
+            sizes = np.fromiter(map(len, places), IDS, len(places))
+            return batch_of([(next(names), ids, packed(sizes), packed(np.concatenate(places)), *joined([w.encode() for w in numbers]))], BLOCK)
 
         for batch in batches:
             for id_, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 raw = text.as_py() or b""
                 if held and held + len(raw) > BLOCK_BYTES:
-                    yield from finished()
+                    yield finished()
                     ids, places, numbers, held = [], [], {}, 0
                 words = WORD.findall(raw.decode(errors="replace"))
-                for word in set(words).difference(numbers):
-                    numbers[word] = len(numbers)
+                places.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), IDS, len(words)))
                 ids.append(id_)
-                places.append(np.fromiter(map(numbers.__getitem__, words), IDS, len(words)).tobytes())
                 held += len(raw) + 1
         if ids:
-            yield from finished()
+            yield finished()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text")).mapInArrow(
         cut, BLOCK)
 
 
+def stored_blocks(documents: DataFrame, buckets: int) -> DataFrame:
+    """Blocks written in buckets, so that they needn't move when the ids of their words come back."""
+    spark, name = documents.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
+    blocks(documents).write.bucketBy(buckets, "block").option("path", f"{output_root(spark)}/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
+def word_ids(stored: DataFrame, shares: int, ranks: str) -> DataFrame:
+    """The ids of all words of each block, in parts.
+
+    Words are dealt into shares by a digest, all copies of a word into one, and
+    a share's task encodes each distinct word once.  A word is in a block's
+    list once, however common it is, so shares are of nearly equal size.
+    """
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = parted(row["word_sizes"], row["words"])
+                share = np.fromiter((crc32(w) % shares for w in words), np.int64, len(words))
+                order = np.argsort(share, kind="stable")
+                for numbers in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
+                    if len(numbers):
+                        yield batch_of([(row["block"], int(share[numbers[0]]), packed(numbers), *joined([words[i] for i in numbers]))], SHARE)
+
+    def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, known, current = encoding(ranks), {}, None
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["share"] != current:
+                    known, current = {}, row["share"]
+                words = parted(row["sizes"], row["data"])
+                for word in set(words).difference(known):
+                    known[word] = np.array(encoder.encode_ordinary(word.decode()), IDS)
+                found = [known[word] for word in words]
+                sizes = np.fromiter(map(len, found), IDS, len(found))
+                yield batch_of([(row["block"], row["share"], row["numbers"], packed(sizes), packed(np.concatenate(found)))], SHARE)
+
+    dealt = stored.select("block", "word_sizes", "words").mapInArrow(deal, SHARE)
+    return dealt.repartition("share").sortWithinPartitions("share").mapInArrow(encode_words, SHARE)
+
+
 def encode(documents: DataFrame, ranks: str) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit token ids, one after another) of every document.
 
@@ -98,24 +164,23 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
     replacement character.  Special strings in texts are ordinary text.
     """
 
-    def words_to_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(ranks)
-        for batch in batches:
-            ids = [np.array(encoder.encode_ordinary(w.decode()), IDS).tobytes() for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
-
-    def put_back(documents: pa.Table, words: pa.Table) -> pa.Table:
-        by_number = np.empty(len(words), object)
-        by_number[words.column("number").to_numpy()] = words.column("ids").to_pylist()
-        ids = [b"".join(by_number[np.frombuffer(p, IDS)]) for p in documents.column("places").to_pylist()]
-        return pa.table([documents.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    parts = staged(blocks(documents), "word-blocks")
-    words = parts.where("word is not null").select("block", "number", "word")
-    # Written out, so that the join below has a shuffle on either side and can split a hot word.
-    known = staged(words.select("word").distinct().mapInArrow(words_to_ids, "word binary, ids binary"), "word-ids")
-    found = words.join(known, "word").select(F.col("block").alias("home"), "number", "ids")
-    texts = parts.where("word is null").select("block", "doc_id", "places")
+    def put_back(texts: pa.Table, words: pa.Table) -> pa.Table:
+        block = texts.to_pylist()[0]
+        by_number: list[bytes] = [b""] * sum(len(unpacked(n)) for n in words.column("numbers").to_pylist())
+        for row in words.to_pylist():
+            ends = (4 * np.cumsum(unpacked(row["sizes"]), dtype=np.int64)).tolist()
+            ids = unpacked(row["data"]).tobytes()
+            for number, start, end in zip(unpacked(row["numbers"]).tolist(), [0, *ends], ends):
+                by_number[number] = ids[start:end]
+        places, ends = unpacked(block["places"]), np.cumsum(unpacked(block["sizes"]), dtype=np.int64).tolist()
+        ids = [b"".join(map(by_number.__getitem__, places[start:end].tolist())) for start, end in zip([0, *ends], ends)]
+        return pa.table([pa.array(block["doc_ids"], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    stored = stored_blocks(documents, 8 + size // (8 * BLOCK_BYTES))
+    # A word has about five bytes, and one in ten words is new to its block.
+    found = word_ids(stored, 1 + size // (50 * SHARE_WORDS), ranks).withColumnRenamed("block", "home")
+    texts = stored.select("block", "doc_ids", "sizes", "places")
     return texts.groupBy("block").cogroup(found.groupBy("home")).applyInArrow(put_back, "doc_id long, ids binary")
 
 
@@ -128,11 +193,11 @@ def decode(tokens: DataFrame, ranks: str) -> DataFrame:
     """
 
     @F.pandas_udf("binary")
-    def joined(ids):
+    def text_of(ids):
         table = token_bytes(ranks)
         return ids.map(lambda packed: b"".join(map(table.__getitem__, np.frombuffer(packed or b"", IDS).tolist())))
 
-    return tokens.withColumn("bytes", joined("ids"))
+    return tokens.withColumn("bytes", text_of("ids"))
 
 
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
