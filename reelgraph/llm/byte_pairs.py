@@ -25,7 +25,7 @@ from reelgraph.sources.sinks import output_root
 BLANK = "".join(map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 # Bytes of text whose words share one list, and words of such lists that one task encodes at a time.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 SHARE_WORDS = 1_000_000
 
 
@@ -141,10 +141,10 @@ def word_ids(stored: DataFrame, shares: int, ranks: str) -> DataFrame:
                     known, current = {}, row["share"]
                 words = parted(row["sizes"], row["data"])
                 for word in set(words).difference(known):
-                    known[word] = np.array(encoder.encode_ordinary(word.decode()), IDS)
+                    known[word] = np.array(encoder.encode_ordinary(word.decode()), IDS).tobytes()
                 found = [known[word] for word in words]
-                sizes = np.fromiter(map(len, found), IDS, len(found))
-                yield batch_of([(row["block"], row["share"], row["numbers"], packed(sizes), packed(np.concatenate(found)))], SHARE)
+                sizes = np.fromiter(map(len, found), IDS, len(found)) // 4
+                yield batch_of([(row["block"], row["share"], row["numbers"], packed(sizes), packed(np.frombuffer(b"".join(found), IDS)))], SHARE)
 
     dealt = stored.select("block", "word_sizes", "words").mapInArrow(deal, SHARE)
     return dealt.repartition("share").sortWithinPartitions("share").mapInArrow(encode_words, SHARE)
@@ -177,7 +177,7 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
         return pa.table([pa.array(block["doc_ids"], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    stored = stored_blocks(documents, 8 + size // (8 * BLOCK_BYTES))
+    stored = stored_blocks(documents, 8 + size // (16 * BLOCK_BYTES))
     # A word has about five bytes, and one in ten words is new to its block.
     found = word_ids(stored, 1 + size // (50 * SHARE_WORDS), ranks).withColumnRenamed("block", "home")
     texts = stored.select("block", "doc_ids", "sizes", "places")
