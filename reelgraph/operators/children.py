@@ -204,11 +204,12 @@ def add_creator_credits(series_docs: DataFrame) -> DataFrame:
             .otherwise(F.lit(0)))
     nowhere = F.filter(created, lambda c: ~F.array_contains(crew_keys, _person_key(c))
                        & ~F.array_contains(cast_keys, _person_key(c)))
-    credit_keys = F.transform(nowhere, lambda c: F.coalesce(c["credit_id"], F.lit("")))
-    nowhere = F.filter(nowhere, lambda c, i: F.array_position(credit_keys, F.coalesce(c["credit_id"], F.lit(""))) == i + 1)
-    appended = F.transform(nowhere, lambda c, i: F.struct(
+    # A credit that is appended twice keeps its last order.
+    credit_keys = F.reverse(F.transform(nowhere, lambda c: F.coalesce(c["credit_id"], F.lit(""))))
+    appended = F.filter(F.transform(nowhere, lambda c, i: F.struct(
         c["id"].alias("id_person"), c["credit_id"].alias("id_credit"), F.lit(CREATOR_JOB).alias("crew_job"),
-        (base + i + 1).cast("int").alias("display_order")))
+        (base + i + 1).cast("int").alias("display_order"))),
+        lambda c, i: F.array_position(credit_keys, F.coalesce(c["id_credit"], F.lit(""))) == F.size(credit_keys) - i)
     all_rows = F.concat(F.coalesce(creator_rows, _empty(row_type)).cast(f"array<{row_type}>"),
                         F.coalesce(moved, _empty(row_type)).cast(f"array<{row_type}>"),
                         F.coalesce(appended, _empty(row_type)).cast(f"array<{row_type}>"))

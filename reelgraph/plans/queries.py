@@ -19,13 +19,14 @@ from reelgraph.functions.ids import clean_label, is_valid_qid
 from reelgraph.functions.lists import pipe_list, translate_genres_fr
 from reelgraph.functions.text import BIRTHPLACE_WIDTH, TITLE_WIDTH, clip, strip_spaces
 from reelgraph.operators import children, entities, graph, maintenance, selection
-from reelgraph.plans import enrichment, ingest
+from reelgraph.plans import enrichment, ingest, replays
 from reelgraph.settings import RunSettings
 from reelgraph.sources import landing as L
 from reelgraph.sources import responses as R
 from reelgraph.sources import sinks
 from reelgraph.sources import triples as T
-from reelgraph.sources.catalog import Catalogue
+from reelgraph.sources.catalog import Catalogue, table_path
+from reelgraph.sources.documents import DocumentLog
 
 
 def _cat(spark: SparkSession, root: str) -> Catalogue:
@@ -337,6 +338,17 @@ def sync_title_videos(spark: SparkSession, root: str) -> DataFrame:
     return ingest.sync_title_videos(_cat(spark, root).landing, _settings(spark).zone)
 
 
+def sync_children_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The stored genres, credits, images, videos and list members, brought up to date with all landed documents.
+
+    Deletions upstream are left to the purge jobs.
+    """
+    cat = _cat(spark, root)
+    log = DocumentLog.of_landing(cat.landing)
+    synced = replays.sync_stored_children(log.without_deletions(), _tables(cat, *ingest.CHILD_OWNERS), _settings(spark).zone)
+    return replays.stored_as_children(sinks.write_and_read_all(synced))
+
+
 # ---------------------------------------------------------------- graph
 
 def scan_label_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -768,7 +780,6 @@ def _stream_folder(spark: SparkSession, job: str) -> str:
 
 def stream_route_landing(spark: SparkSession, root: str) -> DataFrame:
     """Route landed deliveries as a stream; copies of a delivery appear once."""
-    from reelgraph.sources.catalog import table_path
     from reelgraph.streaming.landing import run_routing
     base = _stream_folder(spark, "stream_route_landing")
     out = run_routing(spark, table_path(root, "landing"), f"{base}/routes", f"{base}/quarantine", f"{base}/_checkpoint")
@@ -777,7 +788,6 @@ def stream_route_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed details documents to movies, series and people as a stream."""
-    from reelgraph.sources.catalog import table_path
     from reelgraph.streaming.catalogue import TableVersions, run_catalogue_stream
     cat = _cat(spark, root)
     base = _stream_folder(spark, "stream_catalogue_ingest")
@@ -790,6 +800,40 @@ def stream_catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _streamed_log(spark: SparkSession, root: str, job: str) -> DocumentLog:
+    from reelgraph.streaming.documents import follow_landing
+    base = _stream_folder(spark, job)
+    return follow_landing(spark, table_path(root, "landing"), f"{base}/documents", f"{base}/_checkpoint")
+
+
+def stream_catalogue_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Links, keywords, images, videos and credits of the catalogue stream, whatever order documents arrived in."""
+    tables = replays.write_children(_streamed_log(spark, root, "stream_catalogue_tables").without_deletions(), _settings(spark).zone)
+    return replays.as_children(tables)
+
+
+def stream_list_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members of lists read as a stream: a list changes only while all its pages are at hand.  List headers are written too."""
+    log = _streamed_log(spark, root, "stream_list_members")
+    headers = maintenance.upsert(ingest.empty_table(spark, "lists"), entities.normalize_lists(log.documents("list", "details")), ["id_list"],
+                                 audit=_settings(spark))
+    return sinks.write_and_read_all({"lists": headers, "list_members": replays.member_rows(log)})["list_members"]
+
+
+def stream_purge_gone(spark: SparkSession, root: str) -> DataFrame:
+    """Movies, series and people of the catalogue stream after upstream deletions, with their numbers of images and credits."""
+    log = _streamed_log(spark, root, "stream_purge_gone")
+    tables = replays.write_children(log, _settings(spark).zone)
+    entity = sinks.write_and_read(replays.existing_entities(log), "entities")
+    number = F.count(F.lit(1))
+    images = tables["children"].where("relation = 'image'").groupBy("kind", F.col("id_owner").alias("id")).agg(number.alias("images"))
+    credit = tables["credits"]
+    credits = credit.groupBy("kind", F.col("id_title").alias("id")).agg(number.alias("credits")).unionByName(
+        credit.groupBy(F.lit("person").alias("kind"), F.col("id_person").alias("id")).agg(number.alias("credits")))
+    return entity.join(images, ["kind", "id"], "left").join(credits, ["kind", "id"], "left").select(
+        "kind", "id", "created_seq", F.coalesce("images", F.lit(0)).alias("images"), F.coalesce("credits", F.lit(0)).alias("credits"))
+
+
 def due_movie_claims(spark: SparkSession, root: str) -> DataFrame:
     """What the graph says about the best-rated movies due a claims refresh (no writes)."""
     cat = _cat(spark, root)

@@ -32,9 +32,15 @@ LANDING_KEYS = ["kind", "resource", "id", "lang", "page", "seq"]
 
 
 def body_keys(body: Column | str = "body") -> Column:
-    """Top-level keys of a JSON object body; null when the body is not a whole object."""
-    ended = F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
-    return F.when(ended, F.json_object_keys(body))
+    """Top-level keys of a JSON object body; null when the body is not one whole object.
+
+    ``json_object_keys`` stops after the first object.  As the only element of
+    an array, a body with anything else behind that object can't be read.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    ended = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(ended & alone, F.json_object_keys(text))
 
 
 def classify(id_col: Column | str = "id", body: Column | str = "body") -> Column:
@@ -154,7 +160,7 @@ _SCOPES: list[dict] = []
 TITLE_KINDS = ("movie", "series")
 
 
-def _family_column(kinds, resource: str) -> str:
+def family_column(kinds, resource: str) -> str:
     """Staged column holding the documents of ``kinds`` and ``resource``.
 
     Resources other than details share one schema across kinds; movie and
@@ -170,7 +176,8 @@ def _family_column(kinds, resource: str) -> str:
     return f"_doc_details_{wanted.pop()}"
 
 
-def _families() -> list[tuple[str, Column, str]]:
+def document_families() -> list[tuple[str, Column, str]]:
+    """Column name, condition and schema of each family of documents that share a schema."""
     details = F.col("resource") == "details"
     out = [("_doc_details_title", details & F.col("kind").isin(list(TITLE_KINDS)), schemas.TITLE_DETAILS)]
     out += [(f"_doc_details_{k}", details & (F.col("kind") == k), ddl)
@@ -197,7 +204,7 @@ def _stage(scope: dict, landing: DataFrame) -> DataFrame:
     from reelgraph.sources import sinks
     base = [c for c in landing.columns if c != "body"]
     docs = _accepted(landing).select(
-        *base, "_keys", *[F.when(hit, F.from_json("body", ddl)).alias(name) for name, hit, ddl in _families()])
+        *base, "_keys", *[F.when(hit, F.from_json("body", ddl)).alias(name) for name, hit, ddl in document_families()])
     staged = sinks.write_and_read(docs, "decoded_landing", scope["root"])
     scope["staged"].append((landing, staged))
     return staged
@@ -232,7 +239,7 @@ def _staged(landing: DataFrame, kinds, resource: str, dedupe: bool) -> DataFrame
     if dedupe:
         out = deliveries(out)
     base = [c for c in landing.columns if c != "body"]
-    return out.select(*base, "_keys", F.col(_family_column(kinds, resource)).alias("doc"))
+    return out.select(*base, "_keys", F.col(family_column(kinds, resource)).alias("doc"))
 
 
 @contextmanager

@@ -38,8 +38,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_table(df: DataFrame, name: str, root: str | None = None) -> str:
-    """Write ``df`` as a new version of table ``name``; returns the version's path."""
+def write_table(df: DataFrame, name: str, root: str | None = None, folders_by: str | None = None) -> str:
+    """Write ``df`` as a new version of table ``name``; returns the version's path.
+
+    ``folders_by`` names a column each of whose values gets a folder of its own.
+    """
     spark = df.sparkSession
     root = (root or output_root(spark)).rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -47,7 +50,7 @@ def write_table(df: DataFrame, name: str, root: str | None = None) -> str:
     staging = f"{root}/{name}/_staging-{stamp}-{run}"
     final = f"{root}/{name}/v-{stamp}-{run}"
     try:
-        df.write.mode("errorifexists").parquet(staging)
+        df.write.mode("errorifexists").parquet(staging, partitionBy=folders_by)
         fs, src = _fs(spark, staging)
         _, dst = _fs(spark, final)
         if not fs.rename(src, dst):
