@@ -17,6 +17,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelgraph.llm.packing import IDS, SPLIT
 from reelgraph.sources.sinks import output_root
@@ -26,7 +27,7 @@ BLANK = "".join(map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2
 WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 # Bytes of text whose words share one list, and words of such lists that one task encodes at a time.
 BLOCK_BYTES = 16 << 20
-SHARE_WORDS = 1_000_000
+SHARE_WORDS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -72,6 +73,13 @@ def batch_of(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, types[kind]) for column, (_, kind) in zip(zip(*rows), fields)], [name for name, _ in fields])
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, as each may be large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield from batch.slice(i, 1).to_pylist()
+
+
 BLOCK = "block long, doc_ids array<long>, sizes binary, places binary, word_sizes binary, words binary"
 SHARE = "block long, share long, numbers binary, sizes binary, data binary"
 
@@ -124,27 +132,25 @@ def word_ids(stored: DataFrame, shares: int, ranks: str) -> DataFrame:
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = parted(row["word_sizes"], row["words"])
-                share = np.fromiter((crc32(w) % shares for w in words), np.int64, len(words))
-                order = np.argsort(share, kind="stable")
-                for numbers in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
-                    if len(numbers):
-                        yield batch_of([(row["block"], int(share[numbers[0]]), packed(numbers), *joined([words[i] for i in numbers]))], SHARE)
+        for row in rows_of(batches):
+            words = parted(row["word_sizes"], row["words"])
+            share = np.fromiter((crc32(w) % shares for w in words), np.int64, len(words))
+            order = np.argsort(share, kind="stable")
+            for numbers in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
+                if len(numbers):
+                    yield batch_of([(row["block"], int(share[numbers[0]]), packed(numbers), *joined([words[i] for i in numbers]))], SHARE)
 
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, current = encoding(ranks), {}, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["share"] != current:
-                    known, current = {}, row["share"]
-                words = parted(row["sizes"], row["data"])
-                for word in set(words).difference(known):
-                    known[word] = np.array(encoder.encode_ordinary(word.decode()), IDS).tobytes()
-                found = [known[word] for word in words]
-                sizes = np.fromiter(map(len, found), IDS, len(found)) // 4
-                yield batch_of([(row["block"], row["share"], row["numbers"], packed(sizes), packed(np.frombuffer(b"".join(found), IDS)))], SHARE)
+        for row in rows_of(batches):
+            if row["share"] != current:
+                known, current = {}, row["share"]
+            words = parted(row["sizes"], row["data"])
+            for word in set(words).difference(known):
+                known[word] = np.array(encoder.encode_ordinary(word.decode()), IDS).tobytes()
+            found = [known[word] for word in words]
+            sizes = np.fromiter(map(len, found), IDS, len(found)) // 4
+            yield batch_of([(row["block"], row["share"], row["numbers"], packed(sizes), packed(np.frombuffer(b"".join(found), IDS)))], SHARE)
 
     dealt = stored.select("block", "word_sizes", "words").mapInArrow(deal, SHARE)
     return dealt.repartition("share").sortWithinPartitions("share").mapInArrow(encode_words, SHARE)
@@ -192,12 +198,13 @@ def decode(tokens: DataFrame, ranks: str) -> DataFrame:
     that the vocabulary lacks is an error.
     """
 
-    @F.pandas_udf("binary")
-    def text_of(ids):
+    def join_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(ranks)
-        return ids.map(lambda packed: b"".join(map(table.__getitem__, np.frombuffer(packed or b"", IDS).tolist())))
+        for batch in batches:
+            texts = [b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", IDS).tolist())) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "bytes"])
 
-    return tokens.withColumn("bytes", text_of("ids"))
+    return tokens.mapInArrow(join_bytes, T.StructType([*tokens.schema.fields, T.StructField("bytes", T.BinaryType())]))
 
 
 def document_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
