@@ -26,7 +26,7 @@ from reelgraph.sources.sinks import output_root
 BLANK = "".join(map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 # Bytes of text whose words share one list, and words of such lists that one task encodes at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 SHARE_WORDS = 400_000
 
 
@@ -183,7 +183,7 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
         return pa.table([pa.array(block["doc_ids"], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    stored = stored_blocks(documents, 8 + size // (16 * BLOCK_BYTES))
+    stored = stored_blocks(documents, 8 + size // (25 * BLOCK_BYTES))
     # A word has about five bytes, and one in ten words is new to its block.
     found = word_ids(stored, 1 + size // (50 * SHARE_WORDS), ranks).withColumnRenamed("block", "home")
     texts = stored.select("block", "doc_ids", "sizes", "places")
@@ -200,7 +200,7 @@ def decode(tokens: DataFrame, ranks: str) -> DataFrame:
 
     def join_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(ranks)
-        for batch in batches:
+        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
             texts = [b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", IDS).tolist())) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "bytes"])
 
