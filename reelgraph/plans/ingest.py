@@ -148,7 +148,12 @@ CHILD_OWNERS = {
 
 def purge_gone_children(tables: dict[str, DataFrame], landing: DataFrame, kinds: Iterable[str] = tuple(ENTITY_TABLES)) -> dict[str, DataFrame]:
     """Stored children present in ``tables`` less those of entities of ``kinds`` gone upstream; an id counts only with its kind."""
-    gone = L.find_gone(landing, list(kinds)).select(F.col("kind").alias("_kind"), F.col("id").alias("_id"))
+    return without_children_of(tables, L.find_gone(landing, list(kinds)))
+
+
+def without_children_of(tables: dict[str, DataFrame], entities: DataFrame) -> dict[str, DataFrame]:
+    """Stored children present in ``tables`` less those of ``entities`` (``kind``, ``id``)."""
+    gone = entities.select(F.col("kind").alias("_kind"), F.col("id").alias("_id"))
     out = {}
     for name, owners in CHILD_OWNERS.items():
         if name not in tables:
@@ -196,6 +201,45 @@ def ids_to_fetch(landing: DataFrame) -> DataFrame:
     return counted.join(requested, ["kind", "id"], "left_anti")
 
 
+# Documents of a full ingest, as (resource, language).
+NEEDED = {
+    "movie": [("details", None), ("translation", "fr"), ("keywords", None), ("images", None), ("videos", "en"), ("videos", "fr")],
+    "series": [("details", None), ("translation", "fr"), ("keywords", None), ("images", None), ("videos", "en"), ("videos", "fr")],
+    "collection": [("details", None), ("translation", "fr"), ("images", None)],
+    **{kind: [("details", None), ("images", None)] for kind in ("person", "company", "network")},
+}
+
+
+def documents_to_refetch(landing: DataFrame) -> DataFrame:
+    """Needed documents of every requested entity that no accepted delivery has brought.
+
+    ``attempts`` counts the deliveries so far and ``last_outcome`` is that of the
+    latest.  Entities gone upstream need nothing.  A list needs all pages that
+    its latest accepted page 1 asks for.
+    """
+    routed = L.route_landing(landing.where("id > 0")).select(
+        "kind", "id", "resource", F.when(F.col("resource").isin("translation", "videos"), F.col("lang")).alias("lang"),
+        F.when(F.col("kind") == "list", F.col("page")).alias("page"), "seq", "outcome")
+    document = ["kind", "id", "resource", "lang", "page"]
+    tried = routed.groupBy(*document).agg(F.countDistinct("seq").alias("attempts"), F.max_by("outcome", "seq").alias("last_outcome"),
+                                          F.max(F.col("outcome") == L.ACCEPTED).alias("_got"))
+    known = landing.where("id > 0").select("kind", "id").distinct()
+    entities_left = known.where("kind != 'list'").join(L.find_gone(landing), ["kind", "id"], "left_anti")
+    wanted = F.create_map(*[x for kind, docs in NEEDED.items() for x in (F.lit(kind), F.array(*[
+        F.struct(F.lit(resource).alias("resource"), F.lit(lang).cast("string").alias("lang")) for resource, lang in docs]))])
+    needed = entities_left.select("kind", "id", F.inline(wanted[F.col("kind")])).withColumn("page", F.lit(None).cast("int"))
+    pages = L.accepted_documents(landing, "list", "details").where("page = 1").groupBy("id").agg(F.max_by("doc.total_pages", "seq").alias("_total"))
+    lists = known.where("kind = 'list'").join(pages, "id", "left").select(
+        "kind", "id", F.lit("details").alias("resource"), F.lit(None).cast("string").alias("lang"),
+        F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.coalesce("_total", F.lit(1))))).alias("page"))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumns({"_lang": F.coalesce("lang", F.lit("")), "_page": F.coalesce("page", F.lit(0))})
+
+    found = keyed(needed.unionByName(lists)).join(keyed(tried).drop("lang", "page"), ["kind", "id", "resource", "_lang", "_page"], "left")
+    return found.where("_got is null or not _got").select(*document, F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_outcome")
+
+
 def ingest_dimensions(landing: DataFrame, settings: RunSettings) -> dict[str, DataFrame]:
     """Collections with their translations, companies, networks and keywords, with images and stamps."""
     out = ingest_keywords(landing, settings) | ingest_translations(landing, "collection", settings)

@@ -19,7 +19,7 @@ from reelgraph.functions.ids import clean_label, is_valid_qid
 from reelgraph.functions.lists import pipe_list, translate_genres_fr
 from reelgraph.functions.text import BIRTHPLACE_WIDTH, TITLE_WIDTH, clip, strip_spaces
 from reelgraph.operators import children, entities, graph, maintenance, selection
-from reelgraph.plans import enrichment, ingest, replays
+from reelgraph.plans import enrichment, ingest, names, replays, runs
 from reelgraph.settings import RunSettings
 from reelgraph.sources import landing as L
 from reelgraph.sources import responses as R
@@ -414,9 +414,17 @@ def collect_person_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def property_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Every property of the graph with English label and description; written as the property table."""
-    props = graph.property_catalog(_cat(spark, root).triples)
-    return sinks.write_and_read(props, "graph_properties").select("rank", "id_property", "label", "description")
+    """Every property of the graph with English label and description.
+
+    Written as the property table; properties stored earlier stay unless they are found again.
+    """
+    cat = _cat(spark, root)
+    props = sinks.write_and_read(graph.property_catalog(cat.triples), "found_properties")
+    table = props.select("id_property", "label", "description")
+    if cat.has("graph_properties"):
+        table = maintenance.accumulate_children(cat.graph_properties, table, ["id_property"])
+    sinks.write_table(table, "graph_properties")
+    return props.select("rank", "id_property", "label", "description")
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -538,6 +546,30 @@ def graph_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+RUN_CONF = "reelgraph.run.dir"
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps what it has done: under the folder that the session names, to go on from there, or else a fresh one."""
+    named = spark.conf.get(RUN_CONF, None)
+    return f"{named.rstrip('/')}/{job}" if named else _stream_folder(spark, job)
+
+
+def drain_claims_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the claims of movies, series and people, run after run, until nothing is due; says which run did each."""
+    tables = _tables(_cat(spark, root), "movies", "series", "people", "ratings", "triples", "claim_edges")
+    changed, report = runs.drain_claims(tables, _settings(spark), _run_folder(spark, "drain_claims_backlog"))
+    sinks.write_tables(changed)
+    return report
+
+
+def catalogue_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """One full launch: landed documents, upstream deletions, then the claims backlog; returns every entity left."""
+    tables = _tables(_cat(spark, root), "landing", "movies", "series", "people", "ratings", "triples", "claim_edges", *ingest.CHILD_OWNERS)
+    run = runs.ResumableRun(spark, _run_folder(spark, "catalogue_refresh_run"))
+    return runs.catalogue_report(runs.refresh_catalogue(tables, _settings(spark), run))
+
+
 # ---------------------------------------------------------------- stamps, purges
 
 def mark_credits_completed(spark: SparkSession, root: str) -> DataFrame:
@@ -664,6 +696,25 @@ def item_bindings(spark: SparkSession, root: str) -> DataFrame:
     return graph.item_bindings(sinks.write_and_read(ids, "frontier"), tables["triples"])
 
 
+def documents_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of a full ingest that requested entities still lack, with how often each was tried and how that last ended."""
+    return ingest.documents_to_refetch(_cat(spark, root).landing)
+
+
+def entity_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every name under which a movie, series or person can be found, and how many entities share it."""
+    cat = _cat(spark, root)
+    translations = {kind: ingest.ingest_translations(cat.landing, kind, _settings(spark))[name]
+                    for kind, name in ingest.TRANSLATION_TABLES.items() if kind != "collection"}
+    return names.entity_names(_tables(cat, "movies", "series", "people", "graph_movies", "graph_people", "graph_items"), translations)
+
+
+def named_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored claim in words, in English and French."""
+    return names.named_claims(_tables(_cat(spark, root), "claim_edges", "graph_items", "graph_people", "graph_movies", "people", "movies",
+                                      "series", "triples"))
+
+
 def ids_to_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Entities that landed documents mention but whose details were never requested."""
     return ingest.ids_to_fetch(_cat(spark, root).landing)
@@ -788,12 +839,11 @@ def stream_route_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed details documents to movies, series and people as a stream."""
-    from reelgraph.streaming.catalogue import TableVersions, run_catalogue_stream
-    cat = _cat(spark, root)
+    from reelgraph.streaming.catalogue import run_catalogue_stream
     base = _stream_folder(spark, "stream_catalogue_ingest")
-    versions = TableVersions(spark, f"{base}/tables", _tables(cat, "movies", "series", "people"))
-    run_catalogue_stream(spark, table_path(root, "landing"), versions, f"{base}/_checkpoint", _settings(spark))
-    parts = [versions.read(name).select(F.lit(kind).alias("entity"), F.col(key).alias("id"),
+    tables = run_catalogue_stream(spark, table_path(root, "landing"), f"{base}/documents", f"{base}/_checkpoint",
+                                  _tables(_cat(spark, root), "movies", "series", "people"), _settings(spark))
+    parts = [tables[name].select(F.lit(kind).alias("entity"), F.col(key).alias("id"),
                                         F.col("name" if kind == "person" else "title").alias("title"),
                                         "tim_updated", "tim_credits_completed", "tim_images_completed")
              for kind, (name, key) in ingest.ENTITY_TABLES.items()]

@@ -11,6 +11,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgraph.sources import sinks
+
+# With this setting "true", jobs read the newest version that any job wrote of a
+# table, and the catalogue directory only for tables that none has written yet.
+CONTINUE_CONF = "reelgraph.continue"
+
 # Tables a catalogue directory may hold.
 CATALOGUE_TABLES = (
     "landing", "triples", "responses", "movies", "series", "people", "ratings",
@@ -32,7 +38,7 @@ def scan_table(spark: SparkSession, root: str, name: str, columns: Iterable[str]
 
 
 class Catalogue:
-    """Lazy access to the tables of one catalogue directory."""
+    """Lazy access to the tables of one catalogue directory, or to the versions that earlier jobs made of them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -41,13 +47,25 @@ class Catalogue:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return scan_table(self.spark, self.root, name)
+        return self.table(name)
+
+    def _written(self, name: str) -> str | None:
+        """Path of the newest version written, if jobs build on each other."""
+        if self.spark.conf.get(CONTINUE_CONF, "false") != "true":
+            return None
+        return sinks.latest_version(self.spark, name)
 
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-        return scan_table(self.spark, self.root, name, columns)
+        written = self._written(name)
+        if written is None:
+            return scan_table(self.spark, self.root, name, columns)
+        df = self.spark.read.parquet(written)
+        return df if columns is None else df.select(*columns)
 
     def has(self, name: str) -> bool:
-        """True when the catalogue stores table ``name`` (checked on the cluster's file system)."""
+        """True when table ``name`` is stored (checked on the cluster's file system)."""
+        if self._written(name):
+            return True
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(table_path(self.root, name))
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

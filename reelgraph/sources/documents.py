@@ -39,9 +39,12 @@ class DocumentLog:
         """A log of these deliveries, written once and read back."""
         return cls(sinks.write_and_read(decoded(landing), "document_log"))
 
+    def accepted(self) -> DataFrame:
+        return self.table.where(F.col("outcome") == L.ACCEPTED)
+
     def documents(self, kinds: Iterable[str] | str | None, resource: str) -> DataFrame:
         """Accepted documents of some kinds and one resource, as ``doc``."""
-        rows = L.restrict(self.table.where(F.col("outcome") == L.ACCEPTED), kinds, resource)
+        rows = L.restrict(self.accepted(), kinds, resource)
         return rows.select(*BASE, "_keys", F.col(L.family_column(kinds, resource)).alias("doc"))
 
     def deletions(self) -> DataFrame:
@@ -50,4 +53,4 @@ class DocumentLog:
 
     def without_deletions(self) -> "DocumentLog":
         """The same documents, as if nothing had ever been deleted upstream."""
-        return DocumentLog(self.table.where(F.col("outcome") == L.ACCEPTED))
+        return DocumentLog(self.accepted())

@@ -269,6 +269,17 @@ def decoded_once(spark: SparkSession, landing: DataFrame | None = None):
         sinks.remove_folder(spark, root)
 
 
+@contextmanager
+def already_decoded(documents: DataFrame):
+    """Give the jobs that take landed deliveries accepted ``documents`` decoded earlier, one column for each family."""
+    landing = documents.select(*LANDING_KEYS)
+    _SCOPES.append({"root": None, "staged": [(landing, documents)], "views": []})
+    try:
+        yield landing
+    finally:
+        _SCOPES.pop()
+
+
 def present(key: str, keys: Column | str = "_keys") -> Column:
     """True when the document has the top-level key, even with a null value."""
     return F.array_contains(F.col(keys) if isinstance(keys, str) else keys, key)

@@ -63,6 +63,24 @@ def write_table(df: DataFrame, name: str, root: str | None = None, folders_by: s
     return final
 
 
+def versions(spark: SparkSession, name: str, root: str | None = None) -> list[str]:
+    """Paths of all written versions of table ``name``, the oldest first."""
+    fs, place = _fs(spark, f"{(root or output_root(spark)).rstrip('/')}/{name}")
+    if not fs.exists(place):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(place) if s.getPath().getName().startswith("v-"))
+
+
+def latest_version(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    return next(reversed(versions(spark, name, root)), None)
+
+
+def read_parts(spark: SparkSession, name: str, root: str, schema: str) -> DataFrame:
+    """All versions of table ``name`` together: a table that grows by what each run writes."""
+    paths = versions(spark, name, root)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_and_read(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Write a new version of ``name`` and return a DataFrame reading it back."""
     return df.sparkSession.read.parquet(write_table(df, name, root))

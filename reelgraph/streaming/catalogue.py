@@ -1,112 +1,54 @@
-"""Applying newly landed documents to the catalogue as they arrive.
+"""The whole catalogue kept up to date from a stream of landed documents.
 
-Each micro-batch reads the newest version of every catalogue table it touches
-and applies the batch's accepted documents with the same jobs as the batch
-ingest: movies and series with their links, keywords, translations, images,
-videos and credits; people with their filmography credits and images; and the
-collection, company, network and keyword dimensions.  Stored child sets are
-reconciled under their own policies, so applying deliveries batch by batch
-ends where applying them all at once would; the one exception is credits,
-where person documents prune after the title documents of their own batch.
-
-Batches apply in the order they land, and within a batch ``seq`` decides.  A
-delivery copied into a later file is dropped by the stream's de-duplication
-state on ``seq`` (checkpointed with the stream), so an old copy never rolls a
-table back.  The tables are the only other state: a replayed batch re-applies
-the same documents with the same clock, which changes nothing.
-
-List members need every page of a list, which may land in different batches,
-so lists are left to the batch job :func:`reelgraph.plans.ingest.ingest_lists`.
+The stream only decodes documents and appends them to a log (see
+:mod:`reelgraph.streaming.documents`).  The tables follow from the log and the
+tables that were stored before, by delivery number.  So they end up the same
+however deliveries arrive: a document that lands late fills in what no newer
+one has said and overwrites nothing else.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelgraph.plans import ingest
+from reelgraph.operators import entities, maintenance
+from reelgraph.plans import ingest, replays
 from reelgraph.settings import RunSettings
 from reelgraph.sources import landing as L
 from reelgraph.sources import sinks
-from reelgraph.streaming.landing import read_landing_stream
-
-# Tables each title ingest reads: the entity table and its child tables.
-TITLE_TABLES = {kind: (ingest.ENTITY_TABLES[kind][0], *ingest.CASCADES[kind]) for kind in ("movie", "series")}
-PERSON_TABLES = ("people", "person_images", "movie_credits", "series_credits")
-
-
-class TableVersions:
-    """Newest written version of each table under one folder, falling back to a seed table."""
-
-    def __init__(self, spark: SparkSession, root: str, seeds: dict[str, DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.seeds = seeds
-
-    def _latest(self, name: str) -> str | None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v-"))
-        return f"{self.root}/{name}/{names[-1]}" if names else None
-
-    def get(self, name: str) -> DataFrame | None:
-        """The newest version, else the seed, else None when the table does not exist yet."""
-        latest = self._latest(name)
-        return self.spark.read.parquet(latest) if latest else self.seeds.get(name)
+from reelgraph.sources.documents import DocumentLog
+from reelgraph.streaming.documents import follow_landing
 
-    def read(self, name: str) -> DataFrame:
-        df = self.get(name)
-        if df is None:
-            raise KeyError(name)
-        return df
+PROJECTIONS = {"movie": entities.normalize_movies, "series": entities.normalize_series, "person": entities.normalize_people}
+# The stamp that accepted documents of a resource set.
+STAGES = {"details": "credits", "keywords": "keywords", "images": "images", "videos": "videos"}
 
-    def current(self, names) -> dict[str, DataFrame]:
-        """The tables among ``names`` that exist, by name."""
-        found = {n: self.get(n) for n in names}
-        return {n: df for n, df in found.items() if df is not None}
 
-    def write(self, name: str, df: DataFrame) -> str:
-        return sinks.write_table(df, name, self.root)
+def catalogue_tables(log: DocumentLog, stored: dict[str, DataFrame], settings: RunSettings) -> dict[str, DataFrame]:
+    """Every table that documents feed, but for child rows: entities with their stamps, dimensions, translations and list headers.
 
-    def write_all(self, tables: dict[str, DataFrame]) -> None:
-        sinks.write_tables(tables, self.root)
-
-
-def apply_batch(batch: DataFrame, versions: TableVersions, settings: RunSettings) -> None:
-    """Apply one batch of deliveries to every catalogue table and write the new versions.
-
-    Titles and dimensions touch disjoint tables and are written together;
-    people go last, since their filmography upserts and prunes the credits
-    the titles wrote.
+    ``stored`` has the movies, series and people from before the log.
     """
-    first: dict[str, DataFrame] = {}
-    for kind, names in TITLE_TABLES.items():
-        first.update(ingest.ingest_titles(versions.current(names), batch, kind, settings))
-    for kind, (name, _, _) in ingest.DIMENSIONS.items():
-        first.update(ingest.ingest_dimension(batch, kind, settings, versions.get(name), versions.get(f"{kind}_images")))
-    first.update(ingest.ingest_translations(batch, "collection", settings,
-                                            versions.get(ingest.TRANSLATION_TABLES["collection"])))
-    first.update(ingest.ingest_keywords(batch, settings, versions.get("keywords")))
-    versions.write_all(first)
-    versions.write_all(ingest.ingest_people(versions.current(PERSON_TABLES), batch, settings))
-
-
-def _apply_landed(batch: DataFrame, versions: TableVersions, settings: RunSettings) -> None:
-    # The batch is written once and read back: the table jobs then scan Parquet
-    # with pushed-down kind and resource filters instead of re-running the
-    # stream's stateful plan once per table, and a lost executor re-reads files.
-    landed = sinks.write_and_read(batch, "landed_batches", versions.root)
-    # Every body of the batch is parsed once; each ingest's kind view reads that staging.
-    with L.decoded_once(batch.sparkSession, landed):
-        apply_batch(landed, versions, settings)
-
-
-def run_catalogue_stream(spark: SparkSession, source: str, versions: TableVersions, checkpoint: str,
-                         settings: RunSettings, max_files_per_trigger: int | None = None) -> None:
-    """Apply everything landed so far, batch by batch, and stop."""
-    stream = read_landing_stream(spark, source, max_files_per_trigger).dropDuplicates(["seq"])
-    query = (stream.writeStream.foreachBatch(lambda df, _id: _apply_landed(df, versions, settings))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    out = {}
+    for kind, project in PROJECTIONS.items():
+        name, key = ingest.ENTITY_TABLES[kind]
+        table = maintenance.upsert(stored[name], project(log.documents(kind, "details")), [key], audit=settings)
+        stamps = {stage: log.documents(kind, resource).select(F.col("id").alias(key)) for resource, stage in STAGES.items()
+                  if f"tim_{stage}_completed" in table.columns}
+        out[name] = maintenance.mark_stages(table, stamps, key, settings.as_of)
+    with L.already_decoded(log.accepted()) as landing:
+        for kind in ingest.DIMENSIONS:
+            out |= ingest.ingest_dimension(landing, kind, settings)
+        for kind in ingest.TRANSLATION_TABLES:
+            out |= ingest.ingest_translations(landing, kind, settings)
+        out |= ingest.ingest_keywords(landing, settings) | ingest.ingest_list_headers(landing, settings)
+    return out
+
+
+def run_catalogue_stream(spark: SparkSession, source: str, location: str, checkpoint: str, stored: dict[str, DataFrame], settings: RunSettings,
+                         max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Take in everything landed so far and write new versions of all tables; returns them by name."""
+    log = follow_landing(spark, source, location, checkpoint, max_files_per_trigger)
+    tables = sinks.write_and_read_all(catalogue_tables(log, stored, settings) | {"list_members": replays.member_rows(log)})
+    return tables | replays.write_children(log.without_deletions(), settings.zone)

@@ -37,57 +37,42 @@ def test_routing_stream_resumes_without_loss_or_repeats(spark, data_dir, tmp_pat
     assert rejected.count() == batch.where("outcome != 'accepted'").count()
 
 
-def test_catalogue_stream_resumes_and_matches_the_batch_ingest(spark, data_dir, tmp_path):
+def test_catalogue_stream_matches_the_batch_ingest_in_any_order_of_arrival(spark, data_dir, tmp_path):
     import datetime
 
     from reelgraph.plans import ingest
     from reelgraph.settings import RunSettings
     from reelgraph.sources.catalog import Catalogue
-    from reelgraph.streaming.catalogue import TableVersions, run_catalogue_stream
+    from reelgraph.streaming.catalogue import run_catalogue_stream
 
     cat = Catalogue(spark, str(data_dir / "sf0.001"))
     full = cat.landing
-    cuts = full.agg(F.percentile_approx("seq", [1 / 3, 2 / 3])).first()[0]
-    parts = [full.where(F.col("seq") <= cuts[0]), full.where((F.col("seq") > cuts[0]) & (F.col("seq") <= cuts[1])),
-             full.where(F.col("seq") > cuts[1]),
-             # Copies of early deliveries landing last must not roll tables back.
-             full.where(F.col("seq") <= cuts[0]).where(F.col("seq") % 4 == 0)]
+    middle = full.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    # The newer half lands first; the rest follows, with copies of deliveries seen before.
+    parts = [full.where(F.col("seq") > middle), full.where((F.col("seq") <= middle) & (F.col("seq") % 2 == 0)),
+             full.where((F.col("seq") <= middle) & (F.col("seq") % 2 == 1)).unionByName(full.where(F.col("seq") % 9 == 0))]
     staged, source = tmp_path / "staged", tmp_path / "landing"
-    for i, part in enumerate(parts):
-        part.coalesce(1).write.parquet(str(staged / f"part{i}"))
     source.mkdir()
 
     def land(i):
+        parts[i].coalesce(1).write.parquet(str(staged / f"part{i}"))
         shutil.copy(next((staged / f"part{i}").glob("*.parquet")), source / f"part{i}.parquet")
 
     settings = RunSettings(as_of=datetime.datetime(2024, 2, 1, 12))
-    seeds = {n: cat.table(n) for n in ("movies", "series", "people")}
-    versions = TableVersions(spark, str(tmp_path / "tables"), seeds)
+    stored = {n: cat.table(n) for n in ("movies", "series", "people")}
+    places = str(source), str(tmp_path / "log"), str(tmp_path / "checkpoint")
     land(0)
-    run_catalogue_stream(spark, str(source), versions, str(tmp_path / "ck"), settings)
-    for i in (1, 2, 3):
-        land(i)
-    run_catalogue_stream(spark, str(source), versions, str(tmp_path / "ck"), settings, max_files_per_trigger=1)
-
-    # Successive batches of the same deliveries, applied directly.
-    tables = dict(seeds)
-    for part in parts[:3]:
-        for kind in ("movie", "series"):
-            tables.update(ingest.ingest_titles(tables, part, kind, settings))
-        tables.update(ingest.ingest_people(tables, part, settings))
-        tables = {n: spark.createDataFrame(df.collect(), df.schema) for n, df in tables.items()}
-    for name, df in tables.items():
-        assert rows(versions.read(name).select(*df.columns)) == rows(df), name
+    run_catalogue_stream(spark, *places, stored, settings)
+    land(1)
+    land(2)
+    tables = run_catalogue_stream(spark, *places, stored, settings, max_files_per_trigger=1)
 
-    # Apart from credits (person documents prune after the titles of their own
-    # batch), every table equals one ingest of all deliveries at once.
-    at_once = {}
+    at_once = ingest.ingest_dimensions(full, settings) | ingest.ingest_list_headers(full, settings)
     for kind in ("movie", "series"):
-        at_once.update(ingest.ingest_titles(dict(seeds), full, kind, settings))
-    at_once.update(ingest.ingest_people(dict(seeds), full, settings))
-    at_once.update(ingest.ingest_dimension(full, "company", settings))
-    at_once.update(ingest.ingest_keywords(full, settings))
-    for name, df in at_once.items():
-        if name.endswith("_credits"):
-            continue
-        assert rows(versions.read(name).select(*df.columns)) == rows(df), name
+        at_once |= ingest.ingest_titles(dict(stored), full, kind, settings)
+    at_once |= ingest.ingest_people(dict(stored), full, settings)
+    for name in ("movies", "series", "people", "companies", "networks", "collections", "keywords", "lists", "movie_translations",
+                 "series_translations", "collection_translations"):
+        assert rows(tables[name].select(*at_once[name].columns)) == rows(at_once[name]), name
+    genres = tables["children"].where("relation = 'genre' and kind = 'movie'").select("id_owner", "child", "display_order")
+    assert rows(genres) == rows(at_once["movie_genres"].select("id_movie", "child", "display_order"))
