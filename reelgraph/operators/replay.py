@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgraph.sources import sinks
+
 # Deliveries are compared within pieces of 2 ** PIECE_BITS delivery numbers, so
 # that an owner with any number of them is never sorted by one task.
 PIECE_BITS = 20
@@ -84,8 +86,9 @@ def surviving_credits(writes: DataFrame, cuts: DataFrame) -> DataFrame:
     of_people = latest.where("kind = 'person'").select(F.col("id").alias("id_person"), F.col("_cut").alias("_person_cut"))
     left = last.join(of_titles, ["kind", "id_title"], "left").join(of_people, "id_person", "left").where(
         (F.col("seq") >= F.coalesce("_title_cut", F.lit(-2))) & (F.col("seq") >= F.coalesce("_person_cut", F.lit(-2)))).select(*writes.columns)
+    left = sinks.write_and_read(left, "credits_left")
 
-    history = once.join(left.where("not by_title").select(*key), key, "left_semi")
+    history = sinks.write_and_read(once.join(left.where("not by_title").select(*key), key, "left_semi"), "credit_history")
     owners = history.select("kind", F.col("id_title").alias("id"), "seq").unionByName(
         history.select(F.lit("person").alias("kind"), F.col("id_person").alias("id"), "seq"))
     next_cut = next_after(owners, cuts, ["kind", "id"], "next_cut").where("next_cut is not null")

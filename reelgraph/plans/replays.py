@@ -94,7 +94,9 @@ def child_rows(log: DocumentLog, zone: str, stored: dict[str, DataFrame] | None
         field, _ = children.LINK_RELATIONS[relation]
         full = details.where(F.size(F.col(f"doc.{field}")) > 0)
         prunes.append(pruning(full.where("kind = 'series'") if relation == "network" else full, relation))
-    left = surviving_children(_union(writes), listings, _union(prunes), log.deletions())
+    # Written out, as rows are looked at from several sides.
+    written = sinks.write_and_read_all({"child_writes": _union(writes), "child_listings": listings, "child_prunes": _union(prunes).distinct()})
+    left = surviving_children(*written.values(), log.deletions())
     return left.select(*CHILD_KEY, "display_order", *CHILD_VALUES)
 
 
@@ -132,7 +134,8 @@ def credit_rows(log: DocumentLog, stored: DataFrame | None = None) -> DataFrame:
         writes.append(stored.withColumns({"seq": F.lit(STORED).cast("long"), "pos": F.lit(0), "by_title": F.lit(True)}).select(*columns))
     cuts = titles.select("kind", "id", "seq").unionByName(people.select("kind", "id", "seq")).unionByName(
         log.deletions().where(F.col("kind").isin([*TITLES, "person"])))
-    left = surviving_credits(_union(writes).where("id_credit is not null"), cuts)
+    written = sinks.write_and_read_all({"credit_writes": _union(writes).where("id_credit is not null"), "credit_cuts": cuts.distinct()})
+    left = surviving_credits(*written.values())
     return left.select("id_credit", "kind", "id_title", "id_person", *CREDIT_VALUES, "display_order")
 
 

@@ -20,7 +20,13 @@ from reelgraph.sources import sinks
 from reelgraph.sources.documents import DocumentLog
 from reelgraph.streaming.documents import follow_landing
 
-PROJECTIONS = {"movie": entities.normalize_movies, "series": entities.normalize_series, "person": entities.normalize_people}
+# Table, key and projection of each kind of entity.
+ENTITIES = {
+    "movie": ("movies", "id_movie", entities.normalize_movies),
+    "series": ("series", "id_serie", entities.normalize_series),
+    "person": ("people", "id_person", entities.normalize_people),
+    **ingest.DIMENSIONS,
+}
 # The stamp that accepted documents of a resource set.
 STAGES = {"details": "credits", "keywords": "keywords", "images": "images", "videos": "videos"}
 
@@ -28,18 +34,17 @@ STAGES = {"details": "credits", "keywords": "keywords", "images": "images", "vid
 def catalogue_tables(log: DocumentLog, stored: dict[str, DataFrame], settings: RunSettings) -> dict[str, DataFrame]:
     """Every table that documents feed, but for child rows: entities with their stamps, dimensions, translations and list headers.
 
-    ``stored`` has the movies, series and people from before the log.
+    ``stored`` has the movies, series and people from before the log, and
+    perhaps dimensions.
     """
     out = {}
-    for kind, project in PROJECTIONS.items():
-        name, key = ingest.ENTITY_TABLES[kind]
-        table = maintenance.upsert(stored[name], project(log.documents(kind, "details")), [key], audit=settings)
+    for kind, (name, key, project) in ENTITIES.items():
+        before = stored[name] if name in stored else ingest.empty_table(log.table.sparkSession, name)
+        table = maintenance.upsert(before, project(log.documents(kind, "details")), [key], audit=settings)
         stamps = {stage: log.documents(kind, resource).select(F.col("id").alias(key)) for resource, stage in STAGES.items()
                   if f"tim_{stage}_completed" in table.columns}
         out[name] = maintenance.mark_stages(table, stamps, key, settings.as_of)
     with L.already_decoded(log.accepted()) as landing:
-        for kind in ingest.DIMENSIONS:
-            out |= ingest.ingest_dimension(landing, kind, settings)
         for kind in ingest.TRANSLATION_TABLES:
             out |= ingest.ingest_translations(landing, kind, settings)
         out |= ingest.ingest_keywords(landing, settings) | ingest.ingest_list_headers(landing, settings)
