@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -62,13 +63,31 @@ def bucket_keys(x: np.ndarray, tables: int, axes: int, probes: int, seed: int) -
     return np.array(keys)
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, tables_per_axis: int = 8, probes: int = 2, seed: int = 7) -> DataFrame:
+@lru_cache(maxsize=64)
+def tables_needed(length: int, axes: int, probes: int, threshold: float, missed: float, seed: int) -> int:
+    """Tables after which at most a share ``missed`` of the pairs at the threshold has never met.
+
+    The chance to meet in one table falls fast with longer keys and wider
+    vectors, so it is measured on random pairs of just that cosine.
+    """
+    pairs, trials, rng = 256, 12, np.random.default_rng(seed + 1)
+    one, other = rng.normal(size=(2, pairs, length))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+    near = threshold * one + math.sqrt(1 - threshold ** 2) * other
+    a, b = (bucket_keys(x, trials, axes, probes, seed).reshape(trials, -1, pairs) for x in (one, near))
+    meet = (a[:, :, None] == b[:, None]).any((1, 2)).mean()
+    return max(1, math.ceil(math.log(missed) / math.log(1 - min(max(meet, 1e-3), 0.999))))
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, missed: float = 1e-5, probes: int = 5, seed: int = 7) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
     Vectors are linked if their cosine, in double precision, is ``threshold`` or
-    more; every pair that hashing brings together is checked.  With the default
-    tables and probes over 99 in 100 pairs at a cosine of 0.9 meet, and nearly
-    all closer ones.  Equal vectors count as one until the links are counted, so
+    more; every pair that hashing brings together is checked.  About a share of
+    ``missed`` of the pairs just at the threshold never meets, and hardly any
+    closer one, whatever the number and width of the vectors.  Equal vectors count as one until the links are counted, so
     a common vector costs no more than a rare one.
 
     Vectors that are null, empty or zero, or hold null or non-finite numbers,
@@ -80,8 +99,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tables_per_axis: in
     every = every.withColumn("copy", F.when(usable, F.sha2(F.concat_ws(",", F.col("embedding").cast("array<string>")), 256)))
     classes = staged(every.where("copy is not null").groupBy("copy").agg(F.min_by("embedding", "vec_id").alias("embedding"), F.min("vec_id").alias("class_id"),
                                                 F.count(F.lit(1)).alias("copies")), "vector-classes")
-    # Longer keys for more vectors, so that buckets stay small at every size.
-    axes = max(1, math.ceil(math.log(max(classes.count(), 2)) / math.log(128)))
+    number = max(classes.count(), 2)
 
     def unit(column: pd.Series) -> np.ndarray:
         x = np.array(column.tolist(), float)
@@ -91,7 +109,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tables_per_axis: in
     def hash_all(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, group in batch.groupby(batch["embedding"].map(len)):
-                keys = bucket_keys(unit(group["embedding"]), tables_per_axis * axes, axes, probes, seed)
+                # Longer keys for more vectors, so that buckets stay small at every size.
+                axes = max(1, math.ceil(math.log(number) / math.log(max(128, 2 * length))))
+                tables = tables_needed(length, axes, probes, threshold, missed, seed)
+                keys = bucket_keys(unit(group["embedding"]), tables, axes, probes, seed)
                 yield pd.DataFrame({"class_id": np.tile(group["class_id"], len(keys)), "length": np.int32(length), "bucket": keys.ravel()})
 
     keyed = staged(classes.select("class_id", "embedding").mapInPandas(hash_all, "class_id long, length int, bucket long").distinct(), "vector-buckets")

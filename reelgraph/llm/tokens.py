@@ -106,7 +106,8 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: CountCache) -> Dat
     takes them by default.
 
     Null texts are empty and have no tokens.  Repeated rows come back as often
-    as they came.
+    as they came, and ids may be null.  Bytes that are no UTF-8 count as the
+    replacement character.
     """
     with open(tokenizer, "rb") as file:
         version = hashlib.sha256(file.read()).hexdigest()
@@ -123,8 +124,9 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: CountCache) -> Dat
     known = cache.read().where(F.col("tokenizer") == version)
     # One document speaks for each new text, so that only ids and digests meet before texts are read.
     speakers = staged(rows.groupBy("digest").agg(F.min("doc_id").alias("speaker")).join(known, "digest", "left_anti"), "new-texts")
-    new = rows.join(speakers.select(F.col("speaker").alias("doc_id"), F.col("digest").alias("_digest")), "doc_id").where("digest = _digest")
-    new.select("digest", "text").mapInArrow(encode, CountCache.schema).groupBy("digest", "tokenizer").agg(
+    chosen = speakers.select("speaker", F.col("digest").alias("_digest"))
+    new = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("speaker")) & (F.col("digest") == F.col("_digest")))
+    new.select("digest", F.make_valid_utf8("text").alias("text")).mapInArrow(encode, CountCache.schema).groupBy("digest", "tokenizer").agg(
         F.first("n_tokens").alias("n_tokens")).write.mode("append").parquet(cache.location)
     counts = cache.read().where(F.col("tokenizer") == version).select("digest", "n_tokens")
     return rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest").join(counts, "digest").select(

@@ -1,6 +1,20 @@
 import numpy as np
+import pytest
 
-from reelgraph.llm.embeddings import near_vectors
+from reelgraph.llm.embeddings import bucket_keys, near_vectors, tables_needed
+
+
+@pytest.mark.parametrize("length", [64, 384])
+@pytest.mark.parametrize("axes", [1, 2, 3, 4, 5])
+def test_pairs_at_the_threshold_meet_for_all_key_lengths(length, axes):
+    rng = np.random.default_rng(11)
+    one, other = rng.normal(size=(2, 400, length))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    near = 0.9 * one + np.sqrt(0.19) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    tables = tables_needed(length, axes, 5, 0.9, 1e-3, 7)
+    a, b = (bucket_keys(x, tables, axes, 5, 7).reshape(tables, -1, 400) for x in (one, near))
+    assert (a[:, :, None] == b[:, None]).any((0, 1, 2)).mean() >= 0.99
 
 
 def test_links_match_all_pairs(spark):

@@ -34,3 +34,10 @@ def test_only_new_texts_are_encoded(spark):
     again = documents(spark, ["b", prose(9, 1), "b"])
     assert count_tokens(again.union(again), path, cache).count() == 6
     assert cache.read().count() == 4
+
+
+def test_null_ids_and_bytes_that_are_no_text(spark):
+    rows = spark.createDataFrame([(None, "a b"), (None, "a b"), (None, "c"), (1, "a b")], "doc_id long, text string").union(
+        spark.sql("select 2L, cast(unhex('61FF62') as string)"))
+    got = count_tokens(rows, os.path.join(FOLDER, "word_bpe_49k.json"), new_cache(spark)).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in got) == [(0, 1), (0, 3), (0, 3), (1, 3), (2, 3)]
