@@ -164,7 +164,6 @@ def decode_landing(spark: SparkSession, root: str) -> DataFrame:
     dropped, values cast to their declared types).
     """
     from reelgraph.sources import schemas
-    landing = L.deliveries(_cat(spark, root).landing)
     pairs = [(k, "details") for k in schemas.DETAILS_BY_KIND] + [(None, r) for r in schemas.BY_RESOURCE]
     document = None
     for kind, resource in pairs:
@@ -174,8 +173,10 @@ def decode_landing(spark: SparkSession, root: str) -> DataFrame:
         typed = F.to_json(F.from_json("body", schemas.schema_for(kind or "movie", resource)))
         document = F.when(hit, typed) if document is None else document.when(hit, typed)
     keys = L.body_keys()
-    return landing.select("seq", "kind", "resource", "id", keys.alias("present_keys"),
-                          keys.isNull().alias("corrupt"), F.when(keys.isNotNull(), document).alias("document"))
+    # Copies fold after parsing, so that whole bodies never move.
+    return L.deliveries(_cat(spark, root).landing.select(
+        "seq", "kind", "resource", "id", keys.alias("present_keys"), keys.isNull().alias("corrupt"),
+        F.when(keys.isNotNull(), document).alias("document")))
 
 
 def _collapsed(p: DataFrame, keys: list[str]) -> DataFrame:
