@@ -3,7 +3,8 @@
 A graph pattern becomes a filter on the predicate, and a shared variable a
 join.  Joins start from the seed ids so that the large fact table is only
 probed, and label checks are semi joins so that a hot value such as the human
-class never multiplies rows.
+class never multiplies rows.  Facts indexed by subject (see
+:func:`reelgraph.sources.triples.index_by_subject`) are joined without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reelgraph.functions.ids import clean_label, trailing_id
 from reelgraph.functions.lists import pipe_list
+from reelgraph.sources import sinks
 from reelgraph.sources.triples import (ALIAS, CATALOGUE_LANGS, CLAIM, DESCRIPTION, INSTANCE_OF, LABEL,
-                                       PROPERTY_CLASS, TYPE)
+                                       PROPERTY_CLASS, SUBJECT, TYPE, with_subject_id)
 
 # Label languages to fall back on, best first, for each catalogue language.
 LABEL_CHAINS = {
@@ -26,8 +28,7 @@ LABEL_CHAINS = {
 
 def _entity_facts(triples: DataFrame, ids: DataFrame, id_column: str = "id_wikidata") -> DataFrame:
     """Facts whose subject is the entity URI of one of ``ids``."""
-    keyed = triples.withColumn("_sid", trailing_id("s"))
-    return keyed.join(ids.select(F.col(id_column).alias("_sid")).distinct(), "_sid")
+    return with_subject_id(triples).join(ids.select(F.col(id_column).alias(SUBJECT)).distinct(), SUBJECT)
 
 
 def labelled_nodes(triples: DataFrame, lang: str = "en") -> DataFrame:
@@ -44,16 +45,18 @@ def extract_claims(seeds: DataFrame, triples: DataFrame, seeds_bounded: bool = F
     deprecated statements count.  ``seeds_bounded`` marks a top-k seed list
     small enough to broadcast.
     """
-    seed_ids = seeds.select(F.col("id_wikidata").alias("_sid")).distinct()
+    facts = with_subject_id(triples)
+    seed_ids = seeds.select(F.col("id_wikidata").alias(SUBJECT)).distinct()
     if seeds_bounded:
         seed_ids = F.broadcast(seed_ids)
-    # Property definitions do not grow with the data: a bounded broadcast.
-    claim_preds = F.broadcast(
-        triples.where(F.col("p") == CLAIM).select(F.col("s").alias("_prop"), F.col("o").alias("p")).distinct())
-    hop1 = (triples.select("s", "p", "o").join(claim_preds, "p")
-            .withColumn("_sid", trailing_id("s")).join(seed_ids, "_sid")
-            .select(F.col("_sid").alias("id_wikidata"), "_prop", F.col("o").alias("_st")))
-    hop2 = triples.select(F.col("s").alias("_st"), F.col("o").alias("_value")).join(hop1, "_st")
+    # Written out, so that Spark knows the size of the property definitions and broadcasts them only if it is small.
+    claim_preds = sinks.write_and_read(
+        triples.where(F.col("p") == CLAIM).select(F.col("s").alias("_prop"), F.col("o").alias("p")).distinct(), "claim_predicates")
+    hop1 = facts.select(SUBJECT, "p", "o").join(claim_preds, "p").join(seed_ids, SUBJECT).select(
+        F.col(SUBJECT).alias("id_wikidata"), "_prop", F.col("o").alias("_st"), trailing_id("o").alias("_st_id"))
+    # The whole URI is compared as a range: as a second join key it would make Spark shuffle facts that are in buckets by subject id.
+    same_node = (F.col(SUBJECT) == F.col("_st_id")) & F.col("s").between(F.col("_st"), F.col("_st"))
+    hop2 = facts.select(SUBJECT, "s", F.col("o").alias("_value")).join(hop1, same_node)
     edges = hop2.select("id_wikidata", "_prop", "_value").distinct()
     labelled = labelled_nodes(triples)
     edges = edges.join(labelled.withColumnRenamed("_node", "_prop"), "_prop", "left_semi")
@@ -63,12 +66,17 @@ def extract_claims(seeds: DataFrame, triples: DataFrame, seeds_bounded: bool = F
     ).distinct()
 
 
+EDGE = ["id_wikidata", "id_property", "id_item"]
+
+
+def new_claims(edges: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each claim not already stored, as an edge with a null ``id_row``."""
+    return claims.select(*EDGE).join(edges.select(*EDGE), EDGE, "left_anti").select(F.lit(None).cast("bigint").alias("id_row"), *EDGE)
+
+
 def merge_claims(edges: DataFrame, claims: DataFrame) -> DataFrame:
-    """Stored edges unchanged plus each claim not already stored, with a null ``id_row``."""
-    keys = ["id_wikidata", "id_property", "id_item"]
-    new = claims.select(*keys).join(edges.select(*keys), keys, "left_anti")
-    return edges.select("id_row", *keys).unionByName(
-        new.select(F.lit(None).cast("bigint").alias("id_row"), *keys))
+    """Stored edges unchanged plus each claim not already stored."""
+    return edges.select("id_row", *EDGE).unionByName(new_claims(edges, claims))
 
 
 def chain_table(spark, chains: dict[str, list[str]] = LABEL_CHAINS) -> DataFrame:
@@ -90,17 +98,17 @@ def resolve_labels(ids: DataFrame, triples: DataFrame, chains: dict[str, list[st
         hit = F.col("p") == pred
         return F.min_by(F.when(hit, F.col("o")), F.when(hit, F.struct("lang_rank", "o")))
 
-    found = ranked.groupBy("_sid", "chain").agg(best(LABEL).alias("label"), best(DESCRIPTION).alias("description"))
+    found = ranked.groupBy(SUBJECT, "chain").agg(best(LABEL).alias("label"), best(DESCRIPTION).alias("description"))
     every = ids.select(F.col("id_wikidata")).distinct().withColumn(
         "lang", F.explode(F.array(*[F.lit(c) for c in chains])))
-    return every.join(found.withColumnRenamed("_sid", "id_wikidata").withColumnRenamed("chain", "lang"),
+    return every.join(found.withColumnRenamed(SUBJECT, "id_wikidata").withColumnRenamed("chain", "lang"),
                       ["id_wikidata", "lang"], "left").select("id_wikidata", "lang", "label", "description")
 
 
 def lookup_classes(ids: DataFrame, triples: DataFrame) -> DataFrame:
     """Distinct (id, class) from ``wdt:P31`` facts; ids with no class give no row."""
     facts = _entity_facts(triples.where(F.col("p") == INSTANCE_OF), ids)
-    return facts.select(F.col("_sid").alias("id_wikidata"), trailing_id("o").alias("instance_of")).distinct()
+    return facts.select(F.col(SUBJECT).alias("id_wikidata"), trailing_id("o").alias("instance_of")).distinct()
 
 
 def greatest_class(ids: DataFrame, triples: DataFrame) -> DataFrame:
@@ -111,7 +119,7 @@ def greatest_class(ids: DataFrame, triples: DataFrame) -> DataFrame:
 def lookup_aliases(ids: DataFrame, triples: DataFrame, langs=CATALOGUE_LANGS) -> DataFrame:
     """Distinct (id, lang, alias) alternative labels in exactly the given language tags."""
     facts = _entity_facts(triples.where((F.col("p") == ALIAS) & F.col("lang").isin(list(langs))), ids)
-    return facts.select(F.col("_sid").alias("id_wikidata"), "lang", F.col("o").alias("alias")).distinct()
+    return facts.select(F.col(SUBJECT).alias("id_wikidata"), "lang", F.col("o").alias("alias")).distinct()
 
 
 def item_bindings(ids: DataFrame, triples: DataFrame, langs=CATALOGUE_LANGS) -> DataFrame:
@@ -121,7 +129,7 @@ def item_bindings(ids: DataFrame, triples: DataFrame, langs=CATALOGUE_LANGS) ->
     """
     every = ids.select("id_wikidata").distinct().withColumn("lang", F.explode(F.array(*[F.lit(x) for x in langs])))
     classes = _entity_facts(triples.where(F.col("p") == INSTANCE_OF), ids).select(
-        F.col("_sid").alias("id_wikidata"), F.col("o").alias("instance_of")).distinct()
+        F.col(SUBJECT).alias("id_wikidata"), F.col("o").alias("instance_of")).distinct()
     aliases = lookup_aliases(ids, triples, langs).withColumnRenamed("alias", "item_alias")
     return every.join(classes, "id_wikidata", "left").join(aliases, ["id_wikidata", "lang"], "left").select(
         "id_wikidata", "lang", "instance_of", "item_alias")

@@ -39,19 +39,18 @@ OWNERS = {"movie": ("movies", "id_movie"), "series": ("series", "id_serie"),
 
 
 def refresh_claims(tables: dict[str, DataFrame], kind: str, settings: RunSettings, everything: bool = False) -> dict[str, DataFrame]:
-    """Merge the claims of the due entities into the edge table and stamp them.
+    """Find the claims of the due entities and stamp these, with claims or not.
 
-    Every selected entity is stamped, with claims or not.  Edges are only
-    added, never pruned or de-duplicated.
+    Returns the owner table, and as ``new_claims`` the edges to add to the edge
+    table: those are only ever added, never pruned or de-duplicated.
     """
     due = due_for_claims(kind, tables, settings, everything)
     # Top-k work queues have a fixed row bound and are broadcast; the watchlist
     # has none, so its join is left to the measured sizes of adaptive execution.
     claims = graph.extract_claims(due.select("id_wikidata"), tables["triples"], seeds_bounded=kind != "watchlist" and not everything)
-    edges = graph.merge_claims(tables["claim_edges"], claims)
     owner_table, key = OWNERS[kind]
     stamped = maintenance.mark_completed(tables[owner_table], due.select(key), key, "wikidata", settings.as_of)
-    return {"claim_edges": edges, owner_table: stamped}
+    return {"new_claims": graph.new_claims(tables["claim_edges"], claims), owner_table: stamped}
 
 
 def refresh_aliases(tables: dict[str, DataFrame], kind: str, settings: RunSettings,

@@ -8,6 +8,7 @@ DataFrame.  Jobs that change tables write new table versions under
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -450,9 +451,14 @@ def dedup_claim_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _refresh_claims(spark: SparkSession, root: str, kind: str, names: tuple[str, ...]) -> DataFrame:
-    tables = _tables(_cat(spark, root), *names)
+    cat = _cat(spark, root)
+    tables = _tables(cat, *names)
     out = enrichment.refresh_claims(tables, kind, _settings(spark))
-    return _write_select(out, "claim_edges", ["id_row", "id_wikidata", "id_property", "id_item"])
+    # Edges before stamps: an entity that has its stamp isn't due again.
+    edges, new = tables["claim_edges"].select("id_row", *graph.EDGE), out.pop("new_claims")
+    merged = sinks.add_rows(edges, new, "claim_edges") if cat.continues else sinks.write_and_read(edges.unionByName(new), "claim_edges")
+    sinks.write_tables(out)
+    return merged
 
 
 def refresh_movie_claims(spark: SparkSession, root: str) -> DataFrame:
@@ -514,11 +520,15 @@ def graph_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     Order: frontier items, watchlist, people, movie and series claims, then
     movie and person aliases, class backfill, promotion and edge
     de-duplication.  Returns one row per step and table with its row count.
+    The graph is written once in buckets for all look-ups, and refreshes write
+    only the edges that are new.
     """
     settings = _settings(spark)
     names = ("movies", "series", "people", "watchlist", "ratings", "triples", "claim_edges",
              "graph_items", "graph_movies", "graph_people")
     tables = _tables(_cat(spark, root), *names)
+    index = f"{sinks.output_root(spark)}/graph-{uuid.uuid4().hex}"
+    tables["triples"] = T.index_by_subject(tables["triples"], index)
     steps = [
         ("items", lambda t: enrichment.refresh_items(t, settings, limit=None)),
         ("watchlist_claims", lambda t: enrichment.refresh_claims(t, "watchlist", settings, everything=True)),
@@ -534,10 +544,16 @@ def graph_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     reports = []
     for i, (step, job) in enumerate(steps, start=1):
         # Writing between steps cuts the lineage of the chained plans.
-        written = sinks.write_and_read_all(job(tables))
+        changed = job(tables)
+        edges = {}
+        if "new_claims" in changed:
+            stored = tables["claim_edges"].select("id_row", *graph.EDGE)
+            edges["claim_edges"] = sinks.add_rows(stored, changed.pop("new_claims"), "claim_edges")
+        written = edges | sinks.write_and_read_all(changed)
         tables.update(written)
         counts = sinks.write_tables({f"{name}_count_{i}": df.groupBy().count() for name, df in written.items()})
         reports.extend((i, step, name, counts[f"{name}_count_{i}"]) for name in written)
+    sinks.remove_folder(spark, index)
     rows = [spark.read.parquet(path).select(F.lit(i).alias("step"), F.lit(step).alias("step_name"),
                                             F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
             for i, step, name, path in reports]

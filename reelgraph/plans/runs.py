@@ -19,9 +19,10 @@ from reelgraph.settings import RunSettings
 from reelgraph.sources import landing as L
 from reelgraph.sources import sinks
 from reelgraph.sources.documents import DocumentLog
+from reelgraph.sources.triples import index_by_subject
 
 CLAIM_BATCHES = {"movie": selection.MOVIES_BATCH, "series": selection.SERIES_BATCH, "person": selection.PEOPLE_BATCH}
-EDGE = ["id_wikidata", "id_property", "id_item"]
+EDGE = graph.EDGE
 STAMPS = "entity string, id bigint, id_wikidata string, run int, claims bigint"
 
 
@@ -33,13 +34,14 @@ def drain_claims(tables: dict[str, DataFrame], settings: RunSettings, folder: st
     ``id``, ``id_wikidata``, the ``run`` that stamped it (from 1 for each kind)
     and its number of ``claims``.
 
-    The queue and its claims are found once, in one pass over the graph.  Each
+    The queue and its claims are found once, in a graph indexed by subject.  Each
     run then appends only the edges that are new and its own stamps to
     ``folder``, edges first; what is stamped there is no longer due.  On a large
     catalogue, ask for large ``batches``: every run costs a few small jobs.
     """
     spark = tables["claim_edges"].sparkSession
     added = f"{', '.join(f'{c} string' for c in EDGE)}"
+    triples = index_by_subject(tables["triples"], folder)
     for kind, size in batches.items():
         owner, key = OWNERS[kind]
         stamps = sinks.read_parts(spark, "claim_stamps", folder, STAMPS).where(F.col("entity") == kind)
@@ -49,7 +51,7 @@ def drain_claims(tables: dict[str, DataFrame], settings: RunSettings, folder: st
         # An entity with several ratings is refreshed when the first one's turn comes.
         turns = queue.groupBy("id", "id_wikidata").agg(F.min("rank").alias("turn"))
         queue = sinks.write_and_read(queue.select("rank", "id").join(turns, "id"), f"{kind}_queue", folder)
-        claims = sinks.write_and_read(graph.extract_claims(queue.select("id_wikidata"), tables["triples"]), f"{kind}_claims", folder)
+        claims = sinks.write_and_read(graph.extract_claims(queue.select("id_wikidata"), triples), f"{kind}_claims", folder)
         counts = claims.groupBy("id_wikidata").agg(F.count(F.lit(1)).alias("claims"))
         known = tables["claim_edges"].select(*EDGE).unionByName(sinks.read_parts(spark, "added_claims", folder, added))
         new = sinks.write_and_read(claims.join(known, EDGE, "left_anti"), f"{kind}_new_claims", folder)

@@ -49,17 +49,21 @@ class Catalogue:
             raise AttributeError(name)
         return self.table(name)
 
+    @property
+    def continues(self) -> bool:
+        """True if jobs build on each other."""
+        return self.spark.conf.get(CONTINUE_CONF, "false") == "true"
+
     def _written(self, name: str) -> str | None:
         """Path of the newest version written, if jobs build on each other."""
-        if self.spark.conf.get(CONTINUE_CONF, "false") != "true":
-            return None
-        return sinks.latest_version(self.spark, name)
+        return sinks.latest_version(self.spark, name) if self.continues else None
 
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
         written = self._written(name)
-        if written is None:
-            return scan_table(self.spark, self.root, name, columns)
-        df = self.spark.read.parquet(written)
+        df = scan_table(self.spark, self.root, name) if written is None else self.spark.read.parquet(written)
+        added = sinks.additions(self.spark, name) if self.continues else []
+        if added:
+            df = df.unionByName(self.spark.read.schema(df.schema).parquet(*added))
         return df if columns is None else df.select(*columns)
 
     def has(self, name: str) -> bool:

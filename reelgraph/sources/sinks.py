@@ -38,17 +38,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_table(df: DataFrame, name: str, root: str | None = None, folders_by: str | None = None) -> str:
+VERSION, ADDITION = "v-", "a-"
+
+
+def write_table(df: DataFrame, name: str, root: str | None = None, folders_by: str | None = None, mark: str = VERSION) -> str:
     """Write ``df`` as a new version of table ``name``; returns the version's path.
 
     ``folders_by`` names a column each of whose values gets a folder of its own.
+    With the mark ``ADDITION``, the rows are added to the newest version instead.
     """
     spark = df.sparkSession
     root = (root or output_root(spark)).rstrip("/")
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     run = uuid.uuid4().hex[:12]
     staging = f"{root}/{name}/_staging-{stamp}-{run}"
-    final = f"{root}/{name}/v-{stamp}-{run}"
+    final = f"{root}/{name}/{mark}{stamp}-{run}"
     try:
         df.write.mode("errorifexists").parquet(staging, partitionBy=folders_by)
         fs, src = _fs(spark, staging)
@@ -63,18 +67,32 @@ def write_table(df: DataFrame, name: str, root: str | None = None, folders_by: s
     return final
 
 
-def versions(spark: SparkSession, name: str, root: str | None = None) -> list[str]:
-    """Paths of all written versions of table ``name``, the oldest first."""
+def versions(spark: SparkSession, name: str, root: str | None = None, mark: str = VERSION) -> list[str]:
+    """Paths of all written versions of table ``name``, or of all additions to it, the oldest first."""
     fs, place = _fs(spark, f"{(root or output_root(spark)).rstrip('/')}/{name}")
     if not fs.exists(place):
         return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(place) if s.getPath().getName().startswith("v-"))
+    return sorted(s.getPath().toString() for s in fs.listStatus(place) if s.getPath().getName().startswith(mark))
 
 
 def latest_version(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     return next(reversed(versions(spark, name, root)), None)
 
 
+def additions(spark: SparkSession, name: str, root: str | None = None) -> list[str]:
+    """Paths of what was added to table ``name`` since its newest version was written."""
+    def written_at(path: str) -> str:
+        return path.rsplit("/", 1)[1].split("-", 1)[1]
+
+    newest = latest_version(spark, name, root)
+    return [path for path in versions(spark, name, root, ADDITION) if newest is None or written_at(path) > written_at(newest)]
+
+
+def add_rows(stored: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """``stored`` with ``rows``, of which only ``rows`` are written, as an addition to table ``name``."""
+    return stored.unionByName(rows.sparkSession.read.parquet(write_table(rows, name, mark=ADDITION)))
+
+
 def read_parts(spark: SparkSession, name: str, root: str, schema: str) -> DataFrame:
     """All versions of table ``name`` together: a table that grows by what each run writes."""
     paths = versions(spark, name, root)
