@@ -47,8 +47,10 @@ def balance(cells: DataFrame, constraints: list[str], targets: list[dict], turns
 
     ``cells`` has the tokens of each combination of the constraint columns: all
     its documents share a rate, so the sums suffice.  Each turn computes the
-    gradient and the Hessian on the executors; the driver holds one number per
-    constraint value and solves for the step, halved while it doesn't help.
+    gradient and the Hessian on the executors; the driver solves for the step,
+    halved while it doesn't help.  The values of one constraint column never
+    overlap, so its Hessian is diagonal, and the driver holds a few numbers per
+    value.  Several columns take a matrix of all values by all values.
     """
     names = [(i, v) for i, t in enumerate(targets) for v in t if t[v] > 0]
     goal, place = np.array([targets[i][v] for i, v in names]), {n: k for k, n in enumerate(names)}
@@ -62,27 +64,35 @@ def balance(cells: DataFrame, constraints: list[str], targets: list[dict], turns
             yield pd.concat([pd.DataFrame({"a": a[live], "b": b[live], "tokens": tokens}) for a in member for b in member])
 
     def derivatives(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Gradient, Newton's step and value of the dual."""
         found = cells.mapInPandas(lambda x: sums(x, at), "a int, b int, tokens double").groupBy("a", "b").agg(
             F.sum("tokens").alias("tokens")).toPandas()
-        hessian = np.zeros((len(goal), len(goal)))
-        hessian[found["a"], found["b"]] = found["tokens"]
-        reached = np.diag(hessian)
+        own = found[found["a"] == found["b"]]
+        reached = np.zeros(len(goal))
+        reached[own["a"]] = own["tokens"]
+        gradient = reached - goal
+        if len(constraints) == 1:
+            step = gradient / reached
+        else:
+            hessian = np.zeros((len(goal), len(goal)))
+            hessian[found["a"], found["b"]] = found["tokens"]
+            step = np.linalg.lstsq(hessian, gradient, rcond=None)[0]
         first = sum(reached[k] for k, (i, _) in enumerate(names) if i == 0)
-        return reached - goal, hessian, first - goal @ at
+        return gradient, step, first - goal @ at
 
     at = np.zeros(len(goal))
     if len(at):
-        gradient, hessian, value = derivatives(at)
+        gradient, step, value = derivatives(at)
         for _ in range(turns):
             if np.abs(gradient).max() <= tolerance * scale:
                 break
-            step, size = np.linalg.lstsq(hessian, gradient, rcond=None)[0], 1.0
+            size = 1.0
             while True:
                 new = derivatives(at - size * step)
                 if new[2] <= value + 1e-9 * scale or size < 1e-6:
                     break
                 size /= 2
-            at, (gradient, hessian, value) = at - size * step, new
+            at, (gradient, step, value) = at - size * step, new
     out = [dict.fromkeys(t, -math.inf) for t in targets]
     for (i, v), x in zip(names, at):
         out[i][v] = float(x)
@@ -115,7 +125,7 @@ def mix(documents: DataFrame, weigh=None, cap: float = 3.0) -> DataFrame:
 
     def settle(pdf: pd.DataFrame) -> pd.DataFrame:
         """Copies beyond the whole part of the rate, for each size of one source, from the largest."""
-        pdf = pdf.sort_values(["size", "part"], ascending=[False, True])
+        pdf = pdf.sort_values("size", ascending=False)
         source = pdf["source"].iloc[0]
         rate = rates[None if pd.isna(source) else source]
         rest, owed, extra = rate - math.floor(rate + 1e-9), 0.0, []
@@ -126,9 +136,16 @@ def mix(documents: DataFrame, weigh=None, cap: float = 3.0) -> DataFrame:
             extra.append(k)
         return pdf.assign(extra=extra, whole=math.floor(rate + 1e-9))
 
-    # One row per source, size and part: bounded by the length of the longest text, not by the corpus.
-    extra = sized.groupBy("source", "size", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("source").applyInPandas(
-        settle, "source string, size long, part int, n long, extra long, whole int")
+    # One row per source and size: bounded by the length of the longest text, not by the corpus.
+    parts = staged(sized.groupBy("source", "size", "part").agg(F.count(F.lit(1)).alias("n")), "size-parts")
+    settled = parts.groupBy("source", "size").agg(F.sum("n").alias("n")).groupBy("source").applyInPandas(
+        settle, "source string, size long, n long, extra long, whole int").select(
+            F.col("source").alias("_of"), F.col("size").alias("_length"), "extra", "whole")
+    # The extra copies of a size go to its parts in turn, each up to its number of documents.
+    before = F.sum("n").over(Window.partitionBy("source", "size").orderBy("part")) - F.col("n")
+    extra = parts.withColumn("before", before).join(
+        settled, F.col("source").eqNullSafe(F.col("_of")) & (F.col("size") == F.col("_length"))).withColumn(
+            "extra", F.greatest(F.lit(0), F.least("n", F.col("extra") - F.col("before"))))
     facts = sized.sparkSession.createDataFrame(
         [(s, int(sizes[s]), float(targets[s])) for s in sources], "name string, source_size long, target double")
     extra = staged(extra.join(facts, extra.source.eqNullSafe(facts.name)).select(

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -28,9 +29,16 @@ def test_taken_words_meet_the_targets(spark):
     assert sorted(rows) == sorted(mix(documents(spark, texts, sources)).collect())
 
 
+def test_many_sources_are_balanced_without_a_matrix_of_them(spark):
+    n = 100_000
+    cells = spark.range(n).selectExpr("concat('s', id) source", "1 + id % 50 tokens")
+    goals = {f"s{i}": (1 + i % 50) * (0.5 + i % 5 / 2) for i in range(n)}
+    found = balance(cells, ["source"], [goals])[0]
+    assert all(abs((1 + i % 50) * math.exp(found[f"s{i}"]) / goals[f"s{i}"] - 1) < 1e-3 for i in range(n))
+
+
 def test_overlapping_constraints_are_met_together(spark):
     cells = spark.createDataFrame([("a", "x", 100), ("a", "y", 300), ("b", "x", 500), ("b", "y", 50)], "source string, lang string, tokens long")
-    import math
     by_source, by_lang = balance(cells, ["source", "lang"], [{"a": 600, "b": 350}, {"x": 400, "y": 550}])
     taken = {(r.source, r.lang): r.tokens * math.exp(by_source[r.source] + by_lang[r.lang]) for r in cells.collect()}
     assert taken["a", "x"] + taken["a", "y"] == pytest.approx(600)
