@@ -2,6 +2,10 @@
 
 Each stage works on all that the one before it kept, and is written out before
 the next begins, so that a lost executor costs one stage at most.
+
+Ids should be unique.  Rows that share an id are one document, which stays or
+goes as a whole.  Rows without an id can't be told apart, so after grading they
+all stay, once each.  Null texts are empty, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -41,9 +45,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as many times as the mix takes it, which may be none."""
-    copies = mix(docs).where("copies > 0 and doc_id is not null").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """Each document as many times as the mix takes it, which may be none; rows without an id once."""
+    copies = mix(docs).where("copies > 0 or doc_id is null").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = copies.select(F.col("doc_id").alias("_id"), F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("_copies")).alias("_copies"))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
