@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,30 @@ from reelgraph.sources.triples import index_by_subject
 CLAIM_BATCHES = {"movie": selection.MOVIES_BATCH, "series": selection.SERIES_BATCH, "person": selection.PEOPLE_BATCH}
 EDGE = graph.EDGE
 STAMPS = "entity string, id bigint, id_wikidata string, run int, claims bigint"
+ADDED = ", ".join(f"{c} string" for c in EDGE) + ", run int"
+# Runs that are written together at most, and ranks of a queue that are looked at together.
+RUNS_AT_ONCE = 1024
+WINDOW = 1_000_000
+
+
+def run_ends(queue: DataFrame, size: int, window: int = WINDOW) -> np.ndarray:
+    """The ``rank`` at which each run ends that takes the next ``size`` rows of ``queue``.
+
+    A row whose entity an earlier run has refreshed (``turn`` is the rank of the
+    entity's first row) takes no place in a run.  Only ranks of such further
+    rows are looked at one by one, those of ``window`` ranks at a time.
+    """
+    total = queue.agg(F.max("rank")).first()[0] or 0
+    ends, done, end = [], 0, size
+    for start in range(0, total, window):
+        further = queue.where(F.col("rank").between(start + 1, start + window) & (F.col("rank") > F.col("turn"))).select("rank", "turn").toArrow()
+        for rank, turn in zip(*(c.to_pylist() for c in further.sort_by("rank").columns)):
+            while rank > end:
+                ends.append(end)
+                done, end = end, end + size
+            if turn <= done:
+                end += 1
+    return np.array([*ends, *range(end, total + size, size)], np.int64)
 
 
 def drain_claims(tables: dict[str, DataFrame], settings: RunSettings, folder: str,
@@ -34,48 +60,51 @@ def drain_claims(tables: dict[str, DataFrame], settings: RunSettings, folder: st
     ``id``, ``id_wikidata``, the ``run`` that stamped it (from 1 for each kind)
     and its number of ``claims``.
 
-    The queue and its claims are found once, in a graph indexed by subject.  Each
-    run then appends only the edges that are new and its own stamps to
-    ``folder``, edges first; what is stamped there is no longer due.  On a large
-    catalogue, ask for large ``batches``: every run costs a few small jobs.
+    The queue, its claims and the run of each entity are found once, in a graph
+    indexed by subject.  Runs then append only the edges that are new and their
+    own stamps to ``folder``, edges first; what is stamped there is no longer
+    due.  Both name their run, so the state after each can be read.  The first
+    run is written by itself, and then twice as many together each time, up to
+    ``RUNS_AT_ONCE``: a long backlog takes few jobs, and a stop loses little.
     """
     spark = tables["claim_edges"].sparkSession
-    added = f"{', '.join(f'{c} string' for c in EDGE)}"
     triples = index_by_subject(tables["triples"], folder)
     for kind, size in batches.items():
         owner, key = OWNERS[kind]
         stamps = sinks.read_parts(spark, "claim_stamps", folder, STAMPS).where(F.col("entity") == kind)
-        run = stamps.agg(F.max("run")).first()[0] or 0
+        before = stamps.agg(F.max("run")).first()[0] or 0
         left = tables[owner].join(stamps.select(F.col("id").alias(key)), key, "left_anti")
         queue = due_for_claims(kind, {**tables, owner: left}, settings, everything=True).select("rank", F.col(key).alias("id"), "id_wikidata")
         # An entity with several ratings is refreshed when the first one's turn comes.
         turns = queue.groupBy("id", "id_wikidata").agg(F.min("rank").alias("turn"))
-        queue = sinks.write_and_read(queue.select("rank", "id").join(turns, "id"), f"{kind}_queue", folder)
+        queue = sinks.write_and_read(queue.join(turns, ["id", "id_wikidata"]), f"{kind}_queue", folder)
+        ends = run_ends(queue, size)
+
+        @F.pandas_udf("int")
+        def run_of(turn: pd.Series) -> pd.Series:
+            return pd.Series(np.searchsorted(ends, turn) + before + 1)
+
         claims = sinks.write_and_read(graph.extract_claims(queue.select("id_wikidata"), triples), f"{kind}_claims", folder)
         counts = claims.groupBy("id_wikidata").agg(F.count(F.lit(1)).alias("claims"))
-        known = tables["claim_edges"].select(*EDGE).unionByName(sinks.read_parts(spark, "added_claims", folder, added))
-        new = sinks.write_and_read(claims.join(known, EDGE, "left_anti"), f"{kind}_new_claims", folder)
-        done = 0
-        while True:
-            last = queue.where(F.col("turn") > done).orderBy("rank").limit(size).agg(F.max("rank")).first()[0]
-            if last is None:
-                break
-            run += 1
-            turn = queue.where((F.col("turn") > done) & (F.col("turn") <= last)).select("id", "id_wikidata").distinct()
-            before = queue.where(F.col("turn") <= done).select("id_wikidata")
-            edges = new.join(turn, "id_wikidata", "left_semi").join(before, "id_wikidata", "left_anti")
-            sinks.write_table(edges.select(*EDGE), "added_claims", folder)
-            sinks.write_table(turn.join(counts, "id_wikidata", "left").select(
-                F.lit(kind).alias("entity"), "id", "id_wikidata", F.lit(run).alias("run"), F.coalesce("claims", F.lit(0)).alias("claims")),
-                "claim_stamps", folder)
-            done = last
+        due = sinks.write_and_read(queue.where("rank = turn").withColumn("run", run_of("turn")).join(counts, "id_wikidata", "left").select(
+            F.lit(kind).alias("entity"), "id", "id_wikidata", "run", F.coalesce("claims", F.lit(0)).alias("claims")), f"{kind}_due", folder)
+        known = tables["claim_edges"].select(*EDGE).unionByName(sinks.read_parts(spark, "added_claims", folder, ADDED).select(*EDGE))
+        # Entities may share a graph id; the first run that meets it adds its edges.
+        new = sinks.write_and_read(claims.join(known, EDGE, "left_anti").join(
+            due.groupBy("id_wikidata").agg(F.min("run").alias("run")), "id_wikidata").select(*EDGE, "run"), f"{kind}_new_claims", folder)
+        last, together = due.agg(F.max("run")).first()[0] or 0, 1
+        while before < last:
+            these = F.col("run").between(before + 1, before + together)
+            sinks.write_table(new.where(these), "added_claims", folder)
+            sinks.write_table(due.where(these), "claim_stamps", folder)
+            before, together = before + together, min(2 * together, RUNS_AT_ONCE)
     stamps = sinks.read_parts(spark, "claim_stamps", folder, STAMPS)
     out = {}
     for kind in batches:
         owner, key = OWNERS[kind]
         ids = stamps.where(F.col("entity") == kind).select(F.col("id").alias(key))
         out[owner] = maintenance.mark_completed(tables[owner], ids, key, "wikidata", settings.as_of)
-    new = sinks.read_parts(spark, "added_claims", folder, added).select(F.lit(None).cast("bigint").alias("id_row"), *EDGE)
+    new = sinks.read_parts(spark, "added_claims", folder, ADDED).select(F.lit(None).cast("bigint").alias("id_row"), *EDGE)
     out["claim_edges"] = tables["claim_edges"].select("id_row", *EDGE).unionByName(new)
     return out, stamps
 

@@ -1,5 +1,7 @@
 """Jobs that build on each other's tables: the claims backlog, the full refresh, and single jobs in turn."""
 
+import random
+
 import pytest
 from helpers import rows
 from plain_replay import Catalogue as PlainCatalogue
@@ -57,6 +59,29 @@ def test_backlog_is_drained_as_by_single_refreshes(spark, backlog, tmp_path):
     assert rows(added) == rows(found.join(known, runs.EDGE, "left_anti"))
 
 
+def test_runs_end_where_they_would_one_after_another(spark):
+    rng, size = random.Random(5), 7
+    # Made-up entities with up to six ratings each, in random order.
+    order = [entity for entity in range(90) for _ in range(rng.randrange(1, 7))]
+    rng.shuffle(order)
+    queue = [(rank, order.index(entity) + 1) for rank, entity in enumerate(order, start=1)]
+    left, expected = queue, []
+    while left:
+        expected.append(left[:size][-1][0])
+        left = [r for r in left if r[1] > expected[-1]]
+    for window in (10, 1000):
+        ends = runs.run_ends(spark.createDataFrame(queue, "rank int, turn int").repartition(3), size, window).tolist()
+        assert ends[:len(expected) - 1] == expected[:-1] and ends[len(expected) - 1] >= expected[-1]
+
+
+def test_many_runs_take_few_writes(backlog, tmp_path, monkeypatch):
+    write, calls = sinks.write_table, []
+    monkeypatch.setattr(sinks, "write_table", lambda df, name, *more: calls.append(name) or write(df, name, *more))
+    _, report = runs.drain_claims(backlog, SETTINGS, str(tmp_path), {"movie": 1})
+    assert sorted(r.run for r in report.collect()) == list(range(1, report.count() + 1))
+    assert report.count() > 20 and calls.count("claim_stamps") < 8
+
+
 def test_a_stopped_backlog_goes_on_where_it_was(spark, backlog, tmp_path, monkeypatch):
     write, calls = sinks.write_table, []
 
