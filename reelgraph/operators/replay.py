@@ -79,8 +79,7 @@ def surviving_credits(writes: DataFrame, cuts: DataFrame) -> DataFrame:
     """
     key = ["kind", "id_credit"]
     values = [c for c in writes.columns if c not in (*key, "seq")]
-    once = writes.groupBy(*key, "seq").agg(F.max_by(F.struct(*values), F.col("pos")).alias("_w")).select(*key, "seq", "_w.*")
-    last = once.groupBy(*key).agg(F.max_by(F.struct("seq", *values), F.col("seq")).alias("_w")).select(*key, "_w.*")
+    last = writes.groupBy(*key).agg(F.max_by(F.struct("seq", *values), F.struct("seq", "pos")).alias("_w")).select(*key, "_w.*")
     latest = cuts.groupBy("kind", "id").agg(F.max("seq").alias("_cut"))
     of_titles = latest.select("kind", F.col("id").alias("id_title"), F.col("_cut").alias("_title_cut"))
     of_people = latest.where("kind = 'person'").select(F.col("id").alias("id_person"), F.col("_cut").alias("_person_cut"))
@@ -88,7 +87,9 @@ def surviving_credits(writes: DataFrame, cuts: DataFrame) -> DataFrame:
         (F.col("seq") >= F.coalesce("_title_cut", F.lit(-2))) & (F.col("seq") >= F.coalesce("_person_cut", F.lit(-2)))).select(*writes.columns)
     left = sinks.write_and_read(left, "credits_left")
 
-    history = sinks.write_and_read(once.join(left.where("not by_title").select(*key), key, "left_semi"), "credit_history")
+    # Only credits that a person document wrote last need their earlier writes.
+    history = sinks.write_and_read(writes.join(left.where("not by_title").select(*key), key, "left_semi").groupBy(*key, "seq").agg(
+        F.max_by(F.struct(*values), F.col("pos")).alias("_w")).select(*key, "seq", "_w.*"), "credit_history")
     owners = history.select("kind", F.col("id_title").alias("id"), "seq").unionByName(
         history.select(F.lit("person").alias("kind"), F.col("id_person").alias("id"), "seq"))
     next_cut = next_after(owners, cuts, ["kind", "id"], "next_cut").where("next_cut is not null")

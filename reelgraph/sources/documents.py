@@ -21,10 +21,11 @@ BASE = ["kind", "resource", "id", "lang", "page", "seq"]
 
 def decoded(landing: DataFrame) -> DataFrame:
     """The rows of a log: each body parsed once, against the schema of its family, into that family's column."""
-    kept = landing.select(*BASE, "body", L.outcome().alias("outcome")).where(
-        (F.col("outcome") == L.ACCEPTED) | ((F.col("outcome") == L.GONE) & (F.col("resource") == "details")))
+    # Spark moves no filter below a generator, so that bodies are classified once and not again for the filter.
+    classified = landing.select(*BASE, "body", F.inline(F.array(L.classify())))
     accepted = F.col("outcome") == L.ACCEPTED
-    return kept.select(*BASE, "outcome", L.body_keys().alias("_keys"),
+    kept = classified.where(accepted | ((F.col("outcome") == L.GONE) & (F.col("resource") == "details")))
+    return kept.select(*BASE, "outcome", F.col("keys").alias("_keys"),
                        *[F.when(accepted & family, F.from_json("body", ddl)).alias(name) for name, family, ddl in L.document_families()])
 
 

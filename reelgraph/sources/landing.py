@@ -44,12 +44,13 @@ def body_keys(body: Column | str = "body") -> Column:
 
 
 def classify(id_col: Column | str = "id", body: Column | str = "body") -> Column:
-    """``struct(outcome, status_code)`` of a delivery, parsing the body's keys once.
+    """``struct(outcome, status_code, keys)`` of a delivery, parsing the body's keys once.
 
     outcome, first match wins: bad_id, malformed (not a whole JSON object),
     gone (status 34), error (status above 1), else accepted.  status_code is
     the integer top-level status, null when absent or unreadable; it is read
-    only for bodies that have the key, which are small error documents.
+    only for bodies that have the key, which are small error documents.  keys
+    are those of :func:`body_keys`.
     """
     id_col = F.col(id_col) if isinstance(id_col, str) else id_col
     raw = F.get_json_object(body, "$.status_code").try_cast("int")
@@ -61,7 +62,7 @@ def classify(id_col: Column | str = "id", body: Column | str = "body") -> Column
                   .when(status == GONE_STATUS, F.lit(GONE))
                   .when(status > MAX_OK_STATUS, F.lit(ERROR))
                   .otherwise(F.lit(ACCEPTED)))
-        return F.struct(result.alias("outcome"), status.alias("status_code"))
+        return F.struct(result.alias("outcome"), status.alias("status_code"), keys.alias("keys"))
 
     return F.element_at(F.transform(F.array(body_keys(body)), decide), 1)
 

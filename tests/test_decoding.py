@@ -68,3 +68,10 @@ def test_person_values(spark):
         "name": "P", "external_ids": {"wikidata_id": "Q8"}, "gender": 2, "birthday": "1950-12-31", "deathday": "1999", "place_of_birth": "  Lyon ",
         "also_known_as": ["X", "Y"], "known_for_department": "Acting"})
     assert values(found, expected) == expected
+
+
+def test_bodies_are_classified_once_for_the_document_log(spark, data_dir):
+    from reelgraph.sources.documents import decoded
+
+    log = decoded(spark.read.parquet(str(data_dir / "sf0.001" / "landing.parquet")))
+    assert log._jdf.queryExecution().optimizedPlan().toString().count("jsonObjectKeys") == 1
