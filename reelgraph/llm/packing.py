@@ -58,20 +58,26 @@ def byte_letters() -> dict[str, int]:
 
 
 def tokenised(documents: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
-    """Pieces of at most ``window`` ids; ``near`` and ``far`` each sort those with much vocabulary in common together, by different parts of it."""
+    """Pieces of at most ``window`` ids; ``near`` and ``far`` each sort the shorter ones with much vocabulary in common together, by different parts of it."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_encoder(tokenizer)
         odd = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F, 0x165667B1, 0xB5297A4D], np.uint32)
+
+        def smallest(ids: np.ndarray) -> list[int]:
+            """The least hash of the ids for each number of ``odd``."""
+            # Every last piece has the end id, so it says nothing about vocabulary.
+            mixed = np.multiply.outer(odd, ids[ids != end_id])
+            mixed ^= mixed >> np.uint32(15)
+            return (mixed.min(axis=1, initial=0xFFFFFFFF) >> np.uint32(12)).tolist()
+
         for batch in batches:
             out = []
             for id_, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = np.append(encoder(text or ""), np.array([end_id], IDS))
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
-                    # Every last piece has the end id, so it says nothing about vocabulary.
-                    words = piece[piece != end_id]
-                    low = [int((words * o ^ words * o >> np.uint32(15)).min(initial=0xFFFFFFFF)) >> 12 for o in odd]
+                    low = smallest(piece) if len(piece) < window else [0] * len(odd)
                     out.append((id_, start, piece.tobytes(), len(ids), *(a << 40 | b << 20 | c for a, b, c in (low[:3], low[3:]))))
             columns = list(zip(*out)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == 2 else pa.int64()) for k, c in enumerate(columns)],
