@@ -21,6 +21,7 @@ from reelgraph.functions.lists import pipe_list, translate_genres_fr
 from reelgraph.functions.text import BIRTHPLACE_WIDTH, TITLE_WIDTH, clip, strip_spaces
 from reelgraph.operators import children, entities, graph, maintenance, selection
 from reelgraph.plans import enrichment, ingest, names, replays, runs
+from reelgraph.session import small_broadcasts
 from reelgraph.settings import RunSettings
 from reelgraph.sources import landing as L
 from reelgraph.sources import responses as R
@@ -340,6 +341,7 @@ def sync_title_videos(spark: SparkSession, root: str) -> DataFrame:
     return ingest.sync_title_videos(_cat(spark, root).landing, _settings(spark).zone)
 
 
+@small_broadcasts
 def sync_children_stored(spark: SparkSession, root: str) -> DataFrame:
     """The stored genres, credits, images, videos and list members, brought up to date with all landed documents.
 
@@ -514,6 +516,7 @@ def promote_people_items(spark: SparkSession, root: str) -> DataFrame:
     return _write_select(out, "graph_people", ["id_wikidata", "name", "aliases", "instance_of"])
 
 
+@small_broadcasts
 def graph_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
     """One full enrichment run, each step reading the tables the previous one wrote.
 
@@ -572,6 +575,7 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return f"{named.rstrip('/')}/{job}" if named else _stream_folder(spark, job)
 
 
+@small_broadcasts
 def drain_claims_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the claims of movies, series and people, run after run, until nothing is due; says which run did each."""
     tables = _tables(_cat(spark, root), "movies", "series", "people", "ratings", "triples", "claim_edges")
@@ -580,6 +584,7 @@ def drain_claims_backlog(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+@small_broadcasts
 def catalogue_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """One full launch: landed documents, upstream deletions, then the claims backlog; returns every entity left."""
     tables = _tables(_cat(spark, root), "landing", "movies", "series", "people", "ratings", "triples", "claim_edges", *ingest.CHILD_OWNERS)
@@ -854,6 +859,7 @@ def stream_route_landing(spark: SparkSession, root: str) -> DataFrame:
     return out.select("seq", "kind", "resource", "id", "outcome", "status_code")
 
 
+@small_broadcasts
 def stream_catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Apply landed details documents to movies, series and people as a stream."""
     from reelgraph.streaming.catalogue import run_catalogue_stream
@@ -873,6 +879,7 @@ def _streamed_log(spark: SparkSession, root: str, job: str) -> DocumentLog:
     return follow_landing(spark, table_path(root, "landing"), f"{base}/documents", f"{base}/_checkpoint")
 
 
+@small_broadcasts
 def stream_catalogue_tables(spark: SparkSession, root: str) -> DataFrame:
     """Links, keywords, images, videos and credits of the catalogue stream, whatever order documents arrived in."""
     tables = replays.write_children(_streamed_log(spark, root, "stream_catalogue_tables").without_deletions(), _settings(spark).zone)
@@ -887,6 +894,7 @@ def stream_list_members(spark: SparkSession, root: str) -> DataFrame:
     return sinks.write_and_read_all({"lists": headers, "list_members": replays.member_rows(log)})["list_members"]
 
 
+@small_broadcasts
 def stream_purge_gone(spark: SparkSession, root: str) -> DataFrame:
     """Movies, series and people of the catalogue stream after upstream deletions, with their numbers of images and credits."""
     log = _streamed_log(spark, root, "stream_purge_gone")

@@ -166,7 +166,9 @@ def catalogue_report(tables: dict[str, DataFrame]) -> DataFrame:
     for kind, (name, key) in ingest.ENTITY_TABLES.items():
         mine = credit if kind == "person" else credit.where(F.col("kind") == kind)
         credits = mine.groupBy(F.col("id_person" if kind == "person" else "id_title").alias("id")).agg(number.alias("credits"))
-        parts.append(tables[name].withColumnRenamed(key, "id").join(credits, "id", "left").join(claims, "id_wikidata", "left").select(
+        # Both counts have a row for nearly every entity, too many to send through the driver.
+        parts.append(tables[name].withColumnRenamed(key, "id").join(credits.hint("merge"), "id", "left").join(
+            claims.hint("merge"), "id_wikidata", "left").select(
             F.lit(kind).alias("entity"), "id", "id_wikidata", "tim_credits_completed", "tim_wikidata_completed",
             F.coalesce("credits", F.lit(0)).alias("credits"), F.coalesce("claims", F.lit(0)).alias("claims")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -9,10 +9,16 @@ or the human class in the graph.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Target bytes per task for scans and shuffles.
 PARTITION_BYTES = 128 * 1024 * 1024
+BROADCAST_CONF = "spark.sql.autoBroadcastJoinThreshold"
+# Size of the largest table that a job of many joins broadcasts by itself.
+SMALL_BYTES = 1 << 20
 
 
 def recommended_conf(total_cores: int, shuffle_bytes: int | None = None) -> dict[str, str]:
@@ -44,3 +50,31 @@ def configure(builder: SparkSession.Builder, total_cores: int, shuffle_bytes: in
     for key, value in recommended_conf(total_cores, shuffle_bytes).items():
         builder = builder.config(key, value)
     return builder
+
+
+def byte_count(setting: str) -> int:
+    """Bytes that a Spark size setting such as ``10m`` or ``10485760b`` stands for."""
+    text = setting.strip().lower().removesuffix("b")
+    units = "kmgtp"
+    return int(text[:-1]) << 10 * (units.index(text[-1]) + 1) if text[-1] in units else int(text)
+
+
+def small_broadcasts(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Run ``job`` so that Spark broadcasts only tables of up to ``SMALL_BYTES`` by itself; others are joined by shuffles.
+
+    Each broadcast table passes through the driver.  Spark's own limit is meant
+    for single queries: a job of a hundred joins would send the driver a
+    hundred times as much.  A lower limit of the session stays, and tables
+    marked with ``F.broadcast`` are broadcast as before.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        before = spark.conf.get(BROADCAST_CONF)
+        spark.conf.set(BROADCAST_CONF, str(min(byte_count(before), SMALL_BYTES)))
+        try:
+            return job(spark, root)
+        finally:
+            spark.conf.set(BROADCAST_CONF, before)
+
+    return run
