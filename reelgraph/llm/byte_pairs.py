@@ -26,7 +26,7 @@ from reelgraph.sources.sinks import output_root
 BLANK = "".join(map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 # Bytes of text whose words share one list, and words of such lists that one task encodes at a time.
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 7 << 20
 SHARE_WORDS = 400_000
 
 
@@ -129,6 +129,8 @@ def word_ids(stored: DataFrame, shares: int, ranks: str) -> DataFrame:
     Words are dealt into shares by a digest, all copies of a word into one, and
     a share's task encodes each distinct word once.  A word is in a block's
     list once, however common it is, so shares are of nearly equal size.
+    ``numbers`` has the places of a part's words in that list, each as its
+    distance from the one before.
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +140,7 @@ def word_ids(stored: DataFrame, shares: int, ranks: str) -> DataFrame:
             order = np.argsort(share, kind="stable")
             for numbers in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
                 if len(numbers):
-                    yield batch_of([(row["block"], int(share[numbers[0]]), packed(numbers), *joined([words[i] for i in numbers]))], SHARE)
+                    yield batch_of([(row["block"], int(share[numbers[0]]), packed(np.diff(numbers, prepend=0)), *joined([words[i] for i in numbers]))], SHARE)
 
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, current = encoding(ranks), {}, None
@@ -176,14 +178,15 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
         for row in words.to_pylist():
             ends = (4 * np.cumsum(unpacked(row["sizes"]), dtype=np.int64)).tolist()
             ids = unpacked(row["data"]).tobytes()
-            for number, start, end in zip(unpacked(row["numbers"]).tolist(), [0, *ends], ends):
+            for number, start, end in zip(np.cumsum(unpacked(row["numbers"]), dtype=np.int64).tolist(), [0, *ends], ends):
                 by_number[number] = ids[start:end]
         places, ends = unpacked(block["places"]), np.cumsum(unpacked(block["sizes"]), dtype=np.int64).tolist()
         ids = [b"".join(map(by_number.__getitem__, places[start:end].tolist())) for start, end in zip([0, *ends], ends)]
         return pa.table([pa.array(block["doc_ids"], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    stored = stored_blocks(documents, 8 + size // (25 * BLOCK_BYTES))
+    # One task puts back the ids of a whole bucket, so a bucket has about three blocks, however large the corpus.
+    stored = stored_blocks(documents, 8 + size // (3 * BLOCK_BYTES))
     # A word has about five bytes, and one in ten words is new to its block.
     found = word_ids(stored, 1 + size // (50 * SHARE_WORDS), ranks).withColumnRenamed("block", "home")
     texts = stored.select("block", "doc_ids", "sizes", "places")

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 import tiktoken
 from corpus import ODD, documents
+from pyspark.sql import functions as F
 
 from reelgraph.llm import byte_pairs
 from reelgraph.llm.byte_pairs import decode, encode, read_ranks
@@ -38,6 +39,14 @@ def test_small_blocks_give_the_same_ids(spark, monkeypatch):
     assert sorted(map(tuple, encode(documents(spark, TEXTS).repartition(3), RANKS).collect())) == whole
 
 
+def test_a_task_puts_back_the_ids_of_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "BLOCK_BYTES", 1000)
+    documents = spark.range(1000, numPartitions=4).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 9).alias("text"))
+    tasks = byte_pairs.encode(documents, RANKS).select(F.spark_partition_id().alias("task")).distinct().count()
+    # About 110 blocks, in buckets of about three.
+    assert tasks > 20
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     rows = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (1, None)], "doc_id long, text string")
     found = encode(rows, RANKS).collect()
